@@ -119,8 +119,7 @@ def _options(job: Job) -> dict[str, dict[str, object]]:
 def _model(arguments: argparse.Namespace) -> Model:
     scoring = replace(DEFAULT_MODEL.scoring, threshold=arguments.risk_threshold)
     return replace(
-        DEFAULT_MODEL,
-        years=tuple(sorted(set(arguments.years))),
+        DEFAULT_MODEL.for_years(*arguments.years),
         min_households=arguments.min_households,
         scoring=scoring.with_weights(arguments.weights) if arguments.weights else scoring,
     )

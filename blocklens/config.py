@@ -90,6 +90,10 @@ class Topic:
         cells += [cell for group in self.summed.values() for cell in group]
         return list(dict.fromkeys(cells))
 
+    def cells_of(self, column: str) -> Sequence[str]:
+        """The cells that one of the topic's columns is made of."""
+        return self.summed.get(column) or [self.renamed[column]]
+
 
 # The American Community Survey (ACS) cells behind each topic.
 INCOME = Topic(
@@ -221,6 +225,10 @@ class Model:
         if not self.years or list(self.years) != sorted(set(self.years)):
             raise ValueError(f"Years must rise, but are {self.years}")
 
+    def for_years(self, *years: int) -> Model:
+        """The same model over these years only, so that no other year's tables are read."""
+        return replace(self, years=tuple(sorted(set(years))))
+
     @property
     def first_year(self) -> int:
         return self.years[0]

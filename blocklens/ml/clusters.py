@@ -64,20 +64,25 @@ def _rough_centers(points: DataFrame, axes: Sequence[str], k: int, seed: int) ->
 
 
 def _settle(points: DataFrame, axes: Sequence[str], centers: list[Point], k: int) -> list[Point]:
-    """Take k-means steps until no cluster is missing and each centre is at its points' mean."""
-    figures = {f: f"array({', '.join(f'{f}({axis})' for axis in axes)})" for f in ("avg", "min", "max")}
+    """Take k-means steps until no cluster is missing and each centre is at its points' mean.
+
+    A missing cluster starts at an outer point of the widest one. Every step lowers the summed
+    squared distances, so the steps come to an end.
+    """
+    figures = {
+        figure: f"array({', '.join(f'{figure}({axis})' for axis in axes)})"
+        for figure in ("avg", "min", "max")
+    }
     while True:
         centers = sorted(centers, key=sum)
         assigned = _assign(points, axes, centers)
         clusters = assigned.groupBy("cluster_id").agg(*named(figures)).collect()
         means = {cluster.cluster_id: tuple(cluster.avg) for cluster in clusters}
-        widest = max(clusters, key=lambda cluster: math.dist(cluster.min, cluster.max))
+        widest = max(sorted(clusters), key=lambda cluster: math.dist(cluster.min, cluster.max))
         if len(clusters) < k and widest.min != widest.max:
-            point = f"struct({', '.join(axes)})"
             members = assigned.where(f"cluster_id = {widest.cluster_id}")
-            ends = members.agg(*named(first=f"min({point})", last=f"max({point})")).first()
-            del means[widest.cluster_id]
-            centers = [*means.values(), *map(tuple, ends)]
+            (outer_point,) = members.agg(F.min(F.struct(*axes))).first()
+            centers = [*means.values(), tuple(outer_point)]
         elif any(math.dist(centers[i], mean) > CENTER_TOLERANCE for i, mean in means.items()):
             centers = list(means.values())
         else:

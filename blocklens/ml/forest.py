@@ -45,7 +45,7 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 class ForestSettings:
     """The forest's shape. A leaf must hold `min_leaf_share` of the balanced training rows."""
 
-    trees: int = 50
+    trees: int = 30
     depth: int = 6
     thresholds_per_feature: int = 63
     min_leaf_share: float = 0.005

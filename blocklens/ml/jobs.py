@@ -88,7 +88,7 @@ def train_risk_classifier(
 
     forests = fit_forests(training, [NO_FOLD, *range(1, folds + 1)], settings, seed)
     forests[NO_FOLD].write().overwrite().save((warehouse.models / "risk_forest").path)
-    predictions = predict(forests[NO_FOLD], examples)
+    predictions = materialize(predict(forests[NO_FOLD], examples))
     figures = {
         "cross_validation": evaluation.fold_figures(predict_held_out(forests, training)),
         "test": evaluation.holdout_figures(predictions.where(splits.IS_TEST)),
@@ -114,7 +114,7 @@ def cross_validate_classifier(
     stratified = splits.with_strata(_examples(spark, source, model))
     examples = splits.stratified_folds(stratified, folds, seed)
     forests = fit_forests(examples, range(1, folds + 1), settings, seed)
-    predictions = predict_held_out(forests, examples)
+    predictions = materialize(predict_held_out(forests, examples))
     figures = evaluation.fold_figures(predictions)
     Warehouse.open(spark, target).save_figures("cross_validation", figures)
     return predictions.select(*GRAIN, "risk_label", "fold", *_PREDICTION)

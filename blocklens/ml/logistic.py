@@ -15,7 +15,7 @@ from blocklens.ml.features import FEATURES, LABEL, feature_vector
 
 Vector = tuple[Fraction, Fraction]
 
-_COMPASS = [(x, y) for x in (-1, 0, 1) for y in (-1, 0, 1) if x or y]
+_FIRST_DIRECTIONS = [(1, 0), (0, 1), (1, 1), (1, -1)]
 
 
 def fit_logistic(examples: DataFrame) -> dict[str, float] | None:
@@ -45,7 +45,7 @@ def labels_overlap(examples: DataFrame) -> bool:
     """
     high: set[Vector] = set()
     low: set[Vector] = set()
-    directions = _COMPASS
+    directions = _FIRST_DIRECTIONS
     while directions:
         more_high, more_low = _outermost(examples, directions)
         if not (more_high and more_low):

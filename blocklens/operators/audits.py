@@ -14,7 +14,7 @@ from blocklens.functions.geography import (
     STATE_CODE,
 )
 from blocklens.functions.sql import Sql, first_match, literal, named
-from blocklens.operators.copies import COPIES, count_copies, distinct_rows
+from blocklens.operators.copies import COPIES, count_copies, distinct_rows, extend_counted
 from blocklens.operators.joins import join_lookup
 from blocklens.operators.staging import for_every_year, stack_vintages, topic_rows, union_all
 from blocklens.sources.census import Vintages
@@ -36,10 +36,9 @@ def dropped_rows_audit(
         "has_insurance": topic_rows(subjects[model.insurance.subject], model.insurance),
         "has_centroid": for_every_year(geography.select(KEY), years=income),
     }
-    rows = distinct_rows(stack_vintages(income, [households, median]))
+    rows = stack_vintages(income, [households, median])
     for flag, partner in partners.items():
-        present = partner.groupBy(*GRAIN).agg(*named({flag: "true"}))
-        rows = rows.join(present.hint("merge"), list(GRAIN), "left")
+        rows = extend_counted(rows, partner.select(*GRAIN, *named({flag: "true"})))
     rows = rows.select("*", *named(county_code=COUNTY_CODE))
     rows = _flag_listed(rows, counties, LOOKUP_COUNTY_CODE, "has_county", spread_by=KEY)
 

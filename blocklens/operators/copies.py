@@ -51,6 +51,16 @@ def join_counted(left: DataFrame, right: DataFrame) -> DataFrame:
     return joined.selectExpr(*map(quoted, columns), f"l.{COPIES} * r.{COPIES} AS {COPIES}")
 
 
+def extend_counted(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """`rows` in counted form, with the columns that only `other` has, null where it has no row.
+
+    No row is dropped, and repeats in `other` do not multiply.
+    """
+    extra = [quoted(column) for column in other.columns if column not in (*rows.columns, COPIES)]
+    values = distinct_rows(other.select(*GRAIN, *extra))
+    return count_copies(rows).join(values.hint("merge"), list(GRAIN), "left")
+
+
 def expand_copies(rows: DataFrame) -> DataFrame:
     """The plain form of a frame: every row as often as it was counted."""
     return number_copies(rows).drop("copy_no") if COPIES in rows.columns else rows

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from blocklens.config import GRAIN, INCOME, INCOME_BRACKETS, KEY, YEAR, IncomeBracket, bracket_cells
@@ -10,8 +12,10 @@ from blocklens.functions.exact import quotient, widened
 from blocklens.functions.geography import COUNTY_CODE
 from blocklens.functions.sql import Sql, fan_out, literal, named, quoted
 from blocklens.operators.copies import distinct_rows
+from blocklens.operators.joins import join_lookup
 from blocklens.operators.staging import filter_universe, stack_vintages, union_all
 from blocklens.sources.census import Vintages
+from blocklens.sources.scratch import materialize
 
 # The income that is assumed for households in the open-ended top bracket.
 TOP_BRACKET_INCOME = 250_000
@@ -89,6 +93,30 @@ def income_gini(income: Vintages) -> DataFrame:
     )
 
 
+def county_income_segregation(income: DataFrame, bands: Sequence[str]) -> DataFrame:
+    """How far each county's households of the first band live apart from all its others.
+
+    `dissimilarity` is the share of them that would have to move for every block group to have the
+    county's mix (Duncan and Duncan, 1955). `isolation` is their share of the block group that they
+    live in, on average. A negative band counts as 0.
+    """
+    poorest, *others = (f"greatest({band}, 0)" for band in bands)
+    counts = income.select(*GRAIN, *named(poor=poorest, other=" + ".join(others)))
+    rows = materialize(distinct_rows(counts).select("*", *named(county_code=COUNTY_CODE)))
+    county = ["county_code", YEAR]
+    totals = named(low_income_households="sum(poor)", other_households="sum(other)")
+    counties = materialize(rows.groupBy(*county).agg(*totals))
+
+    of_poor = "try_divide(poor, low_income_households)"
+    indexes = named(
+        cbg_count="count(*)",
+        dissimilarity=f"sum(abs({of_poor} - try_divide(other, other_households))) / 2",
+        isolation=f"sum({of_poor} * try_divide(poor, poor + other))",
+    )
+    in_county = join_lookup(rows, counties, county, spread_by=[KEY])
+    return in_county.groupBy(*counties.columns).agg(*indexes)
+
+
 def _households_below(dollars: float = float("inf")) -> Sql:
     return f"({' + '.join(bracket_cells(0, dollars)) or '0L'})"
 

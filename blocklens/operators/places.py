@@ -25,7 +25,7 @@ from blocklens.functions.exact import ratio
 from blocklens.functions.geography import COUNTY_CODE, HAS_POSITION, STATE_CODE, TRACT_CODE
 from blocklens.functions.scoring import IS_HIGH_RISK, in_tier
 from blocklens.functions.sql import fan_out, literal, named
-from blocklens.operators.copies import count_copies, distinct_rows
+from blocklens.operators.copies import distinct_rows, extend_counted
 from blocklens.operators.fact import join_topics, with_score
 from blocklens.operators.joins import join_lookup
 from blocklens.operators.measures import (
@@ -40,6 +40,7 @@ from blocklens.operators.measures import (
     summarize,
 )
 from blocklens.operators.proximity import cluster_by_distance
+from blocklens.operators.staging import for_every_year
 from blocklens.operators.summary import OUTCOME_MEANS, SUMMARY_MEASURES, summary_measures
 from blocklens.sources.scratch import materialize
 
@@ -128,11 +129,11 @@ def map_grid_summary(fact: DataFrame, cells_per_degree: Sequence[int]) -> DataFr
     return finish(sums, measures)
 
 
-def urban_area_outcomes(fact: DataFrame, geography: DataFrame) -> DataFrame:
+def urban_area_outcomes(fact: DataFrame, geography: DataFrame, years: Sequence[int]) -> DataFrame:
     """Size and outcomes per year of each urban area, and of all `rural` block groups together."""
     measures = summary_measures(*_SIZE_AND_RISK, *OUTCOME_MEANS)
-    urban = geography.select(KEY, "urban_area").where("urban_area IS NOT NULL").distinct()
-    located = count_copies(fact).join(urban.hint("merge"), KEY, "left")
+    urban = geography.select(KEY, "urban_area").where("urban_area IS NOT NULL")
+    located = extend_counted(fact, for_every_year(urban, years))
     return summarize(located, [*named(urban_area="nvl(urban_area, 'rural')"), YEAR], measures)
 
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from blocklens.config import GRAIN, RATE_PLACES, SCORE_PLACES, TIER_AND_YEAR, YEAR, Rate
+from blocklens.config import RATE_PLACES, SCORE_PLACES, TIER_AND_YEAR, YEAR, Rate
 from blocklens.functions.scoring import IS_HIGH_RISK, IS_LOW_RISK
-from blocklens.operators.copies import distinct_rows
+from blocklens.operators.copies import distinct_rows, extend_counted
 from blocklens.operators.measures import (
     ROW_COUNT,
     Measures,
@@ -76,10 +77,6 @@ def pooled_tier_rates(
     fact: DataFrame, topics: Sequence[DataFrame], rates: Mapping[str, Rate]
 ) -> DataFrame:
     """Rates of each tier's summed counts. `topics` supply the counts that the fact lacks."""
-    rows = distinct_rows(fact)
-    for topic in topics:
-        extra = [column for column in topic.columns if column not in rows.columns]
-        counts = distinct_rows(topic.select(*GRAIN, *extra))
-        rows = rows.join(counts.hint("merge"), list(GRAIN), "left")
+    rows = distinct_rows(reduce(extend_counted, topics, fact))
     pooled = {name: pooled_rate(rate) for name, rate in rates.items()}
     return summarize(rows, TIER_AND_YEAR, {"cbg_count": ROW_COUNT, **pooled})

@@ -38,8 +38,8 @@ def export_dev_sample(
 ) -> DataFrame:
     """Export a repeatable random sample of block groups, with all their years, as CSV.
 
-    The draw depends on the key alone, so Spark applies it to every table before the joins.
+    The draw depends on the key alone, so it is applied to every table before the joins.
     """
-    fact = distinct_rows(Layers(spark, source, model).fact)
-    sample = fact.where(f"{uniform(seed, 'sample', KEY)} < {fraction}")
+    chosen = f"{uniform(seed, 'sample', KEY)} < {fraction}"
+    sample = distinct_rows(Layers(spark, source, model, key_filter=chosen).fact)
     return export_rows(sample, Warehouse.open(spark, target).exports / "dev_sample_csv")

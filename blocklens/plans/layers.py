@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from blocklens.config import DEFAULT_MODEL, YEAR, Model, Topic
+from blocklens.functions.sql import Sql
 from blocklens.operators import staging
 from blocklens.operators.copies import expand_copies
 from blocklens.operators.fact import FACT_SCHEMA, scored_fact
@@ -31,15 +32,23 @@ class Built(NamedTuple):
 class Layers:
     """Raw tables, staged frames and marts, each planned when it is first asked for.
 
-    Frames that involve a join are in counted form; see `blocklens.operators.copies`.
+    They cover the model's years, and the block groups whose key passes `key_filter`. Frames that
+    involve a join are in counted form; see `blocklens.operators.copies`.
     """
 
-    def __init__(self, spark: SparkSession, source: str, model: Model = DEFAULT_MODEL):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str,
+        model: Model = DEFAULT_MODEL,
+        key_filter: Sql | None = None,
+    ):
         self.model = model
+        self._key_filter = key_filter
         warehouse = Warehouse(Location(spark, str(source)))
         self._warehouse = warehouse if warehouse.marts.exists() else None
         folder = warehouse.staging if self._warehouse else warehouse.root
-        self.census = CensusTables(spark, folder.path, model.years)
+        self.census = CensusTables(spark, folder.path, model.years, key_filter)
 
     def open_tables(self, *topics: Topic) -> Layers:
         """Open the topics' and the place tables together, which is faster than one by one."""
@@ -88,19 +97,37 @@ class Layers:
     @cached_property
     def fact(self) -> DataFrame:
         """The fact that the source has stored, or else a newly planned one."""
-        return self._warehouse.fact.read(FACT_SCHEMA) if self._warehouse else self.build_fact()
+        if not self._warehouse:
+            return self.build_fact()
+        stored = self.in_years(self._warehouse.fact.read(FACT_SCHEMA))
+        return stored.where(self._key_filter) if self._key_filter else stored
+
+    @cached_property
+    def stored_summary(self) -> DataFrame | None:
+        """The summary that the source has stored, unless its fact was written after it."""
+        stored = self._warehouse
+        if stored and not self._key_filter and stored.summary.is_newer_than(stored.fact):
+            return self.in_years(stored.summary.read())
+        return None
 
     @cached_property
     def summary(self) -> DataFrame:
-        return national_summary(self.fact)
+        """The stored summary if it is current, or else one planned from the fact."""
+        return national_summary(self.fact) if self.stored_summary is None else self.stored_summary
 
     def store_fact(self, warehouse: Warehouse) -> DataFrame:
         """Build the fact, replace the warehouse's with it, and return the stored rows."""
         return warehouse.fact.replace(expand_copies(self.build_fact()), partition_by=[YEAR])
 
     def stored_fact(self, warehouse: Warehouse) -> DataFrame:
-        """The fact that the source has stored, or else one that is now stored in `warehouse`."""
-        return self.fact if self._warehouse else self.store_fact(warehouse)
+        """All years of the source's stored fact, or else a fact newly stored in `warehouse`."""
+        if self._warehouse:
+            return self._warehouse.fact.read(FACT_SCHEMA)
+        return self.store_fact(warehouse)
+
+    def in_years(self, mart: DataFrame) -> DataFrame:
+        """The rows of a stored mart that belong to the model's years."""
+        return mart.where(mart[YEAR].isin(*self.model.years))
 
 
 def report(title: str, figures: DataFrame, hide: Collection[str] = ()) -> list[Row]:

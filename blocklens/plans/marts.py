@@ -44,8 +44,9 @@ def national_summary(
 ) -> DataFrame:
     """Roll the stored fact up to fourteen measures per income tier and year, and store them."""
     warehouse = Warehouse.open(spark, target)
-    fact = Layers(spark, source, model).stored_fact(warehouse)
-    return summary.in_reading_order(store_summary(fact, warehouse))
+    layers = Layers(spark, source, model)
+    stored = store_summary(layers.stored_fact(warehouse), warehouse)
+    return summary.in_reading_order(layers.in_years(stored))
 
 
 def store_summary(fact: DataFrame, warehouse: Warehouse) -> DataFrame:

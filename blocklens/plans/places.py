@@ -19,6 +19,7 @@ __all__ = [
     "map_grid_summary",
     "urban_area_outcomes",
     "county_median_income",
+    "county_income_segregation",
     "high_risk_regions",
 ]
 
@@ -72,7 +73,7 @@ def urban_area_outcomes(
 ) -> DataFrame:
     """Compare outcomes between the urban areas and the countryside."""
     layers = Layers(spark, source, model)
-    return places.urban_area_outcomes(layers.fact, layers.geography)
+    return places.urban_area_outcomes(layers.fact, layers.geography, model.years)
 
 
 def county_median_income(
@@ -82,6 +83,14 @@ def county_median_income(
     return income.county_median_income(Layers(spark, source, model).census.topic(model.income))
 
 
+def county_income_segregation(
+    spark: SparkSession, source: str, *, model: Model = DEFAULT_MODEL
+) -> DataFrame:
+    """Measure per county how far low-income households live apart from all others."""
+    staged = Layers(spark, source, model).income
+    return income.county_income_segregation(staged, bands=list(model.income.summed))
+
+
 def high_risk_regions(
     spark: SparkSession, source: str, *, link_km: float = 10.0, model: Model = DEFAULT_MODEL
 ) -> DataFrame:

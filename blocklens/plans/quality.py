@@ -39,7 +39,7 @@ GINI_CELL = "b19083e1"
 def qa_checks(spark: SparkSession, source: str, *, model: Model = DEFAULT_MODEL) -> DataFrame:
     """Run the sanity checks of all layers, and tell which expectations hold."""
     layers = Layers(spark, source, model).open_tables(*model.fact_topics)
-    return checks.qa_checks(layers.income, layers.health, layers.fact, layers.summary, model)
+    return checks.qa_checks(layers.income, layers.health, layers.fact, layers.stored_summary, model)
 
 
 def tier_distribution(

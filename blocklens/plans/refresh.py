@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from blocklens.config import DEFAULT_MODEL, KEY, YEAR, Model
 from blocklens.functions.scoring import IS_HIGH_RISK
-from blocklens.functions.sql import named
+from blocklens.functions.sql import fan_out, literal, named
 from blocklens.operators.change import PROFILE_VALUES, merge_profile
 from blocklens.operators.copies import expand_copies
 from blocklens.operators.measures import ROW_COUNT, Total, count_where, summarize
@@ -37,7 +34,6 @@ _VIEWS = {
     "labor_housing": staging.define_labor_view,
     "health_geo": staging.define_health_view,
 }
-_INVENTORY_SCHEMA = "layer int, object_name string, row_count bigint, column_count int"
 
 
 def full_refresh(
@@ -59,12 +55,17 @@ def full_refresh(
     groups = report("national_summary", summary)
     stored = {"scored_fact": fact, "national_summary": Built(summary, len(groups))}
 
-    inventory = pd.DataFrame(
-        (layer, name, built.row_count, len(built.rows.columns))
+    inventory = fan_out(
+        {
+            "layer": layer,
+            "object_name": literal(name),
+            "row_count": f"{built.row_count}L",
+            "column_count": len(built.rows.columns),
+        }
         for layer, objects in enumerate((copies, views, stored), start=1)
         for name, built in objects.items()
     )
-    return spark.createDataFrame(pa.table(inventory), _INVENTORY_SCHEMA)
+    return spark.range(1, numPartitions=1).select(inventory)
 
 
 def load_vintage(
@@ -79,8 +80,8 @@ def load_vintage(
 
     Only that year's subject tables are read, and only that year's stored rows are replaced.
     """
-    year = model.last_year if year is None else year
-    rows = expand_copies(Layers(spark, source, replace(model, years=(year,))).build_fact())
+    year = year or model.last_year
+    rows = expand_copies(Layers(spark, source, model.for_years(year)).build_fact())
     fact = Warehouse.open(spark, target).fact.replace_partition(rows, YEAR, year)
     figures = {
         "row_count": ROW_COUNT,
@@ -126,9 +127,8 @@ def upsert_current_profile(
     """
     deliveries = deliveries or (*model.years, model.first_year)
     table = VersionedTable(Warehouse.open(spark, target).marts / "current_profile")
-    years = tuple(sorted(set(deliveries)))
-    fact = Layers(spark, source, replace(model, years=years)).fact
-    delivered = materialize(fact.where(fact[YEAR].isin(*years)).select(KEY, YEAR, *PROFILE_VALUES))
+    fact = Layers(spark, source, model.for_years(*deliveries)).fact
+    delivered = materialize(fact.select(KEY, YEAR, *PROFILE_VALUES))
 
     profile = None if table.version() is None else table.read()
     for year in deliveries:

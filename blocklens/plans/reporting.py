@@ -29,15 +29,17 @@ def findings_report(
 ) -> DataFrame:
     """Store the report's chart tables under `reports`, and return its headline findings."""
     warehouse = Warehouse.open(spark, target)
-    fact = Layers(spark, source, model).stored_fact(warehouse)
-    summary = store_summary(fact, warehouse)
+    layers = Layers(spark, source, model)
+    fact, summary = layers.stored_fact(warehouse), layers.stored_summary
+    if summary is None:
+        summary = layers.in_years(store_summary(fact, warehouse))
     tables = {
         "pivot_vintages": reporting.pivot_vintages(summary, model.years),
         "outcomes_long": reporting.outcomes_long(summary, model.last_year),
         "baseline_table": reporting.baseline_table(summary, model.first_year),
     }
     in_parallel(spark, lambda name: Table(warehouse.reports / name).replace(tables[name]), tables)
-    return reporting.headline_findings(summary, fact, model)
+    return reporting.headline_findings(summary, layers.in_years(fact), model)
 
 
 def summary_display(spark: SparkSession, source: str, *, model: Model = DEFAULT_MODEL) -> DataFrame:
@@ -49,7 +51,8 @@ def baseline_table(
     spark: SparkSession, source: str, *, year: int | None = None, model: Model = DEFAULT_MODEL
 ) -> DataFrame:
     """Format one year's tiers for publication, by default the first year's."""
-    return reporting.baseline_table(Layers(spark, source, model).summary, year or model.first_year)
+    year = year or model.first_year
+    return reporting.baseline_table(Layers(spark, source, model.for_years(year)).summary, year)
 
 
 def pivot_vintages(spark: SparkSession, source: str, *, model: Model = DEFAULT_MODEL) -> DataFrame:
@@ -61,7 +64,8 @@ def outcomes_long(
     spark: SparkSession, source: str, *, year: int | None = None, model: Model = DEFAULT_MODEL
 ) -> DataFrame:
     """Give one year's outcomes by tier in long form for bar charts, by default the last year's."""
-    return reporting.outcomes_long(Layers(spark, source, model).summary, year or model.last_year)
+    year = year or model.last_year
+    return reporting.outcomes_long(Layers(spark, source, model.for_years(year)).summary, year)
 
 
 def vintage_change(spark: SparkSession, source: str, *, model: Model = DEFAULT_MODEL) -> DataFrame:

@@ -19,6 +19,7 @@ __all__ = [
     "poverty_rate",
     "owner_burden",
     "income_cells_long",
+    "query_views",
 ]
 
 log = logging.getLogger(__name__)
@@ -56,28 +57,56 @@ def income_cells_long(
     return cells_long(Layers(spark, source, model).census.vintages(model.income.subject))
 
 
+def query_views(
+    spark: SparkSession,
+    source: str,
+    *,
+    statement: str = "SELECT * FROM national_summary",
+    model: Model = DEFAULT_MODEL,
+) -> DataFrame:
+    """Run a Spark SQL statement in which every raw table, staging view and mart has its name."""
+    layers = Layers(spark, source, model)
+    views = {
+        **layers.census.tables(layers.census.all_names()),
+        "income_brackets": layers.income,
+        "labor_housing": layers.labor,
+        "health_geo": layers.health,
+        "scored_fact": layers.fact,
+        "national_summary": layers.summary,
+    }
+    for name, rows in views.items():
+        define_view(rows, name)
+    return spark.sql(statement)
+
+
+def define_view(rows: DataFrame, name: str) -> DataFrame:
+    """Create or replace a view of the session over the plain form of `rows`, and return that."""
+    plain = expand_copies(rows)
+    plain.createOrReplaceTempView(name)
+    return plain
+
+
 def define_income_view(layers: Layers) -> Built:
     """Create or replace the view `income_brackets`, and log its rows, tiers and null medians."""
     groups = report("income_brackets by tier and year", checks.income_figures(layers.income))
     log.info("income_brackets has %d null medians", sum(group.null_medians for group in groups))
-    return _define_view("income_brackets", layers.income, groups)
+    return _define_counted_view("income_brackets", layers.income, groups)
 
 
 def define_labor_view(layers: Layers) -> Built:
     """Create or replace the view `labor_housing`, and log its rows and mean rates."""
     years = report("labor_housing by year", checks.labor_figures(layers.labor))
-    return _define_view("labor_housing", layers.labor, years)
+    return _define_counted_view("labor_housing", layers.labor, years)
 
 
 def define_health_view(layers: Layers) -> Built:
     """Create or replace the view `health_geo`, and log its rows, mean rate and states."""
     years = report("health_geo by year", checks.health_figures(layers.health), hide=["states"])
     log.info("health_geo covers %d states", len({state for year in years for state in year.states}))
-    return _define_view("health_geo", layers.health, years)
+    return _define_counted_view("health_geo", layers.health, years)
 
 
-def _define_view(name: str, rows: DataFrame, groups: list[Row]) -> Built:
-    view = Built(expand_copies(rows), sum(group.cbg_count for group in groups))
-    view.rows.createOrReplaceTempView(name)
+def _define_counted_view(name: str, rows: DataFrame, groups: list[Row]) -> Built:
+    view = Built(define_view(rows, name), sum(group.cbg_count for group in groups))
     log.info("%s has %d rows", name, view.row_count)
     return view

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blocklens.config import DEFAULT_MODEL, DEFAULT_SEED, Model
-from blocklens.operators import distributions, income, inference
+from blocklens.operators import distributions, income, inference, sampling_error
 from blocklens.plans.layers import Layers
 
 __all__ = [
@@ -15,6 +15,8 @@ __all__ = [
     "income_outcome_regression",
     "approx_outcome_quantiles",
     "bootstrap_tier_intervals",
+    "score_margins",
+    "significant_changes",
 ]
 
 
@@ -62,3 +64,21 @@ def bootstrap_tier_intervals(
 ) -> DataFrame:
     """Put a 95% confidence interval on each tier's mean score, to tell real gaps from noise."""
     return inference.bootstrap_tier_intervals(Layers(spark, source, model).fact, resamples, seed)
+
+
+def score_margins(spark: SparkSession, source: str, *, model: Model = DEFAULT_MODEL) -> DataFrame:
+    """Give each score its margin of error, and tell whether its risk label holds within it."""
+    layers = Layers(spark, source, model).open_tables(*model.fact_topics)
+    margins = []
+    for topic in (model.labor, model.renters, model.insurance):
+        vintages = layers.census.vintages(topic.subject, sampling_error.cells_with_margins(topic))
+        margins.append(sampling_error.rate_margins(vintages, topic))
+    return sampling_error.score_margins(layers.fact, margins, model.scoring)
+
+
+def significant_changes(
+    spark: SparkSession, source: str, *, model: Model = DEFAULT_MODEL
+) -> DataFrame:
+    """Count how many changes of score between the first and last year exceed sampling error."""
+    scores = score_margins(spark, source, model=model)
+    return sampling_error.significant_changes(scores, model.first_year, model.last_year)

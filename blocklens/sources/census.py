@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from blocklens.config import KEY, Topic
+from blocklens.functions.sql import Sql
 from blocklens.session import in_parallel
 from blocklens.sources.filesystem import Location
 
@@ -36,12 +37,18 @@ def require_cells(name: str, table: DataFrame, cells: Iterable[str]) -> None:
 
 
 class CensusTables:
-    """A folder that holds each table as a Parquet file or folder called `<name>.parquet`."""
+    """A folder that holds each table as a Parquet file or folder called `<name>.parquet`.
 
-    def __init__(self, spark: SparkSession, folder: str, years: Sequence[int]):
+    `key_filter` is a condition on the key that narrows every keyed table as it is read.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, years: Sequence[int], key_filter: Sql | None = None
+    ):
         self.spark = spark
         self.folder = Location(spark, str(folder))
         self.years = tuple(years)
+        self._key_filter = key_filter
         self._opened: dict[str, DataFrame] = {}
 
     def subject_names(self, subjects: Iterable[str] = SUBJECTS) -> list[str]:
@@ -59,7 +66,10 @@ class CensusTables:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self.spark.read.parquet(self.location(name).path)
+            table = self.spark.read.parquet(self.location(name).path)
+            if self._key_filter and name != COUNTIES:
+                table = table.where(self._key_filter)
+            self._opened[name] = table
         return self._opened[name]
 
     def tables(self, names: Sequence[str]) -> dict[str, DataFrame]:

@@ -35,6 +35,10 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def modified_at(self) -> int:
+        """The time of the last change, in milliseconds."""
+        return self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
+
     def make_folder(self) -> None:
         if not self._file_system.mkdirs(self._hadoop_path):
             raise OSError(f"Cannot create the folder {self.path}")

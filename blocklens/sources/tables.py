@@ -29,6 +29,12 @@ class Table:
     def is_complete(self) -> bool:
         return (self.location / _FINISHED).exists()
 
+    def is_newer_than(self, other: Table) -> bool:
+        """Whether both tables are complete, and this one was finished after the other."""
+        if not (self.is_complete() and other.is_complete()):
+            return False
+        return (self.location / _FINISHED).modified_at() > (other.location / _FINISHED).modified_at()
+
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The stored rows. A `schema` also puts partition columns back in their place."""
         if not self.is_complete():
@@ -52,20 +58,23 @@ class Table:
         The new files are swapped in only once all of them are written, so a stop before that
         leaves the partition as it was.
         """
+        folder = f"{column}={value}"
+        others = [name for name in self.location.child_names() if "=" in name and name != folder]
+        if others and not self.is_complete():
+            raise IncompleteTableError(f"{self.location.path} is half written; rebuild it first")
         written = Observation()
         partition = rows.where(F.col(column) == value).observe(written, F.count("*").alias("rows"))
         writer = partition.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.location.path, mode="overwrite", partitionBy=column)
         if not written.get.get("rows"):
             # A dynamic overwrite passes over a partition for which it has no rows.
-            Table(self.location / f"{column}={value}").replace(rows.drop(column).limit(0))
+            Table(self.location / folder).replace(rows.drop(column).limit(0))
         self._mark_complete()
         return self.read(rows.schema)
 
     def _mark_complete(self) -> None:
-        # Not every kind of write, and not every committer, leaves the marker by itself.
-        if not self.is_complete():
-            (self.location / _FINISHED).write_text("")
+        # Not every kind of write, and not every committer, leaves a new marker by itself.
+        (self.location / _FINISHED).write_text("")
 
 
 @dataclass(frozen=True)

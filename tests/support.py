@@ -15,7 +15,17 @@ from pyspark.sql.types import StructType
 from blocklens.specs import spec_sql
 
 # Columns that are never rounded, and may differ in their last digits. All others must be equal.
-UNROUNDED = {"gini", "slope", "intercept", "correlation", "log_median_income", "auc"}
+UNROUNDED = {
+    "auc",
+    "correlation",
+    "dissimilarity",
+    "gini",
+    "intercept",
+    "isolation",
+    "log_median_income",
+    "score_margin",
+    "slope",
+}
 
 
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
