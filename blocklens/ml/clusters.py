@@ -10,7 +10,6 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,10 +35,8 @@ def outcome_clusters(
     """
     axes = {c.name: f"coalesce({c.rate}, 0) / {c.scale}" for c in scoring.components}
     points = materialize(distinct_rows(fact).select(*GRAIN, *named(axes)))
-    if points.isEmpty():
-        centers = [(0.0,) * len(axes)]
-    else:
-        centers = _settle(points, list(axes), _rough_centers(points, list(axes), k, seed), k)
+    rough = _rough_centers(points, list(axes), k, seed)
+    centers = _settle(points, list(axes), rough, k) if rough else [(0.0,) * len(axes)]
     coordinates = {
         f"center_{axis}": f"array({', '.join(f'{value!r}D' for value in values)})[cluster_id]"
         for axis, values in zip(axes, zip(*centers))
@@ -50,17 +47,15 @@ def outcome_clusters(
 def _rough_centers(points: DataFrame, axes: Sequence[str], k: int, seed: int) -> list[Point]:
     # Cells widen away from the origin, so that miscounted rates cannot make the grid grow freely.
     cell = {f"{axis}_cell": f"floor(asinh({axis}) * {_CELLS_PER_UNIT})" for axis in axes}
-    cells = (
-        points.groupBy(*named(cell))
-        .agg(
-            array_to_vector(F.array(*map(F.avg, axes))).alias("features"),
-            *named(weight="count(*)"),
-        )
-        .repartition(_GRID_PARTITIONS, *cell)
-        .sortWithinPartitions(*cell)
-    )
+    mean = F.array(*map(F.avg, axes)).alias("features")
+    cells = materialize(points.groupBy(*named(cell)).agg(mean, *named(weight="count(*)")))
+    first_cells = cells.take(k + 1)
+    if len(first_cells) <= k:
+        return [tuple(row.features) for row in first_cells]
+    # The starting centres are drawn within each partition, so the layout is fixed first.
+    laid_out = cells.repartition(_GRID_PARTITIONS, *cell).sortWithinPartitions(*cell)
     kmeans = KMeans(k=k, weightCol="weight", tol=CENTER_TOLERANCE / 2, maxIter=100, seed=seed)
-    return [tuple(center.tolist()) for center in kmeans.fit(cells).clusterCenters()]
+    return [tuple(center.tolist()) for center in kmeans.fit(laid_out).clusterCenters()]
 
 
 def _settle(points: DataFrame, axes: Sequence[str], centers: list[Point], k: int) -> list[Point]:

@@ -41,11 +41,14 @@ def full_refresh(
 ) -> DataFrame:
     """Run all three layers, from the source tables to both marts, and list what they now hold.
 
-    After a stop, run it again with the same target: finished copies are kept and the rest is
-    redone. The later layers read only the staged copies.
+    A missing cell stops it before anything is written. After any other stop, run it again with the
+    same target: finished copies are kept and the rest is redone. The later layers read only the
+    staged copies.
     """
+    census = CensusTables(spark, source, model.years)
+    census.check_cells(*model.fact_topics)
     warehouse = Warehouse.open(spark, target)
-    copies = stage_changed_tables(CensusTables(spark, source, model.years), warehouse)
+    copies = stage_changed_tables(census, warehouse)
 
     layers = Layers(spark, warehouse.staging.path, model).open_tables(*model.fact_topics)
     views = in_parallel(spark, lambda name: _VIEWS[name](layers), _VIEWS)

@@ -6,10 +6,9 @@ import re
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from blocklens.config import KEY, Topic
-from blocklens.functions.sql import Sql
+from blocklens.functions.sql import Sql, quoted
 from blocklens.session import in_parallel
 from blocklens.sources.filesystem import Location
 
@@ -93,16 +92,27 @@ class CensusTables:
         """The tables that a topic is read from."""
         return self.vintages(topic.subject, topic.cells)
 
+    def check_cells(self, *topics: Topic) -> None:
+        """Confirm the topics' cells in those of their tables that have any files."""
+        needed: dict[str, list[str]] = {}
+        for topic in topics:
+            for name in filter(self._has_files, self.subject_names([topic.subject])):
+                needed.setdefault(name, [KEY]).extend(topic.cells)
+        for name, table in self.tables(list(needed)).items():
+            require_cells(name, table, needed[name])
+
     def topic_streams(self, topic: Topic, options: Mapping[str, str]) -> dict[int, DataFrame]:
         """A topic's tables as streams of arriving files, declared with just the topic's cells."""
-        needed = {cell.lower() for cell in (KEY, *topic.cells)}
-        folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.folder.path.rstrip("/"))
+        self.check_cells(topic)
+        schema = ", ".join([f"{KEY} string", *(f"{quoted(cell)} bigint" for cell in topic.cells)])
         # By default a stream would skip a file that is a week older than the newest one.
-        options = {"maxFileAge": "36500d", **options}
-        streams = {}
-        for year, table in self.topic(topic).items():
-            schema = StructType([field for field in table.schema if field.name.lower() in needed])
-            # A stream rejects the path of a single file, but takes a pattern that matches it.
-            pattern = f"{folder}/{{{table_name(topic.subject, year)}.parquet}}"
-            streams[year] = self.spark.readStream.schema(schema).options(**options).parquet(pattern)
-        return streams
+        reader = self.spark.readStream.schema(schema).options(maxFileAge="36500d", **options)
+        # A stream rejects the path of a single file, but takes a pattern that matches it.
+        folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.folder.path.rstrip("/"))
+        return {
+            year: reader.parquet(f"{folder}/{{{table_name(topic.subject, year)}.parquet}}")
+            for year in self.years
+        }
+
+    def _has_files(self, name: str) -> bool:
+        return any(not child.startswith(("_", ".")) for child in self.location(name).child_names())

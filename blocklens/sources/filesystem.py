@@ -44,7 +44,7 @@ class Location:
             raise OSError(f"Cannot create the folder {self.path}")
 
     def child_names(self) -> list[str]:
-        """The names in this folder; none if it is absent."""
+        """The names in this folder. A file lists itself, and an absent path nothing."""
         if not self.exists():
             return []
         return [s.getPath().getName() for s in self._file_system.listStatus(self._hadoop_path)]

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, settings
 
+from blocklens.operators import joins
 from blocklens.session import build_session
 from tests.census_data import Census, awkward_census, golden_census
 
@@ -47,6 +48,11 @@ def sample(data_dir):
     return str(data_dir / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large(data_dir):
+    return str(data_dir / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def golden(tmp_path_factory):
     return golden_census().write(tmp_path_factory.mktemp("golden"))
@@ -75,3 +81,15 @@ def configure(spark):
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_on_a_cluster(configure, monkeypatch):
+    """Give small inputs the plans of large ones: many partitions, and nothing broadcast."""
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    configure(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+        }
+    )
