@@ -10,6 +10,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,7 +56,8 @@ def _rough_centers(points: DataFrame, axes: Sequence[str], k: int, seed: int) ->
     # The starting centres are drawn within each partition, so the layout is fixed first.
     laid_out = cells.repartition(_GRID_PARTITIONS, *cell).sortWithinPartitions(*cell)
     kmeans = KMeans(k=k, weightCol="weight", tol=CENTER_TOLERANCE / 2, maxIter=100, seed=seed)
-    return [tuple(center.tolist()) for center in kmeans.fit(laid_out).clusterCenters()]
+    fitted = kmeans.fit(laid_out.withColumn("features", array_to_vector(F.col("features"))))
+    return [tuple(center.tolist()) for center in fitted.clusterCenters()]
 
 
 def _settle(points: DataFrame, axes: Sequence[str], centers: list[Point], k: int) -> list[Point]:

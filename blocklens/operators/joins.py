@@ -19,7 +19,7 @@ def join_lookup(
     how: str = "inner",
 ) -> DataFrame:
     """Inner or left join with a stored lookup: broadcast if its files are small, else salted."""
-    if estimated_bytes(lookup) <= BROADCAST_LIMIT_BYTES:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     return salted_join(rows, lookup, on, spread_by, how)
 
@@ -40,6 +40,14 @@ def salted_join(
     return salted.join(salted_lookup.hint("merge"), [*on, "salt"], how).drop("salt")
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own size estimate, which comes from file sizes and is huge when they are unknown."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def narrow_for_join(rows: DataFrame, partner: DataFrame, on: Sequence[str]) -> DataFrame:
+    """If `partner` is small, drop the rows that an inner join with it would only shuffle in vain."""
+    if not fits_broadcast(partner):
+        return rows
+    return rows.join(F.broadcast(partner.select(*on).distinct()), list(on), "left_semi")
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is small. That comes from file sizes, and is huge if unknown."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(estimate) <= BROADCAST_LIMIT_BYTES

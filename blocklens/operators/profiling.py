@@ -5,6 +5,7 @@ Each table is reduced to a single row in one scan, so no table is shuffled.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -51,8 +52,11 @@ def _size(name: str, table: DataFrame) -> dict[str, Sql]:
 def load_audit(tables: Tables, patterns: Sequence[str]) -> DataFrame:
     """The row count of each table under each `LIKE` pattern that its name matches, in any case."""
     each_pattern = fan_out({"name_pattern": literal(pattern)} for pattern in patterns)
+    # Catalyst decides this first filter while planning, so unmatched tables are not scanned.
+    matches_any = " OR ".join(f"table_name ILIKE {literal(pattern)}" for pattern in patterns)
     return (
         table_sizes(tables)
+        .where(matches_any)
         .select(each_pattern, "table_name", "row_count")
         .where("table_name ILIKE name_pattern")
     )
@@ -88,21 +92,23 @@ def column_statistics(
     return table.agg(*named(row_count="count(*)"), fan_out(map(describe, columns)))
 
 
-def non_null_counts(tables: Tables) -> DataFrame:
-    """Every column of every table, with its position and its number of non-null values."""
+def non_null_counts(tables: Tables, like: str = "%") -> DataFrame:
+    """Position and non-null values of each column whose name matches `like`. No other is read."""
+    wanted = re.compile(re.escape(like).replace("%", ".*").replace("_", "."), re.DOTALL)
     filled = {"non_null_count": "count({column})"}
-    return union_all(
-        column_statistics(table, table.columns, filled, table_name=literal(name))
+    profiles = [
+        column_statistics(table, columns, filled, table_name=literal(name))
         for name, table in tables.items()
-    ).drop("row_count")
+        if (columns := list(filter(wanted.fullmatch, table.columns)))
+    ]
+    return union_all(profiles).drop("row_count") if profiles else non_null_counts(tables).limit(0)
 
 
 def column_profile(tables: Tables, rate_series: Sequence[str], like: str = "%") -> DataFrame:
     """How well each column whose name matches `like` is filled, and whether it feeds a rate."""
     series = ", ".join(map(literal, rate_series))
     return (
-        non_null_counts(tables)
-        .where(f"column_name LIKE {literal(like)}")
+        non_null_counts(tables, like)
         .select("*", *named(in_rate_series=f"left(column_name, {SERIES_LENGTH}) IN ({series})"))
         .orderBy("table_name", "ordinal_position")
     )

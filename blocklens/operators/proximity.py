@@ -35,7 +35,7 @@ def cluster_by_distance(points: DataFrame, layer: str, limit_km: float) -> DataF
     """Add `cluster` to rows with a valid `latitude` and `longitude`.
 
     Rows share a cluster when a chain of great-circle steps of at most `limit_km` connects them.
-    `layer` names a column of small whole numbers, such as a year; layers are never connected.
+    `layer` names a column of numbers from 0 to 4095, such as a year; layers are never connected.
     """
     placed = materialize(_place_in_cubes(points, layer, limit_km))
     components = connected_components(_linked_cubes(placed)).withColumnRenamed("node", "cube")

@@ -19,7 +19,7 @@ from blocklens.plans.layers import Built, Layers, report
 from blocklens.session import in_parallel
 from blocklens.sources.census import CensusTables
 from blocklens.sources.scratch import materialize
-from blocklens.sources.tables import VersionedTable
+from blocklens.sources.tables import Table, VersionedTable
 from blocklens.sources.warehouse import Warehouse
 
 __all__ = [
@@ -68,7 +68,8 @@ def full_refresh(
         for layer, objects in enumerate((copies, views, stored), start=1)
         for name, built in objects.items()
     )
-    return spark.range(1, numPartitions=1).select(inventory)
+    one_row = spark.range(1, numPartitions=1)
+    return Table(warehouse.reports / "refresh_inventory").replace(one_row.select(inventory))
 
 
 def load_vintage(

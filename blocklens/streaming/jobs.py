@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from blocklens.config import DEFAULT_MODEL, GRAIN, TIER_AND_YEAR, YEAR, Model, Topic
+from blocklens.config import DEFAULT_MODEL, GRAIN, TIER_AND_YEAR, Model, Topic
 from blocklens.operators import staging
 from blocklens.operators.copies import expand_copies, join_counted
 from blocklens.operators.fact import FACT_SCHEMA, filter_reliable, score_topics
+from blocklens.operators.joins import narrow_for_join
 from blocklens.operators.measures import merged_sums, partial_sums, results, sum_columns
-from blocklens.operators.summary import SUMMARY_MEASURES, in_reading_order
+from blocklens.operators.summary import SUMMARY_MEASURES, in_reading_order, national_summary
 from blocklens.plans.layers import Layers
 from blocklens.sources.filesystem import Location
 from blocklens.sources.scratch import materialize
@@ -30,19 +33,18 @@ def stream_scored_fact(
     target: str | None = None,
     model: Model = DEFAULT_MODEL,
 ) -> DataFrame:
-    """Score arriving income rows against the other tables, and append them to a stored fact.
-
-    The file sink's own log makes the append happen exactly once.
-    """
+    """Score arriving income rows against the other tables, and append them to a stored fact."""
     warehouse = Warehouse.open(spark, target)
-    layers = Layers(spark, source, model).open_tables(*model.fact_topics)
-    income = filter_reliable(_arrivals(layers, model.income, files_per_batch), model.min_households)
-    scored = expand_copies(score_topics(income.join(_other_topics(layers), list(GRAIN)), model))
+    layers = Layers(spark, source, model)
+    score = _batch_scorer(layers, many_batches=bool(files_per_batch or every))
+    table = BatchedTable(warehouse.marts / "streamed_fact")
 
-    path = (warehouse.marts / "streamed_fact").path
-    writer = scored.writeStream.format("parquet").partitionBy(YEAR).option("path", path)
+    def append(income: DataFrame, batch_id: int) -> None:
+        table.append(expand_copies(score(income)), batch_id)
+
+    writer = _arrivals(layers, model.income, files_per_batch).writeStream.foreachBatch(append)
     _run(writer, warehouse.streams / "streamed_fact", every)
-    return spark.read.schema(FACT_SCHEMA).parquet(path).selectExpr(*FACT_SCHEMA.names)
+    return table.read(FACT_SCHEMA)
 
 
 def stream_labor_housing(
@@ -83,30 +85,25 @@ def stream_national_summary(
     Its version is the number of the last batch added, so a replayed batch is passed over.
     """
     warehouse = Warehouse.open(spark, target)
-    layers = Layers(spark, source, model).open_tables(*model.fact_topics)
-    others = _other_topics(layers)
+    layers = Layers(spark, source, model)
+    score = _batch_scorer(layers, many_batches=bool(files_per_batch or every))
     table = VersionedTable(warehouse.marts / "streamed_summary")
 
-    def summary_after(income: DataFrame) -> DataFrame:
-        reliable = filter_reliable(income, model.min_households)
-        fact = score_topics(join_counted(reliable, others), model)
-        sums = partial_sums(fact, TIER_AND_YEAR, SUMMARY_MEASURES)
-        if table.version() is not None:
+    def upsert(income: DataFrame, batch_id: int) -> None:
+        last_added = table.version()
+        if batch_id == last_added:
+            return
+        sums = partial_sums(score(income), TIER_AND_YEAR, SUMMARY_MEASURES)
+        if last_added is not None:
             both = sums.unionByName(table.read(sums.schema))
             sums = both.groupBy(*TIER_AND_YEAR).agg(*merged_sums(SUMMARY_MEASURES))
-        return sums.select("*", *results(SUMMARY_MEASURES))
-
-    def upsert(income: DataFrame, batch_id: int) -> None:
-        if batch_id != table.version():
-            table.commit(summary_after(income), version=batch_id)
+        table.commit(sums.select("*", *results(SUMMARY_MEASURES)), version=batch_id)
 
     writer = _arrivals(layers, model.income, files_per_batch).writeStream.foreachBatch(upsert)
     _run(writer, warehouse.streams / "streamed_summary", every)
     if table.version() is None:
-        stored = summary_after(layers.topic_rows(model.income).limit(0))
-    else:
-        stored = table.read()
-    return in_reading_order(stored.drop(*sum_columns(SUMMARY_MEASURES)))
+        return national_summary(spark.createDataFrame([], FACT_SCHEMA))
+    return in_reading_order(table.read().drop(*sum_columns(SUMMARY_MEASURES)))
 
 
 def _arrivals(layers: Layers, topic: Topic, files_per_batch: int | None) -> DataFrame:
@@ -114,9 +111,24 @@ def _arrivals(layers: Layers, topic: Topic, files_per_batch: int | None) -> Data
     return staging.topic_rows(layers.census.topic_streams(topic, options), topic)
 
 
-def _other_topics(layers: Layers) -> DataFrame:
-    """All that an income row is matched with, joined once so that no batch repeats the work."""
-    return materialize(join_counted(layers.labor, layers.health))
+def _batch_scorer(layers: Layers, many_batches: bool) -> Callable[[DataFrame], DataFrame]:
+    """A function from a batch of income rows to their counted fact rows.
+
+    Scoring batch by batch, unlike a stream-static join, lets repeats be counted before the shuffle.
+    For many batches, the other topics are joined once and stored, as they are at the start.
+    """
+    model = layers.model
+    layers.open_tables(model.labor, model.renters, model.insurance)
+    others = join_counted(layers.labor, layers.health)
+    if many_batches:
+        others = materialize(others)
+
+    def score(income: DataFrame) -> DataFrame:
+        reliable = filter_reliable(income, model.min_households)
+        partners = narrow_for_join(others, reliable, GRAIN) if many_batches else others
+        return score_topics(join_counted(reliable, partners), model)
+
+    return score
 
 
 def _run(writer: DataStreamWriter, progress: Location, every: str | None) -> None:

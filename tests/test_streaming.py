@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -37,9 +39,10 @@ class Deliveries:
 
     def deliver(self, part: int, days_old: int = 0):
         for name, parts in self._parts.items():
-            file = Path(self.source, f"{name}.parquet", f"part-{part}.parquet")
-            pq.write_table(self._census.table(name, parts[part]), file)
-            os.utime(file, (file.stat().st_mtime - days_old * 86_400,) * 2)
+            hidden = Path(self.source, f"{name}.parquet", "_arriving")
+            pq.write_table(self._census.table(name, parts[part]), hidden)
+            os.utime(hidden, (time.time() - days_old * 86_400,) * 2)
+            hidden.rename(hidden.with_name(f"part-{part}.parquet"))
 
 
 def forget_last_commit(target: Path):
@@ -73,7 +76,7 @@ def test_restarts_replays_and_late_files_give_the_batch_result(spark, tmp_path,
     check()
 
 
-@pytest.mark.parametrize("name", ["stream_national_summary", "stream_labor_housing"])
+@pytest.mark.parametrize("name", STREAMED_SUBJECTS)
 def test_a_stop_while_a_batch_is_written_loses_nothing(spark, tmp_path, monkeypatch, name):
     deliveries = Deliveries(tmp_path / "in", STREAMED_SUBJECTS[name])
     for part in range(3):
@@ -102,3 +105,21 @@ def test_a_stream_can_start_before_anything_has_arrived(spark, tmp_path, empty,
     assert_same(job(spark, deliveries.source, target=target), specified(name, empty))
     deliveries.deliver(0)
     assert_same(job(spark, deliveries.source, target=target), specified(name, deliveries.source))
+
+
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    deliveries = Deliveries(tmp_path / "in", ["b19"])
+    deliveries.deliver(0)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(
+            jobs.stream_national_summary, spark, deliveries.source, every="100 milliseconds"
+        )
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            deliveries.deliver(1)
+            time.sleep(0.5)
+            query.processAllAvailable()
+            query.stop()
+    assert_same(running.result(), specified("stream_national_summary", deliveries.source))
