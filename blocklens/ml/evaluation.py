@@ -38,7 +38,8 @@ def feature_auc_baseline(examples: DataFrame) -> DataFrame:
     each_feature = fan_out(
         {"feature": literal(name), "poorness": value} for name, value in _POORNESS.items()
     )
-    return roc_area(examples.select(YEAR, "risk_label", each_feature), [YEAR, "feature"], "poorness")
+    rankings = examples.select(YEAR, "risk_label", each_feature)
+    return roc_area(rankings, [YEAR, "feature"], "poorness")
 
 
 def fold_figures(predictions: DataFrame) -> dict[str, object]:

@@ -98,7 +98,8 @@ def _fit_to_grid(grid: DataFrame, settings: ForestSettings, seed: int) -> Forest
         grid = grid.sparkSession.range(2).select(*even_odds)
         classifier.setBootstrap(False)
     # Bagging draws row by row within each partition, so the layout is fixed first.
-    laid_out = grid.repartition(_GRID_PARTITIONS, *FEATURES).sortWithinPartitions(*FEATURES, "label")
+    order = [*FEATURES, "label"]
+    laid_out = grid.repartition(_GRID_PARTITIONS, *order).sortWithinPartitions(*order)
     label = F.col("label").alias("label", metadata=_TWO_CLASSES)
     forest = classifier.fit(laid_out.select(feature_vector(), label, "weight"))
     # The copy lacks the training summary, which holds the session and cannot be sent to tasks.

@@ -19,6 +19,7 @@ from blocklens.ml.forest import (
 from blocklens.ml.logistic import fit_logistic, predict_logistic
 from blocklens.plans.exports import export_fact
 from blocklens.plans.layers import Layers
+from blocklens.session import in_parallel
 from blocklens.sources.scratch import materialize
 from blocklens.sources.warehouse import Warehouse
 
@@ -81,19 +82,21 @@ def train_risk_classifier(
     its figures on the test side go to `reports/risk_forest.json`.
     """
     warehouse = Warehouse.open(spark, target)
-    fact = export_fact(spark, source, file_format="parquet", target=warehouse.root.path, model=model)
-    stratified = splits.with_strata(features.complete_examples(fact))
+    exported = export_fact(
+        spark, source, file_format="parquet", target=warehouse.root.path, model=model
+    )
+    stratified = splits.with_strata(features.complete_examples(exported))
     examples = splits.stratified_split(stratified, test_fraction, seed)
     training = splits.stratified_folds(examples.where(splits.IS_TRAINING), folds, seed)
 
     forests = fit_forests(training, [NO_FOLD, *range(1, folds + 1)], settings, seed)
     forests[NO_FOLD].write().overwrite().save((warehouse.models / "risk_forest").path)
     predictions = materialize(predict(forests[NO_FOLD], examples))
-    figures = {
-        "cross_validation": evaluation.fold_figures(predict_held_out(forests, training)),
-        "test": evaluation.holdout_figures(predictions.where(splits.IS_TEST)),
+    reports = {
+        "cross_validation": lambda: evaluation.fold_figures(predict_held_out(forests, training)),
+        "test": lambda: evaluation.holdout_figures(predictions.where(splits.IS_TEST)),
     }
-    warehouse.save_figures("risk_forest", figures)
+    warehouse.save_figures("risk_forest", in_parallel(spark, lambda name: reports[name](), reports))
     return predictions.select(*GRAIN, "risk_label", "data_split", *_PREDICTION)
 
 

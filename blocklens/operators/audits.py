@@ -65,12 +65,12 @@ def duplicate_key_audit(
 
     A table without an entry in `table_years` serves all years, and is set against all of them.
     """
-    keys = union_all(
-        table.select(
-            KEY, *named(table_name=literal(name), table_year=f"int({table_years.get(name, 'NULL')})")
-        )
-        for name, table in tables.items()
-    )
+
+    def labelled_keys(name: str) -> DataFrame:
+        year = f"int({table_years.get(name, 'NULL')})"
+        return tables[name].select(KEY, *named(table_name=literal(name), table_year=year))
+
+    keys = union_all(map(labelled_keys, tables))
     repeated = count_copies(keys, ["table_name", KEY]).where(f"{COPIES} > 1")
     in_fact = count_copies(fact).select(*GRAIN, *named(fact_copies=COPIES))
     fact_rows = f"sum(fact_copies) FILTER (WHERE table_year IS NULL OR table_year = {YEAR})"

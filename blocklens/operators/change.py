@@ -65,8 +65,9 @@ def tier_transitions(fact: DataFrame, before: int, after: int) -> DataFrame:
         named({old_tier: "nvl(tier_before, 'Absent')", new_tier: "nvl(tier_after, 'Absent')"}),
         {"cbg_count": ROW_COUNT, "avg_score_change": mean("score_after - score_before", places=2)},
     )
-    with_totals = moves.select("*", *named(started=f"sum(cbg_count) OVER (PARTITION BY {old_tier})"))
+    started = named(started=f"sum(cbg_count) OVER (PARTITION BY {old_tier})")
     share = named(share_pct=rate_pct("cbg_count", "started", places=1))
+    with_totals = moves.select("*", *started)
     return with_totals.select(old_tier, new_tier, "cbg_count", *share, "avg_score_change")
 
 

@@ -87,9 +87,12 @@ def labor_figures(labor: DataFrame) -> DataFrame:
 def health_figures(health: DataFrame) -> DataFrame:
     """The health view's checks in one pass: rows, the mean rate and the `states`, per year."""
     measures = _SIZE | _HEALTH_MEANS
-    by_state = partial_sums(health, [YEAR, "state"], measures)
-    by_year = by_state.groupBy(YEAR).agg(*named(states="collect_set(state)"), *merged_sums(measures))
-    return finish(by_year, measures)
+    sums = (
+        partial_sums(health, [YEAR, "state"], measures)
+        .groupBy(YEAR)
+        .agg(*named(states="collect_set(state)"), *merged_sums(measures))
+    )
+    return finish(sums, measures)
 
 
 def qa_checks(

@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In a pass, every partition shrinks the pieces of graph that it sees to one root each. A node
     that is given several roots joins them, and those links are the much smaller graph of the next
-    pass. Partitions are ranges of nodes, so few passes are needed when near nodes have near numbers.
+    pass. Partitions are ranges of nodes, so few passes are needed if near nodes have near numbers.
     """
     passes = []
     while True:

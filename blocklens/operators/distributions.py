@@ -66,7 +66,9 @@ def _score_standings(rows: DataFrame) -> DataFrame:
         .groupBy(*TIER_AND_YEAR, "adversity_score")
         .agg(*named(tied="count(*)"))
     )
-    standing = named(rank="1 + total - before - tied", percentile=rate_pct("before + tied", "total"))
+    standing = named(
+        rank="1 + total - (before + tied)", percentile=rate_pct("before + tied", "total")
+    )
     ordered = running_totals(counts, TIER_AND_YEAR, order="adversity_score", amount="tied")
     return ordered.select(*TIER_AND_YEAR, "adversity_score", *standing)
 
@@ -75,16 +77,15 @@ def income_decile_outcomes(fact: DataFrame) -> DataFrame:
     """Outcomes per year and tenth of the rows by median income. Equal incomes share a decile."""
     size = summary_measures("cbg_count")
     outcomes = summary_measures("high_risk_cbg_count", *OUTCOME_MEANS)
+    measures = {**size, **outcomes}
     (row_count,) = sum_columns(size)
-    by_income = partial_sums(fact, [YEAR, "median_hh_income"], {**size, **outcomes})
+    extremes = {"min_income": "min(median_hh_income)", "max_income": "max(median_hh_income)"}
+    by_income = partial_sums(fact, [YEAR, "median_hh_income"], measures)
     return (
         running_totals(by_income, [YEAR], order="median_hh_income", amount=row_count)
         .groupBy(YEAR, *named(income_decile="int(1 + 10 * before DIV total)"))
-        .agg(
-            *named(min_income="min(median_hh_income)", max_income="max(median_hh_income)"),
-            *merged_sums({**size, **outcomes}),
-        )
-        .select(YEAR, "income_decile", *results(size), "min_income", "max_income", *results(outcomes))
+        .agg(*named(extremes), *merged_sums(measures))
+        .select(YEAR, "income_decile", *results(size), *extremes, *results(outcomes))
     )
 
 

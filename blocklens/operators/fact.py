@@ -38,7 +38,12 @@ FACT_SCHEMA = (
     .add("risk_label", StringType())
 )
 
-OUTCOMES = ("unemployment_rate_pct", "rent_burden_rate_pct", "uninsured_rate_pct", "adversity_score")
+OUTCOMES = (
+    "unemployment_rate_pct",
+    "rent_burden_rate_pct",
+    "uninsured_rate_pct",
+    "adversity_score",
+)
 
 
 def filter_reliable(income: DataFrame, min_households: int) -> DataFrame:

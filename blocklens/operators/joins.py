@@ -41,13 +41,13 @@ def salted_join(
 
 
 def narrow_for_join(rows: DataFrame, partner: DataFrame, on: Sequence[str]) -> DataFrame:
-    """If `partner` is small, drop the rows that an inner join with it would only shuffle in vain."""
+    """If `partner` is small, drop the rows that an inner join with it would shuffle in vain."""
     if not fits_broadcast(partner):
         return rows
     return rows.join(F.broadcast(partner.select(*on).distinct()), list(on), "left_semi")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is small. That comes from file sizes, and is huge if unknown."""
+    """Whether Spark's size estimate is small. It comes from file sizes, and is huge if unknown."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(estimate) <= BROADCAST_LIMIT_BYTES

@@ -21,9 +21,7 @@ def sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
-def running_totals(
-    rows: DataFrame, group: Sequence[str], order: str, amount: str
-) -> DataFrame:
+def running_totals(rows: DataFrame, group: Sequence[str], order: str, amount: str) -> DataFrame:
     """Add `before`, the `amount` of the group's earlier rows, and `total`, that of all its rows.
 
     The group columns must not be null, and `order` must be unique within a group. Windows see only

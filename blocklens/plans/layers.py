@@ -46,7 +46,7 @@ class Layers:
         self.model = model
         self._key_filter = key_filter
         warehouse = Warehouse(Location(spark, str(source)))
-        self._warehouse = warehouse if warehouse.marts.exists() else None
+        self._warehouse = warehouse if warehouse.exists() else None
         folder = warehouse.staging if self._warehouse else warehouse.root
         self.census = CensusTables(spark, folder.path, model.years, key_filter)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -43,6 +44,13 @@ class Location:
         if not self._file_system.mkdirs(self._hadoop_path):
             raise OSError(f"Cannot create the folder {self.path}")
 
+    def temporary_child(self, prefix: str) -> Location:
+        """Make a folder with a new name in this one, which is removed when the application ends."""
+        child = self / f"{prefix}-{uuid.uuid4().hex}"
+        child.make_folder()
+        child._file_system.deleteOnExit(child._hadoop_path)
+        return child
+
     def child_names(self) -> list[str]:
         """The names in this folder. A file lists itself, and an absent path nothing."""
         if not self.exists():

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,18 +24,12 @@ def shared_folder(spark: SparkSession) -> Location:
     return Location(spark, path)
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Location:
-    """A new, unused path in this application's part of the shared folder."""
-    application = shared_folder(spark) / "blocklens" / spark.sparkContext.applicationId
-    return application / f"{purpose}-{uuid.uuid4().hex}"
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into a scratch table.
 
     This cuts the lineage, and gives later joins the true size of the rows.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "rows").path
-    rows.write.parquet(path)
+    path = shared_folder(spark).temporary_child("blocklens-rows").path
+    rows.write.parquet(path, mode="append")
     return spark.read.schema(rows.schema).parquet(path)

@@ -26,14 +26,18 @@ class Table:
 
     location: Location
 
+    @property
+    def _marker(self) -> Location:
+        return self.location / _FINISHED
+
     def is_complete(self) -> bool:
-        return (self.location / _FINISHED).exists()
+        return self._marker.exists()
 
     def is_newer_than(self, other: Table) -> bool:
         """Whether both tables are complete, and this one was finished after the other."""
         if not (self.is_complete() and other.is_complete()):
             return False
-        return (self.location / _FINISHED).modified_at() > (other.location / _FINISHED).modified_at()
+        return self._marker.modified_at() > other._marker.modified_at()
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The stored rows. A `schema` also puts partition columns back in their place."""
@@ -74,7 +78,7 @@ class Table:
 
     def _mark_complete(self) -> None:
         # Not every kind of write, and not every committer, leaves a new marker by itself.
-        (self.location / _FINISHED).write_text("")
+        self._marker.write_text("")
 
 
 @dataclass(frozen=True)

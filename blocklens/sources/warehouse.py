@@ -4,34 +4,55 @@ from __future__ import annotations
 
 import json
 import logging
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 from blocklens.sources.filesystem import Location
-from blocklens.sources.scratch import scratch_folder
+from blocklens.sources.scratch import shared_folder
 from blocklens.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+_MARKER = "_WAREHOUSE"
+
+
+class ForeignFolderError(ValueError):
+    """A target folder holds files that are not a warehouse's."""
+
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder with one area per kind of result. Jobs write only below these areas."""
+    """A folder with one area per kind of result.
+
+    Only a new or empty folder can become a warehouse, so replacing a table in one never touches
+    files that these jobs did not write.
+    """
 
     root: Location
 
     @classmethod
     def open(cls, spark: SparkSession, target: str | None) -> Warehouse:
         """The warehouse at `target`, or a new one in the shared folder, ready to be written to."""
-        root = Location(spark, str(target)) if target else scratch_folder(spark, "warehouse")
+        if target:
+            root = Location(spark, str(target))
+        else:
+            root = shared_folder(spark) / f"blocklens-warehouse-{uuid.uuid4().hex}"
         warehouse = cls(root)
+        if not warehouse.exists():
+            if root.child_names():
+                raise ForeignFolderError(f"{root.path} is neither empty nor a warehouse")
+            (root / _MARKER).write_text("")
         warehouse.staging.make_folder()
         warehouse.marts.make_folder()
         log.info("Writing to the warehouse at %s", root.path)
         return warehouse
 
+    def exists(self) -> bool:
+        return (self.root / _MARKER).exists()
+
     @property
     def staging(self) -> Location:
         """Unchanged copies of the source tables."""

@@ -1,8 +1,8 @@
 """Plain SQL statements of what the jobs return, for reading and for testing on DuckDB.
 
-A job's statement is the file of its name in the `sql` folder beside its code. It may select from the
-raw tables and from other jobs by name. The statements round by scaling to whole numbers first, as in
-`round(10000 * n / d) / 100`: an exact half is then a double, so the tie is decided correctly.
+A job's statement is the file of its name in the `sql` folder beside its code. It may select from
+the raw tables and from other jobs by name. The statements round by scaling to whole numbers first,
+as in `round(10000 * n / d) / 100`: an exact half is then a double, so ties are decided correctly.
 """
 
 from __future__ import annotations

@@ -124,7 +124,7 @@ AWKWARD_NAMES = [
 
 
 def awkward_census(seed: int = 7, size: int = 700) -> Census:
-    """Random rows with all the dirt that a load may have: nulls, negatives, repeats and bad keys."""
+    """Random rows with the dirt that a load may have: nulls, negatives, repeats and bad keys."""
     rng = random.Random(seed)
     census = Census()
     codes = ["98001"]

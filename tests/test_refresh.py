@@ -12,7 +12,7 @@ from blocklens.plans import ingest, marts, quality, refresh
 from blocklens.plans.layers import Layers
 from blocklens.sources.census import MissingCellsError
 from blocklens.sources.tables import IncompleteTableError
-from blocklens.sources.warehouse import Warehouse
+from blocklens.sources.warehouse import ForeignFolderError, Warehouse
 from tests.census_data import golden_census
 from tests.support import assert_same, frame, specified, tuples
 
@@ -74,6 +74,13 @@ def test_a_source_is_never_overwritten(spark, refreshed):
         ingest.snapshot_tables(spark, f"{refreshed}/staging/", target=refreshed)
 
 
+def test_a_folder_with_other_content_is_refused_as_a_target(spark, golden, tmp_path):
+    (tmp_path / "marts").mkdir()
+    with pytest.raises(ForeignFolderError):
+        marts.scored_fact(spark, golden, target=str(tmp_path))
+    assert list(tmp_path.rglob("*")) == [tmp_path / "marts"]
+
+
 def test_accepted_and_rejected_rows_add_up_to_each_table(spark, awkward, tmp_path):
     rejections = ingest.quarantine_raw_rows(spark, awkward, target=str(tmp_path))
     assert {row[2] for row in tuples(rejections)} == {"bad_key", "no_universe", "exceeds_total"}

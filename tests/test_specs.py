@@ -33,7 +33,8 @@ def results(request, spark, sources):
     def run(job, tables):
         return JOBS[job](spark, sources[tables]).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(4)
     yield {(case["job"], case["tables"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
