@@ -38,6 +38,7 @@ _GRID = {
     "pct_under_25k": "sinh(rint(asinh(pct_under_25k) * 100) / 100)",
 }
 _GRID_PARTITIONS = 4
+_MAX_POINT_SHARE = 0.001
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -92,7 +93,13 @@ def _fit_to_grid(grid: DataFrame, settings: ForestSettings, seed: int) -> Forest
         minWeightFractionPerNode=settings.min_leaf_share,
         seed=seed,
     )
-    if grid.isEmpty():
+    (total,) = grid.agg(F.sum("weight")).first()
+    if total:
+        # Bagging takes or leaves a point whole, so a heavy one is cut into equal, lighter pieces.
+        pieces = f"ceil(weight / {total * _MAX_POINT_SHARE!r}D)"
+        each_piece = named(weight=f"weight / {pieces}", piece=f"explode(sequence(1L, {pieces}))")
+        grid = grid.select(*FEATURES, "label", *each_piece)
+    else:
         log.warning("There are no training rows, so the forest will give every row even odds")
         even_odds = named(dict.fromkeys(FEATURES, "0D"), label="double(id)", weight="1D")
         grid = grid.sparkSession.range(2).select(*even_odds)

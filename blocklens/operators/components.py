@@ -44,7 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _roots_by_partition(edges: DataFrame) -> DataFrame:
     """`(node, root)` for each partition that sees a node: the smallest node that it reaches there.
 
-    All edges of a node meet in one partition, so its smallest root is at most its least neighbour.
+    Edges are ordered by node, so those of one node meet, unless there are too many for one task.
     """
 
     # Nested, so that it is shipped by value and executors do not need this package.
@@ -62,4 +62,4 @@ def _roots_by_partition(edges: DataFrame) -> DataFrame:
         yield pa.record_batch({"node": nodes, "root": nodes[root]})
 
     both_ways = edges.select(fan_out([{"a": "a", "b": "b"}, {"a": "b", "b": "a"}]))
-    return both_ways.repartitionByRange("a").mapInArrow(find_roots, "node long, root long")
+    return both_ways.repartitionByRange("a", "b").mapInArrow(find_roots, "node long, root long")

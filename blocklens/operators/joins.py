@@ -7,8 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blocklens.functions.sql import Sql, named
+
 BROADCAST_LIMIT_BYTES = 16 * 2**20
-SALTS = 1024
+ROWS_PER_SALT = 10_000
+# Only this many of the largest keys are salted. Any other key has under 1/10,000 of the rows.
+MAX_HOT_KEYS = 10_000
 
 
 def join_lookup(
@@ -31,13 +35,26 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
 ) -> DataFrame:
-    """Inner or left join that splits the rows of each key by a hash of the `spread_by` columns.
+    """Inner or left join that splits the rows of each hot key by a hash of `spread_by`.
 
-    A lookup row is copied only for the salts that its key really has, so rare keys cost one copy.
+    The keys are counted first, so `rows` is read twice. A hot key gets salts in proportion to its
+    rows, and its lookup rows are copied once per salt. All other keys are joined as they are.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
-    salted_lookup = salted.select(*on, "salt").distinct().join(lookup.hint("merge"), list(on))
-    return salted.join(salted_lookup.hint("merge"), [*on, "salt"], how).drop("salt")
+    hot_keys = (
+        rows.groupBy(*on)
+        .agg(*named(salts=f"ceil(count(*) / {ROWS_PER_SALT})"))
+        .where("salts > 1")
+        .orderBy(F.desc("salts"), *on)
+        .limit(MAX_HOT_KEYS)
+    )
+
+    def salted(side: DataFrame, salt: Sql) -> DataFrame:
+        with_counts = side.join(F.broadcast(hot_keys), list(on), "left")
+        return with_counts.select("*", *named(salt=salt)).drop("salts")
+
+    spread = salted(rows, f"pmod(xxhash64({', '.join(spread_by)}), nvl(salts, 1))")
+    copied = salted(lookup, "explode(sequence(0L, nvl(salts, 1) - 1))")
+    return spread.join(copied.hint("merge"), [*on, "salt"], how).drop("salt")
 
 
 def narrow_for_join(rows: DataFrame, partner: DataFrame, on: Sequence[str]) -> DataFrame:

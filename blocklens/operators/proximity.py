@@ -25,7 +25,7 @@ _AXES = ("x", "y", "z")
 # Lengths are in cube sides. The limit is a hair above the diagonal, to leave room for rounding.
 _LIMIT = math.sqrt(3) * (1 + 1e-9)
 _NEARBY_CUBES = 2
-_BITS_PER_AXIS = 17
+_CUBES_PER_AXIS = 2**17
 _CUTS_PER_STEP = 4
 # Boxes at this depth are narrower than the rounding error of a position.
 _MAX_DEPTH = 22
@@ -38,7 +38,7 @@ def cluster_by_distance(points: DataFrame, layer: str, limit_km: float) -> DataF
     `layer` names a column of numbers from 0 to 4095, such as a year; layers are never connected.
     """
     placed = materialize(_place_in_cubes(points, layer, limit_km))
-    components = connected_components(_linked_cubes(placed)).withColumnRenamed("node", "cube")
+    components = _connected_cubes(placed).withColumnRenamed("node", "cube")
     labelled = join_lookup(placed, components, ["cube"], spread_by=points.columns, how="left")
     return labelled.select(*points.columns, *named(cluster="nvl(component, cube)"))
 
@@ -50,24 +50,38 @@ def _place_in_cubes(points: DataFrame, layer: str, limit_km: float) -> DataFrame
     chord_per_radius = 2 * math.sin(limit_km / EARTH_RADIUS_KM / 2)
     cube = f"bigint({layer})"
     for axis in _AXES:
-        cube = f"({cube} * {2**_BITS_PER_AXIS} + floor({axis}))"
+        cube = f"({cube} * {_CUBES_PER_AXIS} + floor({axis}))"
     positioned = points.select("*", *named(on_sphere(radius=_LIMIT / chord_per_radius)))
     return positioned.select("*", *named(cube=cube))
 
 
-def _linked_cubes(placed: DataFrame) -> DataFrame:
-    """The pairs of cubes `(a, b)` that hold two points within the limit of each other."""
-    links = []
-    pairs = _nearby_cubes(_boxes(placed, depth=0))
+def _connected_cubes(placed: DataFrame) -> DataFrame:
+    """Each cube that is linked to another, as `node`, with its `component`."""
+    links, in_doubt = _test(_nearby_cubes(_boxes(placed, depth=0)))
+    components = connected_components(links)
+    in_doubt = _still_apart(in_doubt, components)
+
+    closer_links = []
     for depth in range(1, _MAX_DEPTH + 1):
-        tested = materialize(_test(pairs))
-        linked = tested.where("linked").select("a", "b")
-        links.append(linked)
-        in_doubt = tested.where("NOT linked").join(linked, ["a", "b"], "left_anti")
+        in_doubt = materialize(in_doubt)
         if in_doubt.isEmpty():
             break
-        pairs = _inner_pairs(in_doubt, _boxes(placed, depth))
-    return union_all(links).distinct()
+        cubes = in_doubt.selectExpr("explode(array(a, b)) AS cube").distinct()
+        boxes = _boxes(join_lookup(placed, cubes, ["cube"], spread_by=_AXES), depth)
+        found, in_doubt = _test(_inner_pairs(in_doubt, boxes))
+        closer_links.append(found)
+    if not closer_links or union_all(closer_links).isEmpty():
+        return components
+    return connected_components(union_all([links, *closer_links]))
+
+
+def _still_apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """The pairs of cubes that are not already connected by way of others."""
+    labelled = pairs
+    for side in ("a", "b"):
+        labels = components.toDF(side, f"component_{side}")
+        labelled = labelled.join(labels, side, "left")
+    return labelled.where("nvl(component_a, a) != nvl(component_b, b)").select(*pairs.columns)
 
 
 def _boxes(placed: DataFrame, depth: int) -> DataFrame:
@@ -81,24 +95,23 @@ def _boxes(placed: DataFrame, depth: int) -> DataFrame:
     outermost = ", ".join(f"{end}_by(struct(x, y, z), {axis})" for end, axis in ends)
     shape = f"struct({bounds}, array_distinct(array({outermost})) AS outermost, count(*) AS size)"
     keys = named(parent=box_at(max(depth - 1, 0)), box=box_at(depth))
-    return placed.groupBy("cube", *keys).agg(*named(shape=shape))
+    return materialize(placed.groupBy("cube", *keys).agg(*named(shape=shape)))
 
 
 def _as_side(boxes: DataFrame, side: str) -> DataFrame:
     columns = {f"{column}_{side}": column for column in ("parent", "box", "shape")}
-    return boxes.select(*named({side: "cube", **columns}))
+    return boxes.select(*named({side: "cube", **columns})).hint("merge")
 
 
 def _nearby_cubes(cubes: DataFrame) -> DataFrame:
     """Each pair of occupied cubes that lie close enough to be linked, once."""
     steps = product(range(-_NEARBY_CUBES, _NEARBY_CUBES + 1), repeat=len(_AXES))
-    offsets = (((dx << _BITS_PER_AXIS) + dy << _BITS_PER_AXIS) + dz for dx, dy, dz in steps)
-    forward = ", ".join(f"{offset}L" for offset in offsets if offset > 0)
+    offsets = ((dx * _CUBES_PER_AXIS + dy) * _CUBES_PER_AXIS + dz for dx, dy, dz in steps)
+    forward = ", ".join(f"cube + {offset}L" for offset in offsets if offset > 0)
     return (
-        _as_side(cubes, "a")
-        .selectExpr("*", f"explode(array({forward})) AS step")
-        .selectExpr("*", "a + step AS b")
+        cubes.selectExpr("cube AS a", f"explode(array({forward})) AS b")
         .join(_as_side(cubes, "b"), "b")
+        .join(_as_side(cubes, "a"), "a")
     )
 
 
@@ -111,8 +124,8 @@ def _inner_pairs(in_doubt: DataFrame, boxes: DataFrame) -> DataFrame:
     )
 
 
-def _test(pairs: DataFrame) -> DataFrame:
-    """Drop the pairs of boxes that are certainly apart, and mark those certainly `linked`."""
+def _test(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The cubes `(a, b)` that pairs of boxes prove to be linked, and the pairs left in doubt."""
 
     def within_limit(differences: list[Sql]) -> Sql:
         return f"{' + '.join(f'pow({d}, 2)' for d in differences)} <= {_LIMIT**2!r}D"
@@ -124,9 +137,11 @@ def _test(pairs: DataFrame) -> DataFrame:
     near = within_limit([f"p.{axis} - q.{axis}" for axis in _AXES])
     linked = f"exists(shape_a.outermost, p -> exists(shape_b.outermost, q -> {near}))"
     has_untried = " OR ".join(f"shape_{s}.size > size(shape_{s}.outermost)" for s in ("a", "b"))
-    return (
+    possible = materialize(
         pairs.where(within_limit(gaps))
         .select("a", "b", "box_a", "box_b", *named(linked=linked, has_untried=has_untried))
         .where("linked OR has_untried")
-        .drop("has_untried")
     )
+    links = possible.where("linked").select("a", "b")
+    unproven = possible.where("NOT linked").select("a", "b", "box_a", "box_b")
+    return links, unproven.join(links, ["a", "b"], "left_anti")

@@ -85,8 +85,9 @@ def configure(spark):
 
 @pytest.fixture
 def as_on_a_cluster(configure, monkeypatch):
-    """Give small inputs the plans of large ones: many partitions, and nothing broadcast."""
+    """Give small inputs the plans of large ones: many partitions, and salted joins."""
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
     configure(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

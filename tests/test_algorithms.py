@@ -37,11 +37,14 @@ def components_of(nodes, edges):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_salted_join_equals_a_plain_join(spark, how):
+def test_salted_join_equals_a_plain_join(spark, as_on_a_cluster, monkeypatch, how):
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 2)
     rows = spark.range(3000).selectExpr("id", "nullif(if(id % 3 = 0, 1, id % 50), 7) AS code")
     lookup = frame(spark, "code long, name string", [(1, "a"), (1, "b"), (2, "c"), (None, "d")])
     salted = joins.salted_join(rows, lookup, ["code"], spread_by=["id"], how=how)
     assert tuples(salted) == tuples(rows.join(lookup, "code", how))
+    tasks = tuples(salted.selectExpr("code", "spark_partition_id()"))
+    assert len({task for code, task in tasks if code == 1}) > 4
 
 
 def test_running_totals_carry_over_between_slices(spark, as_on_a_cluster):

@@ -39,7 +39,10 @@ def test_top_block_groups_are_trimmed_before_the_shuffle(spark, sample):
 
 
 def test_a_lookup_that_is_too_large_is_not_broadcast(spark, sample, as_on_a_cluster):
-    assert "Broadcast" not in executed_plan(Layers(spark, sample).fact)
+    plan = executed_plan(Layers(spark, sample).fact)
+    assert re.search(r"SortMergeJoin \[county_code#\d+, salt#", plan)
+    broadcast = re.findall(r"BroadcastExchange .*\n(?:\W*Filter .*\n)?\W*(\w+)", plan)
+    assert set(broadcast) == {"TakeOrderedAndProject"}
 
 
 def test_the_copies_of_one_row_are_expanded_by_many_tasks(spark, as_on_a_cluster):
