@@ -237,6 +237,13 @@ class Model:
     def last_year(self) -> int:
         return self.years[-1]
 
+    @property
+    def compared_years(self) -> tuple[int, int]:
+        """The first and the last year, for jobs that set one against the other."""
+        if len(self.years) < 2:
+            raise ValueError(f"A comparison needs two years, but the model has only {self.years}")
+        return self.first_year, self.last_year
+
     @property
     def fact_topics(self) -> tuple[Topic, ...]:
         return (self.income, self.labor, self.renters, self.insurance)

@@ -54,7 +54,8 @@ def labels_overlap(examples: DataFrame) -> bool:
             # A line that all rows lie on parts nothing.
             return all(len({_dot(d, point) for point in high | low}) == 1 for d in directions)
         high, low = high | more_high, low | more_low
-        directions = _parting_directions(high, low)
+        # Four at a time are enough to make progress, and points on one line have no more.
+        directions = sorted(_parting_directions(high, low))[:4]
     return True
 
 

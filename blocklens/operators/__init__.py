@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. None of them knows where a table is kept."""
+"""Transformations from DataFrames to DataFrames.
+
+Most only extend a plan. Those that need several passes, such as regions and ranks, run when called
+and keep their intermediate rows in the shared folder.
+"""

@@ -58,20 +58,19 @@ def dropped_rows_audit(
     return explained.where("reason IS NOT NULL")
 
 
-def duplicate_key_audit(
-    tables: Mapping[str, DataFrame], table_years: Mapping[str, int], fact: DataFrame
-) -> DataFrame:
-    """The keys that a table holds more than once, with the rows that they have in the fact.
-
-    A table without an entry in `table_years` serves all years, and is set against all of them.
-    """
+def repeated_keys(tables: Mapping[str, DataFrame], table_years: Mapping[str, int]) -> DataFrame:
+    """The keys that a table holds more than once. A table that serves all years has no year."""
 
     def labelled_keys(name: str) -> DataFrame:
         year = f"int({table_years.get(name, 'NULL')})"
         return tables[name].select(KEY, *named(table_name=literal(name), table_year=year))
 
     keys = union_all(map(labelled_keys, tables))
-    repeated = count_copies(keys, ["table_name", KEY]).where(f"{COPIES} > 1")
+    return count_copies(keys, ["table_name", KEY]).where(f"{COPIES} > 1")
+
+
+def duplicate_key_audit(repeated: DataFrame, fact: DataFrame) -> DataFrame:
+    """Each of the `repeated_keys`, with its rows in the fact in the years that its table serves."""
     in_fact = count_copies(fact).select(*GRAIN, *named(fact_copies=COPIES))
     fact_rows = f"sum(fact_copies) FILTER (WHERE table_year IS NULL OR table_year = {YEAR})"
     return (

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from blocklens.config import SCORE_PLACES, TIER_AND_YEAR, YEAR
 from blocklens.functions.draws import draw
-from blocklens.functions.exact import to_units
+from blocklens.functions.exact import to_units, widened
 from blocklens.functions.scoring import IS_HIGH_RISK, LOG_MEDIAN_INCOME
 from blocklens.functions.sql import fan_out, literal, named
 from blocklens.operators.copies import distinct_rows
@@ -22,14 +22,17 @@ _RESAMPLING_SHARDS = 4
 
 def household_band_exposure(fact: DataFrame, bands: Sequence[str]) -> DataFrame:
     """Per year and income band, the households and how adverse the places that they live in are."""
+    scored = [YEAR, "risk_label", "adversity_score"]
+    by_score = summarize(fact, scored, {band: Total(band) for band in bands})
     each_band = fan_out({"income_band": literal(band), "in_band": band} for band in bands)
+    weight = widened("in_band")
     measures = {
         "households": Total("in_band"),
         "high_risk_households": total_where("in_band", IS_HIGH_RISK),
-        "high_risk_pct": Ratio(f"if({IS_HIGH_RISK}, 100 * in_band, 0)", "in_band", places=2),
-        "weighted_adversity_score": mean("adversity_score", SCORE_PLACES, weight="in_band"),
+        "high_risk_pct": Ratio(f"if({IS_HIGH_RISK}, 100 * {weight}, 0)", "in_band", places=2),
+        "weighted_adversity_score": mean("adversity_score", SCORE_PLACES, weight),
     }
-    return summarize(fact.select("*", each_band), [YEAR, "income_band"], measures)
+    return summarize(by_score.select(*scored, each_band), [YEAR, "income_band"], measures)
 
 
 def income_outcome_regression(fact: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ def block_group_change(
 ) -> DataFrame:
     """Show how each block group's income, rates, score and label changed."""
     fact = Layers(spark, source, model).fact
-    return change.block_group_change(fact, model.first_year, model.last_year)
+    return change.block_group_change(fact, *model.compared_years)
 
 
 def tier_transitions(
@@ -24,7 +24,7 @@ def tier_transitions(
 ) -> DataFrame:
     """Count the moves of block groups between income tiers, with the change in their scores."""
     fact = Layers(spark, source, model).fact
-    return change.tier_transitions(fact, model.first_year, model.last_year)
+    return change.tier_transitions(fact, *model.compared_years)
 
 
 def high_risk_growth_breakdown(
@@ -32,4 +32,4 @@ def high_risk_growth_breakdown(
 ) -> DataFrame:
     """Split the growth in high risk into changes of label and changes of coverage."""
     fact = Layers(spark, source, model).fact
-    return change.high_risk_growth_breakdown(fact, model.first_year, model.last_year)
+    return change.high_risk_growth_breakdown(fact, *model.compared_years)

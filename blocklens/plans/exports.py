@@ -41,5 +41,6 @@ def export_dev_sample(
     The draw depends on the key alone, so it is applied to every table before the joins.
     """
     chosen = f"{uniform(seed, 'sample', KEY)} < {fraction}"
-    sample = distinct_rows(Layers(spark, source, model, key_filter=chosen).fact)
-    return export_rows(sample, Warehouse.open(spark, target).exports / "dev_sample_csv")
+    sample = Layers(spark, source, model, narrow=lambda rows: rows.where(chosen)).fact
+    folder = Warehouse.open(spark, target).exports / "dev_sample_csv"
+    return export_rows(distinct_rows(sample), folder)

@@ -10,12 +10,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from blocklens.config import DEFAULT_MODEL, YEAR, Model, Topic
-from blocklens.functions.sql import Sql
 from blocklens.operators import staging
 from blocklens.operators.copies import expand_copies
 from blocklens.operators.fact import FACT_SCHEMA, scored_fact
 from blocklens.operators.summary import national_summary
-from blocklens.sources.census import COUNTIES, GEOGRAPHY, CensusTables
+from blocklens.sources.census import COUNTIES, GEOGRAPHY, CensusTables, Narrow
 from blocklens.sources.filesystem import Location
 from blocklens.sources.warehouse import Warehouse
 
@@ -32,7 +31,7 @@ class Built(NamedTuple):
 class Layers:
     """Raw tables, staged frames and marts, each planned when it is first asked for.
 
-    They cover the model's years, and the block groups whose key passes `key_filter`. Frames that
+    They cover the model's years, and the block groups that `narrow` chooses by key. Frames that
     involve a join are in counted form; see `blocklens.operators.copies`.
     """
 
@@ -41,14 +40,14 @@ class Layers:
         spark: SparkSession,
         source: str,
         model: Model = DEFAULT_MODEL,
-        key_filter: Sql | None = None,
+        narrow: Narrow | None = None,
     ):
         self.model = model
-        self._key_filter = key_filter
+        self._narrow = narrow
         warehouse = Warehouse(Location(spark, str(source)))
         self._warehouse = warehouse if warehouse.exists() else None
         folder = warehouse.staging if self._warehouse else warehouse.root
-        self.census = CensusTables(spark, folder.path, model.years, key_filter)
+        self.census = CensusTables(spark, folder.path, model.years, narrow)
 
     def open_tables(self, *topics: Topic) -> Layers:
         """Open the topics' and the place tables together, which is faster than one by one."""
@@ -100,13 +99,13 @@ class Layers:
         if not self._warehouse:
             return self.build_fact()
         stored = self.in_years(self._warehouse.fact.read(FACT_SCHEMA))
-        return stored.where(self._key_filter) if self._key_filter else stored
+        return self._narrow(stored) if self._narrow else stored
 
     @cached_property
     def stored_summary(self) -> DataFrame | None:
         """The summary that the source has stored, unless its fact was written after it."""
         stored = self._warehouse
-        if stored and not self._key_filter and stored.summary.is_newer_than(stored.fact):
+        if stored and not self._narrow and stored.summary.is_newer_than(stored.fact):
             return self.in_years(stored.summary.read())
         return None
 

@@ -6,11 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blocklens.config import DEFAULT_MODEL, Model
+from blocklens.config import DEFAULT_MODEL, KEY, Model
 from blocklens.functions.cells import SERIES_LENGTH
 from blocklens.operators import audits, checks, profiling
+from blocklens.operators.joins import narrow_for_join
 from blocklens.plans.layers import Layers
 from blocklens.sources.census import SUBJECTS, table_name
+from blocklens.sources.scratch import materialize
 
 __all__ = [
     "qa_checks",
@@ -130,7 +132,7 @@ def vintage_cell_drift(
 ) -> DataFrame:
     """Compare every estimate column between the first and last year, to catch shifted cells."""
     subjects = Layers(spark, source, model).census.subjects(SUBJECTS)
-    return profiling.vintage_cell_drift(subjects, model.first_year, model.last_year)
+    return profiling.vintage_cell_drift(subjects, *model.compared_years)
 
 
 def approx_area_counts(
@@ -154,10 +156,12 @@ def duplicate_key_audit(
     spark: SparkSession, source: str, *, model: Model = DEFAULT_MODEL
 ) -> DataFrame:
     """Find the block groups that were loaded more than once, and how far that inflates the fact."""
-    layers = Layers(spark, source, model)
-    tables = layers.census.tables(layers.census.keyed_names())
+    census = Layers(spark, source, model).census
     years = {table_name(subject, year): year for subject in SUBJECTS for year in model.years}
-    return audits.duplicate_key_audit(tables, years, layers.fact)
+    repeated = materialize(audits.repeated_keys(census.tables(census.keyed_names()), years))
+    # Few keys repeat as a rule, and then the fact is built for those alone.
+    affected = Layers(spark, source, model, lambda rows: narrow_for_join(rows, repeated, [KEY]))
+    return audits.duplicate_key_audit(repeated, affected.fact)
 
 
 def unmatched_counties(
@@ -172,4 +176,4 @@ def vintage_overlap(spark: SparkSession, source: str, *, model: Model = DEFAULT_
     """Count per state the block groups that the first and last year share, or that are unmapped."""
     layers = Layers(spark, source, model)
     income = layers.census.vintages(model.income.subject)
-    return audits.vintage_overlap(income, layers.geography, model.first_year, model.last_year)
+    return audits.vintage_overlap(income, layers.geography, *model.compared_years)

@@ -13,8 +13,8 @@ WITH all_rows AS (
            coalesce(b23025m2, b25070m1, b27010m1) AS m0,
            coalesce(b23025m5, b25070m9, b27010m17) AS m1,
            [0, b25070m10, b27010m33][component] AS m2,
-           m1 * m1 + m2 * m2 AS of_part,
-           pow(part / whole, 2) * (m0 * m0) AS of_whole,
+           pow(m1, 2) + pow(m2, 2) AS of_part,
+           pow(part / whole, 2) * pow(m0, 2) AS of_whole,
            CASE WHEN least(m0, m1, m2) < 0 THEN NULL
                 WHEN of_part >= of_whole THEN of_part - of_whole
                 ELSE of_part + of_whole END * pow([110, 41.25, 68][component] / whole, 2) AS squared

@@ -81,4 +81,4 @@ def significant_changes(
 ) -> DataFrame:
     """Count how many changes of score between the first and last year exceed sampling error."""
     scores = score_margins(spark, source, model=model)
-    return sampling_error.significant_changes(scores, model.first_year, model.last_year)
+    return sampling_error.significant_changes(scores, *model.compared_years)

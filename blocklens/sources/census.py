@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from blocklens.config import KEY, Topic
-from blocklens.functions.sql import Sql, quoted
+from blocklens.functions.sql import quoted
 from blocklens.session import in_parallel
 from blocklens.sources.filesystem import Location
 
@@ -17,6 +17,7 @@ COUNTIES = "cbg_fips_codes"
 GEOGRAPHY = "cbg_geographic_data"
 
 Vintages = Mapping[int, DataFrame]
+Narrow = Callable[[DataFrame], DataFrame]
 
 
 class MissingCellsError(ValueError):
@@ -27,6 +28,12 @@ def table_name(subject: str, year: int) -> str:
     return f"cbg_{subject}_{year}"
 
 
+def published_names(years: Iterable[int], map_year: int) -> dict[str, str]:
+    """Each table's name here, with the name under which the open census release publishes it."""
+    names = {table_name(s, year): f"{year}_CBG_{s.upper()}" for year in years for s in SUBJECTS}
+    return names | {name: f"{map_year}_METADATA_{name.upper()}" for name in (COUNTIES, GEOGRAPHY)}
+
+
 def require_cells(name: str, table: DataFrame, cells: Iterable[str]) -> None:
     """Stop with a clear message unless the table has all `cells`. Case is ignored, as in Spark."""
     present = {column.lower() for column in table.columns}
@@ -38,16 +45,16 @@ def require_cells(name: str, table: DataFrame, cells: Iterable[str]) -> None:
 class CensusTables:
     """A folder that holds each table as a Parquet file or folder called `<name>.parquet`.
 
-    `key_filter` is a condition on the key that narrows every keyed table as it is read.
+    `narrow` chooses block groups by their key, and is applied to every keyed table as it is read.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, years: Sequence[int], key_filter: Sql | None = None
+        self, spark: SparkSession, folder: str, years: Sequence[int], narrow: Narrow | None = None
     ):
         self.spark = spark
         self.folder = Location(spark, str(folder))
         self.years = tuple(years)
-        self._key_filter = key_filter
+        self._narrow = narrow
         self._opened: dict[str, DataFrame] = {}
 
     def subject_names(self, subjects: Iterable[str] = SUBJECTS) -> list[str]:
@@ -66,8 +73,8 @@ class CensusTables:
     def table(self, name: str) -> DataFrame:
         if name not in self._opened:
             table = self.spark.read.parquet(self.location(name).path)
-            if self._key_filter and name != COUNTIES:
-                table = table.where(self._key_filter)
+            if self._narrow and name != COUNTIES:
+                table = self._narrow(table)
             self._opened[name] = table
         return self._opened[name]
 

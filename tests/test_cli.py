@@ -1,5 +1,7 @@
 """The command line."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -32,3 +34,8 @@ def test_every_job_has_help(capsys):
         with pytest.raises(SystemExit, match="0"):
             parser.parse_args([*arguments, "--help"])
     assert "--files-per-batch" in capsys.readouterr().out
+
+
+def test_the_list_of_jobs_is_complete(pytestconfig):
+    listing = (pytestconfig.rootpath / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", listing, re.MULTILINE) == list(cli.JOBS)

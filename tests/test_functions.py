@@ -121,6 +121,7 @@ def test_draws_are_uniform_and_independent_between_seeds_and_purposes(spark):
         lambda: Tiers(bounds=(1,)),
         lambda: Model(years=()),
         lambda: Model(years=(2020, 2019)),
+        lambda: Model(years=(2020,)).compared_years,
         lambda: Scoring().with_weights([1.0]),
     ],
 )

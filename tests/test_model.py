@@ -107,6 +107,16 @@ def test_score_margin_combines_the_margins_of_the_three_rates(spark, one_block_g
     assert row.label_is_firm is False
 
 
+def test_absurd_counts_are_carried_through_exactly(spark, one_block_group, tmp_path):
+    one_block_group.rows["cbg_b23_2019"][0] |= {"b23025e2": 138, "b23025e5": 10**12 + 1}
+    one_block_group.rows["cbg_b19_2019"][0] |= {"b19001e2": 10**12}
+    source = one_block_group.write(tmp_path)
+    row = marts.scored_fact(spark, source).first()
+    assert (row.unemployment_rate_pct, row.adversity_score) == (724637681160.14, 797101449309.7)
+    exposure = statistics.household_band_exposure(spark, source)
+    assert {band.weighted_adversity_score for band in exposure.collect()} == {row.adversity_score}
+
+
 def test_plain_staged_frames_give_the_same_fact(spark, awkward):
     views = (staging.income_brackets, staging.labor_housing, staging.health_geo)
     fact = fact_operators.scored_fact(*(view(spark, awkward) for view in views))

@@ -10,9 +10,9 @@ from blocklens.config import DEFAULT_MODEL
 from blocklens.operators.change import PROFILE_VALUES, merge_profile
 from blocklens.plans import ingest, marts, quality, refresh
 from blocklens.plans.layers import Layers
-from blocklens.sources.census import MissingCellsError
+from blocklens.sources.census import MissingCellsError, published_names
 from blocklens.sources.tables import IncompleteTableError
-from blocklens.sources.warehouse import ForeignFolderError, Warehouse
+from blocklens.sources.warehouse import ForeignFolderError
 from tests.census_data import golden_census
 from tests.support import assert_same, frame, specified, tuples
 
@@ -62,11 +62,15 @@ def test_copies_equal_their_sources_and_replace_earlier_ones(spark, golden, awkw
         assert_same(pq.read_table(tmp_path / "staging" / original.name), pq.read_table(original))
 
 
-def test_tables_can_be_staged_from_a_catalog(spark, tmp_path):
-    spark.range(4).write.saveAsTable("`2019_incomes`", mode="overwrite")
-    tables = {"cbg_b19_2019": spark.table("`2019_incomes`")}
-    ingest.stage_tables(tables, Warehouse.open(spark, str(tmp_path)))
-    assert pq.read_table(tmp_path / "staging" / "cbg_b19_2019.parquet").num_rows == 4
+def test_tables_can_be_staged_from_a_catalog(spark, golden, tmp_path):
+    names = published_names([2019, 2020], map_year=2020)
+    assert names["cbg_b19_2019"] == "2019_CBG_B19"
+    assert names["cbg_fips_codes"] == "2020_METADATA_CBG_FIPS_CODES"
+    for name, published in names.items():
+        spark.catalog.createTable(f"`{published}`", f"{golden}/{name}.parquet")
+    staged = ingest.snapshot_catalog(spark, "default", target=str(tmp_path))
+    assert_same(staged, specified("snapshot_tables", golden))
+    assert_same(marts.scored_fact(spark, str(tmp_path)), specified("scored_fact", golden))
 
 
 def test_a_source_is_never_overwritten(spark, refreshed):
