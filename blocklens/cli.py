@@ -15,6 +15,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from blocklens.config import DEFAULT_MODEL, Model
+from blocklens.errors import JobError
 from blocklens.ml import jobs as ml_jobs
 from blocklens.plans import (
     change,
@@ -31,10 +32,6 @@ from blocklens.plans import (
     steps,
 )
 from blocklens.session import build_session
-from blocklens.sources.census import MissingCellsError
-from blocklens.sources.exports import ExportError
-from blocklens.sources.tables import IncompleteTableError
-from blocklens.sources.warehouse import ForeignFolderError
 from blocklens.streaming import jobs as streaming_jobs
 
 Job = Callable[..., DataFrame]
@@ -70,7 +67,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = {name: getattr(arguments, name) for name in _options(job)}
     try:
         result = job(build_session(), arguments.source, model=_model(arguments), **options)
-    except (MissingCellsError, IncompleteTableError, ForeignFolderError, ExportError) as error:
+    except JobError as error:
         raise SystemExit(f"{arguments.job} stopped: {error}") from error
     if arguments.output:
         result.write.parquet(arguments.output)

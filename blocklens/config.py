@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import asdict, dataclass, field, replace
 from fractions import Fraction
 
 KEY = "census_block_group"
@@ -229,6 +230,17 @@ class Model:
         """The same model over these years only, so that no other year's tables are read."""
         return replace(self, years=tuple(sorted(set(years))))
 
+    def fact_settings(self) -> str:
+        """All that decides a year's fact rows, as JSON that is stored with the fact."""
+        settings = {
+            "tiers": self.tiers,
+            "points": {c.rate: str(c.points_per_percent) for c in self.scoring.components},
+            "threshold": float(self.scoring.threshold),
+            "min_households": self.min_households,
+            "topics": self.fact_topics,
+        }
+        return json.dumps(settings, default=asdict, sort_keys=True)
+
     @property
     def first_year(self) -> int:
         return self.years[0]

@@ -1,7 +1,7 @@
 """Runnable jobs.
 
 A job takes a session and a `source` folder and returns a DataFrame. The source holds the census
-tables, or is a warehouse that `full_refresh` has filled, in which case the stored marts are read
-instead of being rebuilt. A job that writes takes a `target` warehouse; without one, it writes to a
-new warehouse in the folder that `spark.checkpoint.dir` names.
+tables, or is a warehouse that `full_refresh` has filled, whose marts are read instead of being
+rebuilt if they were made with the same settings. A job that writes takes a `target` warehouse;
+without one, it writes to a new warehouse in the folder that `spark.checkpoint.dir` names.
 """

@@ -14,7 +14,7 @@ from blocklens.operators import staging
 from blocklens.operators.copies import expand_copies
 from blocklens.operators.fact import FACT_SCHEMA, scored_fact
 from blocklens.operators.summary import national_summary
-from blocklens.sources.census import COUNTIES, GEOGRAPHY, CensusTables, Narrow
+from blocklens.sources.census import COUNTIES, GEOGRAPHY, CensusTables, Narrow, StagedTables
 from blocklens.sources.filesystem import Location
 from blocklens.sources.warehouse import Warehouse
 
@@ -44,10 +44,11 @@ class Layers:
     ):
         self.model = model
         self._narrow = narrow
-        warehouse = Warehouse(Location(spark, str(source)))
-        self._warehouse = warehouse if warehouse.exists() else None
-        folder = warehouse.staging if self._warehouse else warehouse.root
-        self.census = CensusTables(spark, folder.path, model.years, narrow)
+        self._source = Warehouse(Location(spark, str(source)))
+        if self._source.exists():
+            self.census = StagedTables(spark, self._source.staging.path, model.years, narrow)
+        else:
+            self.census = CensusTables(spark, source, model.years, narrow)
 
     def open_tables(self, *topics: Topic) -> Layers:
         """Open the topics' and the place tables together, which is faster than one by one."""
@@ -90,23 +91,23 @@ class Layers:
         return self.income, self.labor, self.health
 
     def build_fact(self) -> DataFrame:
-        """The fact as this model defines it, whatever the source may have stored."""
+        """The fact, planned from the staged frames whatever the source may have stored."""
         return scored_fact(*self.staged, self.model)
 
     @cached_property
     def fact(self) -> DataFrame:
-        """The fact that the source has stored, or else a newly planned one."""
-        if not self._warehouse:
+        """The fact that the source has stored for this model, or else a newly planned one."""
+        if not self._has_stored_fact:
             return self.build_fact()
-        stored = self.in_years(self._warehouse.fact.read(FACT_SCHEMA))
+        stored = self.in_years(self._source.fact.read(FACT_SCHEMA))
         return self._narrow(stored) if self._narrow else stored
 
     @cached_property
     def stored_summary(self) -> DataFrame | None:
-        """The summary that the source has stored, unless its fact was written after it."""
-        stored = self._warehouse
-        if stored and not self._narrow and stored.summary.is_newer_than(stored.fact):
-            return self.in_years(stored.summary.read())
+        """The summary of the source's stored fact, unless that fact was written after it."""
+        summary = self._source.summary
+        if self._has_stored_fact and not self._narrow and summary.is_newer_than(self._source.fact):
+            return self.in_years(summary.read())
         return None
 
     @cached_property
@@ -116,18 +117,28 @@ class Layers:
 
     def store_fact(self, warehouse: Warehouse) -> DataFrame:
         """Build the fact, replace the warehouse's with it, and return the stored rows."""
-        return warehouse.fact.replace(expand_copies(self.build_fact()), partition_by=[YEAR])
+        rows = expand_copies(self.build_fact())
+        return warehouse.fact.replace(rows, [YEAR], self.model.fact_settings())
 
     def stored_fact(self, warehouse: Warehouse) -> DataFrame:
         """All years of the source's stored fact, or else a fact newly stored in `warehouse`."""
-        if self._warehouse:
-            return self._warehouse.fact.read(FACT_SCHEMA)
+        if self._has_stored_fact:
+            return self._source.fact.read(FACT_SCHEMA)
         return self.store_fact(warehouse)
 
     def in_years(self, mart: DataFrame) -> DataFrame:
         """The rows of a stored mart that belong to the model's years."""
         return mart.where(mart[YEAR].isin(*self.model.years))
 
+    @cached_property
+    def _has_stored_fact(self) -> bool:
+        if not isinstance(self.census, StagedTables):
+            return False
+        matches = self._source.fact.settings() == self.model.fact_settings()
+        if not matches:
+            log.warning("No finished fact with these settings; building it from the staged tables")
+        return matches
+
 
 def report(title: str, figures: DataFrame, hide: Collection[str] = ()) -> list[Row]:
     """Log an aggregate of a few rows under `title`, and return those rows."""

@@ -50,7 +50,7 @@ def full_refresh(
     warehouse = Warehouse.open(spark, target)
     copies = stage_changed_tables(census, warehouse)
 
-    layers = Layers(spark, warehouse.staging.path, model).open_tables(*model.fact_topics)
+    layers = Layers(spark, warehouse.root.path, model).open_tables(*model.fact_topics)
     views = in_parallel(spark, lambda name: _VIEWS[name](layers), _VIEWS)
 
     fact = marts.store_checked_fact(layers, warehouse)
@@ -86,7 +86,8 @@ def load_vintage(
     """
     year = year or model.last_year
     rows = expand_copies(Layers(spark, source, model.for_years(year)).build_fact())
-    fact = Warehouse.open(spark, target).fact.replace_partition(rows, YEAR, year)
+    table = Warehouse.open(spark, target).fact
+    fact = table.replace_partition(rows, YEAR, year, model.fact_settings())
     figures = {
         "row_count": ROW_COUNT,
         "high_risk_rows": count_where(IS_HIGH_RISK),

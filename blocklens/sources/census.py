@@ -8,9 +8,11 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from blocklens.config import KEY, Topic
+from blocklens.errors import MissingCellsError
 from blocklens.functions.sql import quoted
 from blocklens.session import in_parallel
 from blocklens.sources.filesystem import Location
+from blocklens.sources.tables import Table
 
 SUBJECTS = ("b17", "b19", "b23", "b25", "b27")
 COUNTIES = "cbg_fips_codes"
@@ -20,10 +22,6 @@ Vintages = Mapping[int, DataFrame]
 Narrow = Callable[[DataFrame], DataFrame]
 
 
-class MissingCellsError(ValueError):
-    """A table lacks columns that the model needs."""
-
-
 def table_name(subject: str, year: int) -> str:
     return f"cbg_{subject}_{year}"
 
@@ -72,7 +70,7 @@ class CensusTables:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._opened:
-            table = self.spark.read.parquet(self.location(name).path)
+            table = self._read(self.location(name))
             if self._narrow and name != COUNTIES:
                 table = self._narrow(table)
             self._opened[name] = table
@@ -121,5 +119,15 @@ class CensusTables:
             for year in self.years
         }
 
+    def _read(self, location: Location) -> DataFrame:
+        return self.spark.read.parquet(location.path)
+
     def _has_files(self, name: str) -> bool:
         return any(not child.startswith(("_", ".")) for child in self.location(name).child_names())
+
+
+class StagedTables(CensusTables):
+    """The copies in a warehouse's staging area. One that is half written cannot be read."""
+
+    def _read(self, location: Location) -> DataFrame:
+        return Table(location).read()

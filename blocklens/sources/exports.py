@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql.types import StructType
 
+from blocklens.errors import ExportError
 from blocklens.functions.exact import widened
 from blocklens.functions.sql import named, quoted
 from blocklens.sources.filesystem import Location
@@ -41,10 +42,6 @@ _READ_OPTIONS = {
 }
 
 
-class ExportError(RuntimeError):
-    """An export does not read back as it was written."""
-
-
 def read_export(folder: Location, schema: StructType, file_format: str = "csv") -> DataFrame:
     """The rows of an export. An unreadable row or an unexpected header fails the read."""
     reader = folder.spark.read.schema(schema).options(**_READ_OPTIONS[file_format])

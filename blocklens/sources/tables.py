@@ -9,29 +9,36 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from blocklens.errors import IncompleteTableError, MixedSettingsError
 from blocklens.functions.sql import quoted
 from blocklens.sources.filesystem import Location
 
-_FINISHED = "_SUCCESS"
+_MARKER = "_SUCCESS"
+_BEING_REPLACED = "being replaced"
 _VERSION = "_VERSION"
 
 
-class IncompleteTableError(RuntimeError):
-    """A table is absent, or the job that wrote it did not finish."""
-
-
 @dataclass(frozen=True)
 class Table:
-    """A table that is replaced whole, or one partition at a time."""
+    """A table that is replaced whole, or one partition at a time.
+
+    A marker file is written after the rows. It says that the table is finished, and holds the
+    `settings` that the writer built it with.
+    """
 
     location: Location
 
     @property
     def _marker(self) -> Location:
-        return self.location / _FINISHED
+        return self.location / _MARKER
+
+    def settings(self) -> str | None:
+        """The settings that the table was built with, or None if it is not finished."""
+        text = self._marker.read_text()
+        return None if text == _BEING_REPLACED else text
 
     def is_complete(self) -> bool:
-        return self._marker.exists()
+        return self.settings() is not None
 
     def is_newer_than(self, other: Table) -> bool:
         """Whether both tables are complete, and this one was finished after the other."""
@@ -49,23 +56,33 @@ class Table:
         rows = reader.schema(schema).parquet(self.location.path)
         return rows if rows.columns == schema.names else rows.selectExpr(*map(quoted, schema.names))
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), settings: str = ""
+    ) -> DataFrame:
         """Store `rows` in place of any earlier content, and return them as stored."""
+        if self.is_complete():
+            # Spark clears the old files in no fixed order, so the marker could outlast some.
+            self._marker.write_text(_BEING_REPLACED)
         writer = rows.write.option("partitionOverwriteMode", "static")
         writer.parquet(self.location.path, mode="overwrite", partitionBy=list(partition_by))
-        self._mark_complete()
+        self._marker.write_text(settings)
         return self.read(rows.schema)
 
-    def replace_partition(self, rows: DataFrame, column: str, value: int) -> DataFrame:
+    def replace_partition(
+        self, rows: DataFrame, column: str, value: int, settings: str = ""
+    ) -> DataFrame:
         """Store `rows` as the partition `column = value`, and return the whole table.
 
         The new files are swapped in only once all of them are written, so a stop before that
         leaves the partition as it was.
         """
         folder = f"{column}={value}"
-        others = [name for name in self.location.child_names() if "=" in name and name != folder]
-        if others and not self.is_complete():
-            raise IncompleteTableError(f"{self.location.path} is half written; rebuild it first")
+        if any("=" in name and name != folder for name in self.location.child_names()):
+            if not self.is_complete():
+                raise IncompleteTableError(f"{self.location.path} is half written; rebuild it")
+            # A stop just as the marker was rewritten leaves it empty, which must not bar a retry.
+            if self.settings() not in (settings, ""):
+                raise MixedSettingsError(f"{self.location.path} was built with {self.settings()}")
         written = Observation()
         partition = rows.where(F.col(column) == value).observe(written, F.count("*").alias("rows"))
         writer = partition.write.option("partitionOverwriteMode", "dynamic")
@@ -73,13 +90,9 @@ class Table:
         if not written.get.get("rows"):
             # A dynamic overwrite passes over a partition for which it has no rows.
             Table(self.location / folder).replace(rows.drop(column).limit(0))
-        self._mark_complete()
+        self._marker.write_text(settings)
         return self.read(rows.schema)
 
-    def _mark_complete(self) -> None:
-        # Not every kind of write, and not every committer, leaves a new marker by itself.
-        self._marker.write_text("")
-
 
 @dataclass(frozen=True)
 class VersionedTable:

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from blocklens.errors import UnsafeTargetError
 from blocklens.sources.filesystem import Location
 from blocklens.sources.scratch import shared_folder
 from blocklens.sources.tables import Table
@@ -19,10 +20,6 @@ log = logging.getLogger(__name__)
 _MARKER = "_WAREHOUSE"
 
 
-class ForeignFolderError(ValueError):
-    """A target folder holds files that are not a warehouse's."""
-
-
 @dataclass(frozen=True)
 class Warehouse:
     """A folder with one area per kind of result.
@@ -43,7 +40,7 @@ class Warehouse:
         warehouse = cls(root)
         if not warehouse.exists():
             if root.child_names():
-                raise ForeignFolderError(f"{root.path} is neither empty nor a warehouse")
+                raise UnsafeTargetError(f"{root.path} is neither empty nor a warehouse")
             (root / _MARKER).write_text("")
         warehouse.staging.make_folder()
         warehouse.marts.make_folder()

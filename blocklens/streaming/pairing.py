@@ -9,6 +9,7 @@ from blocklens.functions.sql import named, quoted
 from blocklens.operators.staging import union_all
 
 # In a stream this is the time of the micro-batch, which Spark saves and reuses for a replay.
+# It tells batches apart as long as the clock is not set back between two of them.
 _BATCH_TIME = "current_timestamp()"
 
 

@@ -7,9 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from blocklens.config import DEFAULT_MODEL, Scoring, Tiers
+from blocklens.errors import MissingCellsError
 from blocklens.operators import fact as fact_operators
 from blocklens.plans import marts, quality, staging, statistics
-from blocklens.sources.census import MissingCellsError
 from tests.census_data import BRACKETS, Census, golden_census
 from tests.support import specified, tuples
 

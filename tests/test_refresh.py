@@ -1,5 +1,6 @@
 """Loading the warehouse: reruns, stops, single years and merges."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,12 +8,16 @@ import pytest
 
 from blocklens.cli import JOBS
 from blocklens.config import DEFAULT_MODEL
+from blocklens.errors import (
+    IncompleteTableError,
+    MissingCellsError,
+    MixedSettingsError,
+    UnsafeTargetError,
+)
 from blocklens.operators.change import PROFILE_VALUES, merge_profile
-from blocklens.plans import ingest, marts, quality, refresh
+from blocklens.plans import ingest, marts, refresh, staging
 from blocklens.plans.layers import Layers
-from blocklens.sources.census import MissingCellsError, published_names
-from blocklens.sources.tables import IncompleteTableError
-from blocklens.sources.warehouse import ForeignFolderError
+from blocklens.sources.census import published_names
 from tests.census_data import golden_census
 from tests.support import assert_same, frame, specified, tuples
 
@@ -54,6 +59,16 @@ def test_jobs_on_a_warehouse_read_its_marts(spark, refreshed):
         assert files and all(f"/marts/{mart}/" in file for file in files)
 
 
+def test_stored_marts_are_not_used_or_extended_under_other_settings(spark, awkward, refreshed):
+    model = replace(DEFAULT_MODEL, scoring=DEFAULT_MODEL.scoring.with_weights([0, 0, 1]))
+    display = JOBS["summary_display"]
+    reweighted = tuples(display(spark, refreshed, model=model))
+    assert reweighted == tuples(display(spark, awkward, model=model))
+    assert reweighted != tuples(display(spark, refreshed))
+    with pytest.raises(MixedSettingsError):
+        refresh.load_vintage(spark, awkward, target=refreshed, model=model)
+
+
 def test_copies_equal_their_sources_and_replace_earlier_ones(spark, golden, awkward, tmp_path):
     for source in (golden, awkward):
         ingest.snapshot_tables(spark, source, target=str(tmp_path))
@@ -74,13 +89,13 @@ def test_tables_can_be_staged_from_a_catalog(spark, golden, tmp_path):
 
 
 def test_a_source_is_never_overwritten(spark, refreshed):
-    with pytest.raises(ValueError, match="area that this job replaces"):
+    with pytest.raises(UnsafeTargetError, match="area that this job replaces"):
         ingest.snapshot_tables(spark, f"{refreshed}/staging/", target=refreshed)
 
 
 def test_a_folder_with_other_content_is_refused_as_a_target(spark, golden, tmp_path):
     (tmp_path / "marts").mkdir()
-    with pytest.raises(ForeignFolderError):
+    with pytest.raises(UnsafeTargetError):
         marts.scored_fact(spark, golden, target=str(tmp_path))
     assert list(tmp_path.rglob("*")) == [tmp_path / "marts"]
 
@@ -104,8 +119,7 @@ def test_a_stopped_refresh_finishes_without_its_sources(spark, golden, tmp_path,
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(marts, "store_checked_fact", stop)
         refresh.full_refresh(spark, source, target=target)
-    with pytest.raises(IncompleteTableError):
-        quality.risk_split(spark, target)
+    assert data_files(f"{target}/marts") == []
 
     for table in Path(source).iterdir():
         table.unlink()
@@ -124,6 +138,8 @@ def test_a_refresh_recopies_only_changed_and_damaged_tables(spark, tmp_path):
     pq.write_table(census.table("cbg_b19_2020"), f"{source}/cbg_b19_2020.parquet")
     before["cbg_b23_2019"][0].unlink()
     (target / "staging" / "cbg_b25_2019.parquet" / "_SUCCESS").unlink()
+    with pytest.raises(IncompleteTableError, match="cbg_b25_2019"):
+        staging.owner_burden(spark, str(target))
     inventory = refresh.full_refresh(spark, source, target=str(target))
 
     assert_same(inventory, specified("full_refresh", source))

@@ -7,11 +7,12 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from blocklens.errors import ExportError, IncompleteTableError
 from blocklens.plans.exports import export_dev_sample, export_fact
 from blocklens.sources import exports
 from blocklens.sources.filesystem import Location
 from blocklens.sources.scratch import materialize, shared_folder
-from blocklens.sources.tables import BatchedTable, IncompleteTableError, Table, VersionedTable
+from blocklens.sources.tables import BatchedTable, Table, VersionedTable
 from tests.census_data import AWKWARD_NAMES
 from tests.support import assert_same, frame, specified, tuples
 
@@ -120,7 +121,7 @@ def test_an_unreadable_row_fails_the_read(spark, location):
 def test_an_export_that_reads_back_short_fails(spark, location, monkeypatch):
     read = exports.read_export
     monkeypatch.setattr(exports, "read_export", lambda *args: read(*args).where("id > 0"))
-    with pytest.raises(exports.ExportError):
+    with pytest.raises(ExportError):
         exports.export_rows(spark.range(3), location)
 
 
