@@ -53,6 +53,15 @@ def test_the_copies_of_one_row_are_expanded_by_many_tasks(spark, as_on_a_cluster
     assert max(sizes) < 250_000
 
 
+@pytest.mark.parametrize("job", ["oversample_minority", "bootstrap_tier_intervals"])
+def test_random_results_are_recomputed_alike_after_an_executor_is_lost(spark, sample, job):
+    result = JOBS[job](spark, sample)
+    before = sorted(result.collect())
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert sorted(result.collect()) == before
+
+
 @pytest.fixture(scope="module")
 def skewed(tmp_path_factory):
     """Tables in each of which one block group holds a third of the rows."""

@@ -18,6 +18,7 @@ ORDERED = {
     "labor_housing_means",
     "column_profile",
     "series_profile",
+    "order_rows",
 }
 
 

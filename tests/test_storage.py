@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from hypothesis import given
@@ -87,16 +88,36 @@ def test_a_batch_counts_once_and_only_when_finished(spark, location):
     assert tuples(table.read(schema)) == [(0,), (1,)]
 
 
-def test_intermediate_rows_go_to_the_configured_folder(spark):
+def stand_in_session(master, conf):
+    """Just enough of a session to choose the shared folder."""
+    folders = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    return SimpleNamespace(sparkContext=context, conf=conf)
+
+
+def test_intermediate_rows_go_to_the_shared_folder(spark):
+    folder = urlparse(shared_folder(spark).uri).path
     files = materialize(spark.range(3)).inputFiles()
-    assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+    assert files and all(urlparse(file).path.startswith(folder) for file in files)
+
+
+def test_the_shared_folder_is_the_configured_one():
+    session = stand_in_session("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
+    assert shared_folder(session).path == "hdfs:///shared"
+
+
+def test_a_local_session_gets_a_shared_folder_of_its_own():
+    session = stand_in_session("local[8]", {})
+    assert Path(shared_folder(session).path).is_dir()
+    assert shared_folder(session).path == shared_folder(session).path
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(stand_in_session(master, {}))
 
 
 # Made-up text, rich in the characters that CSV treats specially.
