@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import threading
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -24,6 +25,10 @@ __all__ = [
 
 log = logging.getLogger(__name__)
 
+# View names belong to the whole session. Holding this keeps another thread from pointing them at
+# another source between their definition and the resolution of a statement.
+_view_names = threading.RLock()
+
 
 def income_brackets(spark: SparkSession, source: str, *, model: Model = DEFAULT_MODEL) -> DataFrame:
     """Define the view of households by income band, with each block group's income tier."""
@@ -74,15 +79,17 @@ def query_views(
         "scored_fact": layers.fact,
         "national_summary": layers.summary,
     }
-    for name, rows in views.items():
-        define_view(rows, name)
-    return spark.sql(statement)
+    with _view_names:
+        for name, rows in views.items():
+            define_view(rows, name)
+        return spark.sql(statement)
 
 
 def define_view(rows: DataFrame, name: str) -> DataFrame:
     """Create or replace a view of the session over the plain form of `rows`, and return that."""
     plain = expand_copies(rows)
-    plain.createOrReplaceTempView(name)
+    with _view_names:
+        plain.createOrReplaceTempView(name)
     return plain
 
 
