@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from blocklens.config import GRAIN, HIGH_RISK, KEY, LOW_RISK, YEAR
@@ -20,6 +22,14 @@ NEIGHBORS = 5
 _AXES = dict(zip(("x", "y"), FEATURES, strict=True))
 
 
+class _Shortfall(NamedTuple):
+    """A set needs `per_row` synthetic rows for each row of its rare `label`, and some more."""
+
+    label: str
+    per_row: int
+    left_over: int
+
+
 def oversample_minority(examples: DataFrame, seed: int, k: int = NEIGHBORS) -> DataFrame:
     """The synthetic rows that bring the rarer label of `examples` level with the other."""
     one_set = examples.select("*", *named({TRAINING_SET: "0"}))
@@ -32,8 +42,9 @@ def oversample_each_set(sets: DataFrame, seed: int, k: int = NEIGHBORS) -> DataF
     A synthetic row lies a random `gap` of the way from its base row to one of the base's `k`
     nearest rare rows. A set with fewer than two rare rows gets none.
     """
-    rare, shortfalls = _rare_rows(sets)
-    bases = nearest_neighbors(_with_copies(rare, shortfalls, seed), k).where(f"{COPIES} > 0")
+    shortfalls = _shortfalls(sets)
+    rare = _with_copies(_rare_points(sets, shortfalls), shortfalls, seed)
+    bases = nearest_neighbors(rare, k).where(f"{COPIES} > 0")
 
     identity = (*GRAIN, "copy_no")
     choices = named(
@@ -51,22 +62,33 @@ def oversample_each_set(sets: DataFrame, seed: int, k: int = NEIGHBORS) -> DataF
     return number_copies(bases).select("*", *choices).select(*columns, "risk_label")
 
 
-def _rare_rows(sets: DataFrame) -> tuple[DataFrame, dict[int, tuple[int, int]]]:
-    """The rare rows as points, and per set the copies that each needs and the copies left over."""
+def _shortfalls(sets: DataFrame) -> dict[int, _Shortfall]:
+    """What each training set lacks, for the sets that can be balanced."""
     label_counts = named(high=f"count_if({IS_HIGH_RISK})", low=f"count_if({IS_LOW_RISK})")
-    is_rare, shortfalls = ["false"], {}
+    shortfalls = {}
     for number, high, low in sets.groupBy(TRAINING_SET).agg(*label_counts).collect():
         if high != low and min(high, low) >= 2:
             label = HIGH_RISK if high < low else LOW_RISK
-            is_rare.append(f"{TRAINING_SET} = {number} AND risk_label = {literal(label)}")
-            shortfalls[number] = divmod(abs(high - low), min(high, low))
+            shortfalls[number] = _Shortfall(label, *divmod(abs(high - low), min(high, low)))
+    return shortfalls
+
+
+def _rare_points(sets: DataFrame, shortfalls: dict[int, _Shortfall]) -> DataFrame:
+    """The rows of each set's rare label as points, with one layer per set."""
+    is_rare = " OR ".join(
+        f"{TRAINING_SET} = {number} AND risk_label = {literal(shortfall.label)}"
+        for number, shortfall in shortfalls.items()
+    )
     point = named(_AXES, layer=TRAINING_SET, id=f"struct({KEY}, {YEAR})")
-    rare = sets.where(" OR ".join(is_rare)).select(*GRAIN, "risk_label", *point)
-    return materialize(rare), shortfalls
+    return materialize(sets.where(is_rare or "false").select(*GRAIN, "risk_label", *point))
 
 
-def _with_copies(rare: DataFrame, shortfalls: dict[int, tuple[int, int]], seed: int) -> DataFrame:
+def _with_copies(rare: DataFrame, shortfalls: dict[int, _Shortfall], seed: int) -> DataFrame:
     """Give each row its set's even share of copies, and the copies left over to random rows."""
-    part = deal(rare, "layer", draw(seed, "copies", *GRAIN), lambda n, _: [shortfalls[int(n)][1]])
-    shares = [f"if(layer = {number}, {each}L, 0L)" for number, (each, _) in shortfalls.items()]
+
+    def rows_with_one_more(layer: str, _size: int) -> list[int]:
+        return [shortfalls[int(layer)].left_over]
+
+    part = deal(rare, "layer", draw(seed, "copies", *GRAIN), cut_after=rows_with_one_more)
+    shares = (f"if(layer = {n}, {shortfall.per_row}L, 0L)" for n, shortfall in shortfalls.items())
     return rare.select("*", *named({COPIES: " + ".join([f"bigint({part} = 0)", *shares])}))

@@ -27,7 +27,7 @@ def table_name(subject: str, year: int) -> str:
 
 
 def published_names(years: Iterable[int], map_year: int) -> dict[str, str]:
-    """Each table's name here, with the name under which the open census release publishes it."""
+    """Each table's name here, with the name that it has in the shared source database."""
     names = {table_name(s, year): f"{year}_CBG_{s.upper()}" for year in years for s in SUBJECTS}
     return names | {name: f"{map_year}_METADATA_{name.upper()}" for name in (COUNTIES, GEOGRAPHY)}
 
