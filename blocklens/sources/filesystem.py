@@ -51,6 +51,12 @@ class Location:
         child._file_system.deleteOnExit(child._hadoop_path)
         return child
 
+    def rename(self, name: str) -> None:
+        """Give this file or folder a name that nothing beside it has yet."""
+        sibling = Location(self.spark, f"{self.path.rstrip('/').rpartition('/')[0]}/{name}")
+        if sibling.exists() or not self._file_system.rename(self._hadoop_path, sibling._hadoop_path):
+            raise OSError(f"Cannot rename {self.path} to {name}")
+
     def child_names(self) -> list[str]:
         """The names in this folder. A file lists itself, and an absent path nothing."""
         if not self.exists():
