@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,6 +67,12 @@ def bring_back(rows: DataFrame, original: DataFrame, *added: str) -> DataFrame:
     return rows.select(*columns, *added)
 
 
+def portions(sizes: pa.Array, at_once: int) -> list[slice]:
+    """Consecutive rows whose sizes add up to about `at_once`, so that a task's memory stays small."""
+    _, firsts = np.unique(np.cumsum(sizes.fill_null(0).to_numpy()) // at_once, return_index=True)
+    return [slice(first, end) for first, end in pairwise([*firsts.tolist(), len(sizes)])]
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

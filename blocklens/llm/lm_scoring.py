@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from blocklens.functions.draws import draw
 from blocklens.functions.sql import named
+from blocklens.llm.documents import portions
 from blocklens.llm.window_network import Shape, WindowNetwork
 from blocklens.sources.scratch import materialize
 
@@ -242,7 +243,5 @@ def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def _in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows, a few megabytes of `text` at a time."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy())
-        _, firsts = np.unique(ends // _TEXT_BYTES_AT_ONCE, return_index=True)
-        for first, end in zip(firsts, [*firsts[1:], batch.num_rows]):
-            yield batch.slice(first, end - first)
+        for rows in portions(pc.binary_length(batch["text"]), _TEXT_BYTES_AT_ONCE):
+            yield batch[rows]

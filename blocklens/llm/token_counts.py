@@ -12,22 +12,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from blocklens.llm.documents import portions
 from blocklens.llm.tokenizer import encode_words, pre_tokens
 
 # With the numbers of entries, this bounds the bytes of the table and of each cache.
 _MAX_REMEMBERED_CHARS = 64
+_WORDS_AT_ONCE = 2**20
 
 
 def count_tokens(
     documents: DataFrame,
     tokenizer: Tokenizer,
     table_entries: int = 2**17,
-    cache_entries: int = 2**19,
+    cache_entries: int = 2**18,
     sample_documents: int = 5_000,
 ) -> DataFrame:
     """Every row with `n_tokens`, the length of its whole `text` without added special tokens.
@@ -43,17 +44,19 @@ def count_tokens(
     @F.arrow_udf("long")
     def token_count(texts: pa.Array) -> pa.Array:
         frequent, cache, encoder = tiers.value
-        occurrences = texts.flatten().dictionary_encode()
-        words = occurrences.dictionary.to_pylist()
-        lengths = np.fromiter((frequent.get(w) or cache.get(w, 0) for w in words), np.int32, len(words))
-        misses = np.flatnonzero(lengths == 0)
-        missed = [words[i] for i in misses]
-        lengths[misses] = encode_words(encoder, missed).value_lengths().to_numpy()
-        _remember(cache, zip(missed, lengths[misses].tolist()), cache_entries)
-
-        per_word = lengths[occurrences.indices.to_numpy()]
-        ends = np.cumsum(texts.value_lengths().to_numpy())
-        return pa.array([part.sum() for part in np.split(per_word, ends)[:-1]], pa.int64())
+        counts = []
+        for rows in portions(texts.value_lengths(), _WORDS_AT_ONCE):
+            occurrences = texts[rows].flatten().dictionary_encode()
+            words = occurrences.dictionary.to_pylist()
+            lengths = np.array([frequent.get(w) or cache.get(w, 0) for w in words], np.int32)
+            misses = np.flatnonzero(lengths == 0)
+            missed = [words[i] for i in misses]
+            lengths[misses] = encode_words(encoder, missed).value_lengths().to_numpy()
+            _remember(cache, zip(missed, lengths[misses].tolist()), cache_entries)
+
+            ends = np.cumsum(texts[rows].value_lengths().to_numpy())
+            counts += map(np.sum, np.split(lengths[occurrences.indices.to_numpy()], ends[:-1]))
+        return pa.array(counts, pa.int64())
 
     return documents.withColumn("n_tokens", token_count(F.expr(pre_tokens("text"))))
 
@@ -66,12 +69,13 @@ def _frequent_lengths(
     def tabulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counter()
         for batch in batches:
-            words, times = pc.value_counts(batch["words"].flatten()).flatten()
-            short = pc.less_equal(pc.utf8_length(words), _MAX_REMEMBERED_CHARS)
-            counts.update(dict(zip(words.filter(short).to_pylist(), times.filter(short).to_pylist())))
-            counts = Counter(dict(counts.most_common(entries)))
-        lengths = encode_words(tokenizer, list(counts)).value_lengths()
-        yield pa.record_batch({"word": pa.array(list(counts), pa.string()), "tokens": lengths})
+            for words in batch["words"]:
+                counts.update(words.values.to_numpy(zero_copy_only=False))
+                if len(counts) > 2 * entries:
+                    counts = Counter(dict(counts.most_common(entries)))
+        words = [w for w, _ in counts.most_common(entries) if len(w) <= _MAX_REMEMBERED_CHARS]
+        lengths = encode_words(tokenizer, words).value_lengths()
+        yield pa.record_batch({"word": pa.array(words, pa.string()), "tokens": lengths})
 
     fraction = min(1.0, sample_documents / max(1, documents.count()))
     sample = documents.select("text").sample(fraction, seed=0).repartition(1)

@@ -46,7 +46,7 @@ def write_archives(
     folder: str,
     captured_at: Sql = "NULL",
     min_revisit_bytes: int = 1000,
-    records_per_archive: int = 10_000,
+    records_per_archive: int = 2_000,
 ) -> None:
     """Write a record for each row of `page_id`, `url` and `html` to archives in a new folder.
 
