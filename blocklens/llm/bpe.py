@@ -11,7 +11,9 @@ Words and ids travel in compressed lists: as single rows they would be several t
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +24,17 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from blocklens.functions.sql import named
-from blocklens.llm.documents import shuffle_partitions
+from blocklens.llm.documents import portions, shuffle_partitions
 from blocklens.llm.tokenizer import encode_words, pre_tokens
 
 MAX_BLOCK_BYTES = 12 * 2**20
 MIN_BLOCK_BYTES = 2**20
-_IDS_AT_ONCE = 2**20
+_IDS_AT_ONCE = 2**19
 
-# This byte is in no UTF-8 text, and this id in no vocabulary.
+# This byte is in no UTF-8 text, and ends no id that is written with its highest byte last.
 _BETWEEN_WORDS = b"\xff"
-_AFTER_IDS = -1
+_BETWEEN_IDS = _BETWEEN_WORDS * 4
+_ID = np.dtype("<i4")
 
 # The bytes that a byte-level vocabulary writes as themselves. The others count up from U+0100.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -80,14 +83,14 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     table = encoded.sparkSession.sparkContext.broadcast(piece_table(tokenizer))
 
     @F.arrow_udf("string")
-    def join_pieces(id_lists: pa.Array) -> pa.Array:
+    def join_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known, pieces = (column.combine_chunks() for column in table.value.columns)
-        texts = [pa.array([], pa.string())]
-        for ids, offsets in _in_portions(id_lists):
-            matched = pieces.take(pc.index_in(ids, known)).fill_null(b"")
-            joined = pc.binary_join(pa.ListArray.from_arrays(offsets, matched), b"")
-            texts.append(pa.array([text.decode(errors="replace") for text in joined.to_pylist()]))
-        return pa.concat_arrays(texts)
+        for id_lists in batches:
+            lengths = id_lists.value_lengths().fill_null(0)
+            for rows in portions(lengths, _IDS_AT_ONCE):
+                matched = pieces.take(pc.index_in(id_lists[rows].flatten(), known)).fill_null(b"")
+                joined = pc.binary_join(_lists(matched, lengths[rows].to_numpy()), b"")
+                yield pa.array([text.decode(errors="replace") for text in joined.to_pylist()])
 
     return encoded.withColumn("decoded", join_pieces(F.col("ids").cast("array<int>")))
 
@@ -107,68 +110,55 @@ def piece_table(tokenizer: Tokenizer) -> pa.Table:
 
 def _request_words(block: pa.Table, parts: int) -> pa.Table:
     """The block's distinct words, in one list per part of the word table."""
-    distinct = pc.unique(_unpack_words(block["words"]).flatten()).sort()
-    by_part: dict[int, list[bytes]] = {}
-    for word in distinct.to_pylist():
-        by_part.setdefault(zlib.crc32(word) % parts, []).append(word)
+    by_part = defaultdict(list)
+    for word in _distinct_words(block):
+        by_part[zlib.crc32(word) % parts].append(word)
     return pa.table(
         {
             "part": pa.array(list(by_part), pa.int64()),
             "block": pa.repeat(block["block"][0], len(by_part)),
-            "words": _compress(map(_BETWEEN_WORDS.join, by_part.values())),
+            "words": _compress(_BETWEEN_WORDS.join(sorted(words)) for words in by_part.values()),
         }
     )
 
 
 def _answer_requests(requests: pa.Table, tokenizer: Tokenizer) -> pa.Table:
     """Encode one part of the word table, and give each request the ids of its words."""
-    asked = _unpack_words(requests["words"])
-    words = asked.flatten().dictionary_encode()
-    ids = encode_words(tokenizer, words.dictionary.cast(pa.string()).to_pylist())
-    answers = pa.ListArray.from_arrays(asked.offsets, ids.take(words.indices))
-    packed = _compress(_pack_ids(answer.values) for answer in answers)
-    return pa.table({"block": requests["block"], "words": requests["words"], "ids": packed})
+    words = _distinct_words(requests)
+    encoded = encode_words(tokenizer, [word.decode() for word in words])
+    ids = encoded.flatten().to_numpy().astype(_ID)
+    spans = pairwise(encoded.offsets.to_numpy())
+    ids_of = {word: ids[start:end].tobytes() for word, (start, end) in zip(words, spans)}
+    asked = _unpack(requests["words"], _BETWEEN_WORDS)
+    answers = _compress(_BETWEEN_IDS.join(map(ids_of.__getitem__, some)) for some in asked)
+    return pa.table({"block": requests["block"], "words": requests["words"], "ids": answers})
 
 
 def _join_by_position(block: pa.Table, answers: pa.Table) -> pa.Table:
     """Put each word's ids in its positions, and run them together for each document."""
-    documents = _unpack_words(block["words"])
-    table_rows = pc.index_in(documents.flatten(), _unpack_words(answers["words"]).flatten())
-    if table_rows.null_count:
-        raise RuntimeError("The documents changed while they were being encoded")
-    per_word = _unpack_ids(answers["ids"]).take(table_rows)
-    ids = pa.ListArray.from_arrays(per_word.offsets.take(documents.offsets), per_word.values)
-    return pa.table({"doc_id": block["doc_id"], "ids": ids})
+    words = chain.from_iterable(_unpack(answers["words"], _BETWEEN_WORDS))
+    ids_of = dict(zip(words, chain.from_iterable(_unpack(answers["ids"], _BETWEEN_IDS))))
+    ids, lengths = bytearray(), []
+    for document in _unpack(block["words"], _BETWEEN_WORDS):
+        own = b"".join(map(ids_of.__getitem__, document))
+        ids += own
+        lengths.append(len(own) // _ID.itemsize)
+    return pa.table({"doc_id": block["doc_id"], "ids": _lists(np.frombuffer(ids, _ID), lengths)})
 
 
-def _compress(values: Iterable[bytes]) -> pa.Array:
-    return pa.array(map(zstandard.ZstdCompressor().compress, values), pa.binary())
-
-
-def _decompress(packed: pa.ChunkedArray) -> Iterable[bytes]:
-    return map(zstandard.ZstdDecompressor().decompress, packed.to_pylist())
+def _distinct_words(rows: pa.Table) -> list[bytes]:
+    return list(set(chain.from_iterable(_unpack(rows["words"], _BETWEEN_WORDS))))
 
 
-def _unpack_words(packed: pa.ChunkedArray) -> pa.ListArray:
-    return pc.split_pattern(pa.array(_decompress(packed), pa.binary()), _BETWEEN_WORDS)
-
-
-def _pack_ids(per_word: pa.ListArray) -> bytes:
-    ends = np.cumsum(per_word.value_lengths().to_numpy())
-    return np.insert(per_word.flatten().to_numpy(), ends, _AFTER_IDS).tobytes()
+def _compress(values: Iterable[bytes]) -> pa.Array:
+    return pa.array(map(zstandard.ZstdCompressor().compress, values), pa.binary())
 
 
-def _unpack_ids(packed: pa.ChunkedArray) -> pa.ListArray:
-    stream = np.frombuffer(b"".join(_decompress(packed)), np.int32)
-    marks = np.flatnonzero(stream == _AFTER_IDS)
-    offsets = np.append(0, marks - np.arange(len(marks))).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, np.delete(stream, marks))
+def _unpack(packed: pa.ChunkedArray, separator: bytes) -> Iterator[list[bytes]]:
+    """The lists one at a time, so that a block is never in memory uncompressed."""
+    decompressor = zstandard.ZstdDecompressor()
+    return (decompressor.decompress(value.as_py()).split(separator) for value in packed)
 
 
-def _in_portions(id_lists: pa.ListArray) -> Iterable[tuple[pa.Array, np.ndarray]]:
-    """The ids of a few rows at a time, with the offsets of those rows. A null list is empty."""
-    lengths = id_lists.value_lengths().fill_null(0).to_numpy()
-    _, firsts = np.unique(np.cumsum(lengths) // _IDS_AT_ONCE, return_index=True)
-    for first, end in zip(firsts, [*firsts[1:], len(lengths)]):
-        offsets = np.append(0, np.cumsum(lengths[first:end])).astype(np.int32)
-        yield id_lists[first:end].flatten(), offsets
+def _lists(values: pa.Array | np.ndarray, lengths: Iterable[int]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.cumsum([0, *lengths], dtype=np.int32), values)
