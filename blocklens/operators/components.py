@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame
 
 from blocklens.functions.sql import fan_out, named
 from blocklens.operators.joins import join_lookup
-from blocklens.sources.scratch import materialize
+from blocklens.sources.scratch import discard, materialize
+
+# A task holds about so many edges at a time. More of them count as further partitions.
+EDGES_AT_ONCE = 2_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -27,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .groupBy("node")
             .agg(*named(component="min(root)", roots="collect_set(root)"))
         )
-        passes.append(roots.select("node", "component"))
+        passes.append(roots)
         edges = roots.selectExpr("component AS a", "explode(roots) AS b").where("a != b")
         if edges.isEmpty():
             break
@@ -36,9 +39,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = passes.pop()
     for earlier in reversed(passes):
         merged = labels.selectExpr("node AS component", "component AS merged")
-        relabelled = join_lookup(earlier, merged, ["component"], spread_by=["node"], how="left")
-        labels = materialize(relabelled.select("node", *named(component="nvl(merged, component)")))
-    return labels
+        joined = join_lookup(earlier, merged, ["component"], spread_by=["node"], how="left")
+        relabelled = materialize(joined.select("node", *named(component="nvl(merged, component)")))
+        discard(earlier, labels)
+        labels = relabelled
+    return labels.select("node", "component")
 
 
 def _roots_by_partition(edges: DataFrame) -> DataFrame:
@@ -47,11 +52,8 @@ def _roots_by_partition(edges: DataFrame) -> DataFrame:
     Edges are ordered by node, so those of one node meet, unless there are too many for one task.
     """
 
-    # Nested, so that it is shipped by value and executors do not need this package.
-    def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-        if not ends:
-            return
+    # Nested, so that they are shipped by value and executors do not need this package.
+    def shrink(ends: list[np.ndarray]) -> pa.RecordBatch:
         nodes, positions = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
         a, b = positions.reshape(2, -1)
         root = np.arange(len(nodes))
@@ -59,7 +61,19 @@ def _roots_by_partition(edges: DataFrame) -> DataFrame:
             np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
             while (root[root] != root).any():
                 root = root[root]
-        yield pa.record_batch({"node": nodes, "root": nodes[root]})
+        return pa.record_batch({"node": nodes, "root": nodes[root]})
+
+    def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends, held = [], 0
+        for batch in batches:
+            ends.append(np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]))
+            held += batch.num_rows
+            if held >= EDGES_AT_ONCE:
+                yield shrink(ends)
+                ends, held = [], 0
+        if ends:
+            yield shrink(ends)
 
     both_ways = edges.select(fan_out([{"a": "a", "b": "b"}, {"a": "b", "b": "a"}]))
-    return both_ways.repartitionByRange("a", "b").mapInArrow(find_roots, "node long, root long")
+    ordered = both_ways.repartitionByRange("a", "b").sortWithinPartitions("a", "b")
+    return ordered.mapInArrow(find_roots, "node long, root long")

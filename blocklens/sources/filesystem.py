@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 from dataclasses import dataclass
 from functools import cached_property
@@ -44,9 +43,9 @@ class Location:
         if not self._file_system.mkdirs(self._hadoop_path):
             raise OSError(f"Cannot create the folder {self.path}")
 
-    def temporary_child(self, prefix: str) -> Location:
+    def temporary_child(self, prefix: str) -> TemporaryFolder:
         """Make a folder with a new name in this one, which is removed when the application ends."""
-        child = self / f"{prefix}-{uuid.uuid4().hex}"
+        child = TemporaryFolder(self.spark, (self / f"{prefix}-{uuid.uuid4().hex}").path)
         child.make_folder()
         child._file_system.deleteOnExit(child._hadoop_path)
         return child
@@ -81,10 +80,19 @@ class Location:
             stream.close()
 
     def fingerprint(self) -> str:
-        """A digest that changes when a file at or below this path is added, lost or rewritten."""
-        entries = []
-        files = self._file_system.listFiles(self._hadoop_path, True)
-        while files.hasNext():
-            file = files.next()
-            entries.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
-        return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()
+        """A digest that changes when a data file at or below this path is added, lost or rewritten.
+
+        Spark lists the files and sums their hashes, so none is opened or handled one by one here.
+        """
+        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        entry = "CAST(xxhash64(path, length, modificationTime) AS DECIMAL(20, 0))"
+        count, digest = files.selectExpr("count(*)", f"sum({entry})").first()
+        return f"{count} files, {digest}"
+
+
+class TemporaryFolder(Location):
+    """A folder that this application made under a new name, and that it may therefore remove."""
+
+    def remove(self) -> None:
+        self._file_system.delete(self._hadoop_path, True)
+        self._file_system.cancelDeleteOnExit(self._hadoop_path)

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import re
 import tempfile
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blocklens.sources.filesystem import Location
+from blocklens.sources.filesystem import Location, TemporaryFolder
 
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
 
+_scratch_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that `spark.checkpoint.dir` names. Only a local session may leave it unset."""
@@ -27,9 +30,18 @@ def shared_folder(spark: SparkSession) -> Location:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into a scratch table.
 
-    This cuts the lineage, and gives later joins the true size of the rows.
+    This cuts the lineage, and gives later joins the true size of the rows. The table stays until it
+    is discarded or the application ends.
     """
     spark = rows.sparkSession
-    path = shared_folder(spark).temporary_child("blocklens-rows").path
-    rows.write.parquet(path, mode="append")
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = shared_folder(spark).temporary_child("blocklens-rows")
+    rows.write.parquet(folder.path, mode="append")
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _scratch_folders[stored] = folder
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the space of frames that `materialize` returned, once nothing will read them again."""
+    for table in tables:
+        _scratch_folders.pop(table).remove()
