@@ -55,7 +55,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null text has no ids, and decodes to the empty text.
     """
     tokenizer = load_tokenizer()
-    decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
+    # Storing the ids halves the Python workers that a task needs at a time.
+    decoded = bpe.decode(materialize(bpe.encode(docs, tokenizer)), tokenizer)
     return decoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "decoded AS text")
 
 
