@@ -1,9 +1,7 @@
 """The random forest that predicts the risk label from the income features.
 
-Trees only ever compare a feature with a limited set of thresholds, so the balanced training rows
-are first counted on a fine, fixed grid, and the forest is fitted to the weighted grid points. One
-aggregation then replaces a pass over all rows per tree level and per fold, the synthetic rows are
-never stored, and the fit does not depend on how the rows were partitioned.
+It is fitted to every real and synthetic row, unrounded. The rows are hashed into as many partitions
+as their number calls for and sorted there, so the fit does not depend on how they were laid out.
 """
 
 from __future__ import annotations
@@ -17,28 +15,21 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blocklens.config import DEFAULT_SEED, HIGH_RISK, LOW_RISK
+from blocklens.config import DEFAULT_SEED, GRAIN, HIGH_RISK, LOW_RISK
 from blocklens.functions.sql import fan_out, first_match, named
 from blocklens.ml.features import FEATURES, LABEL, feature_vector
 from blocklens.ml.oversampling import TRAINING_SET, oversample_each_set
 from blocklens.operators.staging import union_all
 from blocklens.session import in_parallel
-from blocklens.sources.scratch import materialize
+from blocklens.sources.scratch import discard, materialize
 
 log = logging.getLogger(__name__)
 
 Forest = RandomForestClassificationModel
 
 NO_FOLD = 0
+ROWS_PER_PARTITION = 25_000
 
-# Steps of 4% in income and of about one point in the share. The share's steps widen beyond 1, so
-# that miscounted rows cannot make the grid grow without bound.
-_GRID = {
-    "log_median_income": "rint(log_median_income * 25) / 25",
-    "pct_under_25k": "sinh(rint(asinh(pct_under_25k) * 100) / 100)",
-}
-_GRID_PARTITIONS = 4
-_MAX_POINT_SHARE = 0.001
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -65,16 +56,17 @@ def fit_forests(
     held_out = list(held_out)
     sets = examples.select("*", fan_out({TRAINING_SET: fold} for fold in held_out))
     sets = sets.where(f"fold != {TRAINING_SET}")
-    grid = materialize(
-        union_all([sets, oversample_each_set(sets, seed)])
-        .groupBy(TRAINING_SET, *named(_GRID, label=LABEL))
-        .agg(*named(weight="double(count(*))"))
+    synthetic = materialize(
+        oversample_each_set(sets, seed).select(TRAINING_SET, *GRAIN, *FEATURES, "risk_label", "gap")
     )
 
     def fit(fold: int) -> Forest:
-        return _fit_to_grid(grid.where(f"{TRAINING_SET} = {fold}"), settings, seed)
+        real = examples.where(f"fold != {fold}")
+        return _fit(union_all([real, synthetic.where(f"{TRAINING_SET} = {fold}")]), settings, seed)
 
-    return in_parallel(examples.sparkSession, fit, held_out)
+    forests = in_parallel(examples.sparkSession, fit, held_out)
+    discard(synthetic)
+    return forests
 
 
 def fit_forest(
@@ -84,31 +76,26 @@ def fit_forest(
     return fit_forests(examples.withColumn("fold", F.lit(1)), [NO_FOLD], settings, seed)[NO_FOLD]
 
 
-def _fit_to_grid(grid: DataFrame, settings: ForestSettings, seed: int) -> Forest:
+def _fit(balanced: DataFrame, settings: ForestSettings, seed: int) -> Forest:
     classifier = RandomForestClassifier(
-        weightCol="weight",
         numTrees=settings.trees,
         maxDepth=settings.depth,
         maxBins=settings.thresholds_per_feature + 1,
         minWeightFractionPerNode=settings.min_leaf_share,
         seed=seed,
     )
-    (total,) = grid.agg(F.sum("weight")).first()
+    total = balanced.count()
     if total:
-        # Bagging takes or leaves a point whole, so a heavy one is cut into equal, lighter pieces.
-        pieces = f"ceil(weight / {total * _MAX_POINT_SHARE!r}D)"
-        each_piece = named(weight=f"weight / {pieces}", piece=f"explode(sequence(1L, {pieces}))")
-        grid = grid.select(*FEATURES, "label", *each_piece)
+        # Bagging draws row by row within each partition, so the layout is fixed first.
+        spread = balanced.repartition(-(-total // ROWS_PER_PARTITION), *GRAIN, "gap")
+        rows = spread.select(*FEATURES, *named(label=LABEL)).sortWithinPartitions(*FEATURES, "label")
     else:
         log.warning("There are no training rows, so the forest will give every row even odds")
-        even_odds = named(dict.fromkeys(FEATURES, "0D"), label="double(id)", weight="1D")
-        grid = grid.sparkSession.range(2).select(*even_odds)
+        even_odds = named(dict.fromkeys(FEATURES, "0D"), label="double(id)")
+        rows = balanced.sparkSession.range(2).select(*even_odds)
         classifier.setBootstrap(False)
-    # Bagging draws row by row within each partition, so the layout is fixed first.
-    order = [*FEATURES, "label"]
-    laid_out = grid.repartition(_GRID_PARTITIONS, *order).sortWithinPartitions(*order)
     label = F.col("label").alias("label", metadata=_TWO_CLASSES)
-    forest = classifier.fit(laid_out.select(feature_vector(), label, "weight"))
+    forest = classifier.fit(rows.select(feature_vector(), label))
     # The copy lacks the training summary, which holds the session and cannot be sent to tasks.
     return forest.copy()
 

@@ -1,6 +1,6 @@
-"""Exact nearest neighbours in the plane, in work that grows about linearly with the points.
+"""Exact nearest neighbours in two or three dimensions, in work about linear in the points.
 
-Points that are close along a Z-order curve are mostly close in the plane, so a short window on the
+Points that are close along a Z-order curve are mostly close in space, so a short window on the
 curve gives each point a *reach* within which it is sure to have k neighbours. The point then looks
 only at the cells that its reach touches, on a grid whose cells are about as wide as that reach.
 Dense areas thus use fine grids and sparse areas coarse ones.
@@ -8,89 +8,102 @@ Dense areas thus use fine grids and sparse areas coarse ones.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from blocklens.functions.sql import Sql, named
 from blocklens.operators.joins import join_lookup, salted_join
 from blocklens.operators.running_totals import SLICE, sorted_slices
 from blocklens.sources.scratch import materialize
 
-_SITE = ("layer", "x", "y")
-_CELL = ("layer", "side", "cell_x", "cell_y")
 _UNLIMITED_REACH = "1e150D"
 
 
-def nearest_neighbors(points: DataFrame, k: int) -> DataFrame:
+def nearest_neighbors(points: DataFrame, k: int, axes: Sequence[str] = ("x", "y")) -> DataFrame:
     """Add `neighbors`: the `k` nearest other points of the same layer, or all if there are fewer.
 
-    `points` has the non-null columns `layer`, `id`, `x` and `y`, and is read several times. Each
-    neighbour is a struct of `distance`, `id`, `x` and `y`; nearer ones come first, ties go by id.
+    `points` has the non-null columns `layer`, `id` and `axes`, and is read several times. Layers
+    are few, such as years or folds. Each neighbour is a struct of `distance`, `id` and the axes;
+    nearer ones come first, ties go by id.
     """
     # Points at the same position share their search, and no more than k + 1 of them can be needed.
-    sites = _first(points, k + 1, by=_SITE, order="id").groupBy(*_SITE)
-    curve = _z_order()
+    site = ("layer", *axes)
+    sites = _first(points, k + 1, by=site, order="id").groupBy(*site)
+    curve = _z_order(axes)
     ordered = sites.agg(*named(ids="collect_list(id)")).select("*", *named(curve))
-    sites = sorted_slices(ordered, ["layer", *curve, "x", "y"])
+    sites = sorted_slices(ordered, ["layer", *curve, *axes])
 
-    probes = materialize(_probes(sites, k, order=[*curve, "x", "y"]))
+    probes = materialize(_probes(sites, k, axes, order=[*curve, *axes]))
+    cell = ["layer", "side", *(f"cell_{axis}" for axis in axes)]
     nearby = (
-        join_lookup(_on_grids(sites, probes), probes, _CELL, spread_by=["other_x", "other_y"])
-        .select("*", *named(distance="hypot(other_x - x, other_y - y)"))
+        join_lookup(_on_grids(sites, probes, axes), probes, cell, [f"other_{a}" for a in axes])
+        .select("*", *named(distance=_length(f"other_{axis} - {axis}" for axis in axes)))
         .where("distance <= reach")
         .selectExpr("*", "explode(ids) AS id")
     )
+    position = ", ".join(f"other_{axis} AS {axis}" for axis in axes)
     nearest = (
-        _first(nearby, k + 1, by=_SITE, order="distance, id")
-        .groupBy(*_SITE)
-        .agg(*named(nearest="collect_list(struct(distance, id, other_x AS x, other_y AS y))"))
+        _first(nearby, k + 1, by=site, order="distance, id")
+        .groupBy(*site)
+        .agg(*named(nearest=f"collect_list(struct(distance, id, {position}))"))
     )
     others = f"slice(filter(sort_array(nearest), other -> other.id != id), 1, {k})"
-    matched = salted_join(points, nearest, _SITE, spread_by=["id"])
+    matched = salted_join(points, nearest, site, spread_by=["id"])
     return matched.select(*points.columns, *named(neighbors=others))
 
 
+def _length(differences: Iterable[Sql]) -> Sql:
+    return reduce(lambda so_far, difference: f"hypot({so_far}, {difference})", differences)
+
+
 def _first(rows: DataFrame, count: int, by: tuple[str, ...], order: Sql) -> DataFrame:
     """The first rows of each group. Spark trims every task's rows before it shuffles them."""
     place = f"row_number() OVER (PARTITION BY {', '.join(by)} ORDER BY {order})"
     return rows.select("*", *named(place=place)).where(f"place <= {count}")
 
 
-def _z_order() -> dict[str, Sql]:
+def _z_order(axes: Sequence[str]) -> dict[str, Sql]:
     """The position on the curve, as the interleaved bits of the whole and the fractional parts."""
+    steps = 2 ** (60 // len(axes))
 
     def interleaved(bits_of: str) -> Sql:
-        # Reading binary digits in base 4 puts a zero bit between every two of them.
-        x, y = (f"bigint(conv(bin({bits_of.format(v=axis)}), 4, 10))" for axis in ("x", "y"))
-        return f"2 * {x} + {y}"
+        # Reading binary digits in base 4 or 8 puts one or two zero bits between every two of them.
+        spread = (f"bigint(conv(bin({bits_of.format(v=a)}), {2 ** len(axes)}, 10))" for a in axes)
+        return reduce(lambda so_far, bits: f"2 * ({so_far}) + {bits}", spread)
 
     return {
-        "z_whole": interleaved(f"floor(least(greatest({{v}} + {2**29}, 0), {2**30}))"),
-        "z_fraction": interleaved(f"floor(pmod({{v}}, 1) * {2**30})"),
+        "z_whole": interleaved(f"floor(least(greatest({{v}} + {steps // 2}, 0), {steps}))"),
+        "z_fraction": interleaved(f"floor(pmod({{v}}, 1) * {steps})"),
     }
 
 
-def _probes(sites: DataFrame, k: int, order: list[str]) -> DataFrame:
-    """For each site its `reach`, and one row per grid cell within it: nine at most."""
+def _probes(sites: DataFrame, k: int, axes: Sequence[str], order: list[str]) -> DataFrame:
+    """For each site its `reach`, and one row per grid cell within it: three per axis at most."""
     window = (
         f"PARTITION BY layer, {SLICE} ORDER BY {', '.join(order)} "
         f"ROWS BETWEEN {2 * k} PRECEDING AND {2 * k} FOLLOWING"
     )
-    distances = "sort_array(transform(on_curve, other -> hypot(other.x - x, other.y - y)))"
+    on_curve = f"collect_list(struct({', '.join(axes)})) OVER ({window})"
+    distance = _length(f"other.{axis} - {axis}" for axis in axes)
+    distances = f"sort_array(transform(on_curve, other -> {distance}))"
     reach = f"nvl(try_element_at({distances}, {k + 1}), {_UNLIMITED_REACH}) * (1 + 1e-9D)"
     probes = (
-        sites.select(*_SITE, *named(on_curve=f"collect_list(struct(x, y)) OVER ({window})"))
-        .select(*_SITE, *named(reach=reach))
+        sites.select("layer", *axes, *named(on_curve=on_curve))
+        .select("layer", *axes, *named(reach=reach))
         .select("*", *named(side="pow(4, ceil(log(4, reach)))"))
     )
-    for axis in ("x", "y"):
+    for axis in axes:
         cells = f"sequence(floor(({axis} - reach) / side), floor(({axis} + reach) / side))"
         probes = probes.selectExpr("*", f"explode({cells}) AS cell_{axis}")
     return probes
 
 
-def _on_grids(sites: DataFrame, probes: DataFrame) -> DataFrame:
-    """Each site in its cell of every grid that is probed. The grids are a few powers of four."""
-    sides = ", ".join(f"{row.side!r}D" for row in probes.select("side").distinct().collect())
-    cells = named(cell_x="floor(x / side)", cell_y="floor(y / side)", other_x="x", other_y="y")
-    each_grid = f"explode(CAST(array({sides}) AS ARRAY<DOUBLE>)) AS side"
-    return sites.selectExpr("*", each_grid).select("layer", "side", "ids", *cells)
+def _on_grids(sites: DataFrame, probes: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """Each site in its cell of every grid that its layer probes. Those are a few powers of four."""
+    grids = F.broadcast(probes.select("layer", "side").distinct())
+    cells = {f"cell_{axis}": f"floor({axis} / side)" for axis in axes}
+    others = {f"other_{axis}": axis for axis in axes}
+    return sites.join(grids, "layer").select("layer", "side", "ids", *named(cells | others))

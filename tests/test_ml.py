@@ -11,6 +11,7 @@ from blocklens.ml.explanation import explain
 from blocklens.ml.forest import Forest, ForestSettings, fit_forest, fit_forests, predict
 from blocklens.ml.logistic import fit_logistic, labels_overlap, predict_logistic
 from blocklens.ml.oversampling import oversample_minority
+from tests.census_data import awkward_census
 from tests.support import frame, specified, tuples
 
 GRAIN = ["census_block_group", "acs_year"]
@@ -158,6 +159,25 @@ def test_neither_held_out_rows_nor_the_layout_influence_a_forest(clouds):
     assert tuples(predict(with_held_out, clouds)) == tuples(predict(without, clouds))
 
 
+def test_a_forest_separates_labels_that_lie_very_close(spark):
+    high, low = ([(start + n / 1e5, 0.5) for n in range(30)] for start in (10.001, 10.002))
+    examples = examples_of(spark, high[:20], low)
+    rows = predict(fit_forest(examples), examples).toPandas()
+    assert (rows.predicted_label == rows.risk_label).all()
+
+
+def test_the_scored_year_never_influences_the_fit(spark, tmp_path):
+    census, trees = awkward_census(size=200), []
+    for run in ("before", "after"):
+        source, target = census.write(tmp_path / run), tmp_path / f"{run}-out"
+        jobs.score_new_vintage(spark, source, target=str(target), settings=SMALL_FOREST)
+        forest = Forest.load(str(target / "models" / "risk_forest_2019"))
+        trees.append(forest.toDebugString.splitlines()[1:])
+        for row in census.rows["cbg_b23_2020"]:
+            row["b23025e5"] = row["b23025e2"]
+    assert trees[0] == trees[1] and len(trees[0]) > 20
+
+
 @pytest.mark.parametrize(("high", "low", "expected"), [(0, 30, 0.0), (30, 0, 1.0), (0, 0, 0.5)])
 def test_a_forest_fitted_to_one_label_or_none(spark, clouds, high, low, expected):
     points = [(n / 3, 0.5) for n in range(30)]
