@@ -91,6 +91,11 @@ class Topic:
         cells += [cell for group in self.summed.values() for cell in group]
         return list(dict.fromkeys(cells))
 
+    @property
+    def unfiltered(self) -> Topic:
+        """The same columns for every row of the table, whatever its universe."""
+        return replace(self, universe=None)
+
     def cells_of(self, column: str) -> Sequence[str]:
         """The cells that one of the topic's columns is made of."""
         return self.summed.get(column) or [self.renamed[column]]

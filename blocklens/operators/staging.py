@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from blocklens.config import DEFAULT_MODEL, GRAIN, KEY, YEAR, Model, Rate, Topic
+from blocklens.config import DEFAULT_MODEL, GRAIN, KEY, YEAR, Model, Rate, Tiers, Topic
 from blocklens.functions.cells import collapse_brackets, rename_cells
 from blocklens.functions.exact import rate_pct
 from blocklens.functions.geography import COUNTY_CODE, LOOKUP_COUNTY_CODE
@@ -76,6 +76,11 @@ def with_rates(rows: DataFrame, *rates: Rate) -> DataFrame:
     return rows.select("*", *named(percentages))
 
 
+def with_tier(rows: DataFrame, tiers: Tiers) -> DataFrame:
+    """Add the `income_tier` of each row's median income."""
+    return rows.select("*", *named(income_tier=assign_tier("median_hh_income", tiers)))
+
+
 def topic_rates(vintages: Vintages, topic: Topic) -> DataFrame:
     """A topic's counts with its rate, repeats kept."""
     return with_rates(topic_rows(vintages, topic), topic.rate)
@@ -100,8 +105,7 @@ def attach_county(rows: DataFrame, counties: DataFrame) -> DataFrame:
 
 def income_brackets(income: Vintages, model: Model = DEFAULT_MODEL) -> DataFrame:
     """Households by income band, and the income tier. Repeats are kept, so nothing is shuffled."""
-    tier = assign_tier("median_hh_income", model.tiers)
-    return topic_rows(income, model.income).select("*", *named(income_tier=tier))
+    return with_tier(topic_rows(income, model.income), model.tiers)
 
 
 def join_subjects(labor: Vintages, housing: Vintages, model: Model = DEFAULT_MODEL) -> DataFrame:

@@ -8,11 +8,13 @@ SELECT census_block_group, acs_year,
        CASE WHEN (b19001e1 > 0) IS NOT TRUE THEN 'no_households'
             WHEN b19013e1 IS NULL THEN 'no_median'
             WHEN b19001e1 <= 50 THEN 'few_households'
-            WHEN id NOT IN (SELECT acs_year || census_block_group FROM unemployment_rate)
+            WHEN id NOT IN (SELECT acs_year || census_block_group FROM unemployment_rate
+                            WHERE pop_16_and_over > 0)
                 THEN 'no_labor'
             WHEN id NOT IN (SELECT acs_year || census_block_group FROM rent_burden)
                 THEN 'no_housing'
-            WHEN id NOT IN (SELECT acs_year || census_block_group FROM uninsured_rate)
+            WHEN id NOT IN (SELECT acs_year || census_block_group FROM uninsured_rate
+                            WHERE insurance_universe > 0)
                 THEN 'no_insurance'
             WHEN id NOT IN (SELECT acs_year || census_block_group FROM attach_county)
                 THEN 'no_county'

@@ -1,7 +1,7 @@
 WITH lost AS (
     SELECT census_block_group[:5] AS county_code, acs_year, count(*) AS cbg_count,
            sum(insurance_universe)::BIGINT AS lost_population
-    FROM (SELECT DISTINCT * FROM uninsured_rate)
+    FROM (SELECT DISTINCT * FROM uninsured_rate WHERE insurance_universe > 0)
     ANTI JOIN attach_county USING (census_block_group)
     GROUP BY ALL
 )

@@ -1,9 +1,4 @@
--- A null median is below none of the bounds, and so takes the last tier.
-WITH placed AS (
-    SELECT *, len([b FOR b IN [25000, 50000, 100000] IF median_hh_income < b]) AS bounds_above
-    FROM collapse_brackets
-)
-SELECT * EXCLUDE (bounds_above),
-       ['Tier 1: Under $25k', 'Tier 2: $25k-$50k', 'Tier 3: $50k-$100k', 'Tier 4: $100k+']
-           [4 - bounds_above] AS income_tier
-FROM placed
+SELECT collapse_brackets.*, income_tier
+FROM collapse_brackets
+JOIN (SELECT DISTINCT * FROM assign_tier) USING (census_block_group, acs_year)
+WHERE hh_total > 0

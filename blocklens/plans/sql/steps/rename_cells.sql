@@ -5,4 +5,3 @@ FROM (
     UNION ALL BY NAME
     SELECT 2020 AS acs_year, * FROM cbg_b23_2020
 )
-WHERE pop_16_and_over > 0

@@ -91,12 +91,12 @@ def filter_universe(spark: SparkSession, source: str, *, model: Model = DEFAULT_
 
 def rename_cells(spark: SparkSession, source: str, *, model: Model = DEFAULT_MODEL) -> DataFrame:
     """Give the employment cells their readable names."""
-    return Layers(spark, source, model).topic_rows(model.labor)
+    return Layers(spark, source, model).topic_rows(model.labor.unfiltered)
 
 
 def sum_cells(spark: SparkSession, source: str, *, model: Model = DEFAULT_MODEL) -> DataFrame:
     """Add up each row's sixteen brackets, to set beside the households that it reports."""
-    totalled = replace(model.income, summed={"hh_in_brackets": bracket_cells()})
+    totalled = replace(model.income.unfiltered, summed={"hh_in_brackets": bracket_cells()})
     return Layers(spark, source, model).topic_rows(totalled)
 
 
@@ -104,12 +104,13 @@ def collapse_brackets(
     spark: SparkSession, source: str, *, model: Model = DEFAULT_MODEL
 ) -> DataFrame:
     """Fold the sixteen income brackets into four bands."""
-    return Layers(spark, source, model).topic_rows(model.income)
+    return Layers(spark, source, model).topic_rows(model.income.unfiltered)
 
 
 def assign_tier(spark: SparkSession, source: str, *, model: Model = DEFAULT_MODEL) -> DataFrame:
     """Show the tier that each median income falls in."""
-    return Layers(spark, source, model).income.select(*GRAIN, "median_hh_income", "income_tier")
+    medians = collapse_brackets(spark, source, model=model).select(*GRAIN, "median_hh_income")
+    return staging.with_tier(medians, model.tiers)
 
 
 def rate_pct(spark: SparkSession, source: str, *, model: Model = DEFAULT_MODEL) -> DataFrame:
@@ -123,17 +124,17 @@ def unemployment_rate(
     spark: SparkSession, source: str, *, model: Model = DEFAULT_MODEL
 ) -> DataFrame:
     """Give the unemployment rate of every employment row, before any join."""
-    return Layers(spark, source, model).topic_rates(model.labor)
+    return Layers(spark, source, model).topic_rates(model.labor.unfiltered)
 
 
 def rent_burden(spark: SparkSession, source: str, *, model: Model = DEFAULT_MODEL) -> DataFrame:
     """Give the rent burden of every housing row, before any join."""
-    return Layers(spark, source, model).topic_rates(model.renters)
+    return Layers(spark, source, model).topic_rates(model.renters.unfiltered)
 
 
 def uninsured_rate(spark: SparkSession, source: str, *, model: Model = DEFAULT_MODEL) -> DataFrame:
     """Give the uninsured rate of every insurance row, before any join."""
-    return Layers(spark, source, model).topic_rates(model.insurance)
+    return Layers(spark, source, model).topic_rates(model.insurance.unfiltered)
 
 
 def join_subjects(spark: SparkSession, source: str, *, model: Model = DEFAULT_MODEL) -> DataFrame:
@@ -145,13 +146,13 @@ def join_subjects(spark: SparkSession, source: str, *, model: Model = DEFAULT_MO
 def attach_county(spark: SparkSession, source: str, *, model: Model = DEFAULT_MODEL) -> DataFrame:
     """Name the state and county of the insurance rows that the lookup matches."""
     layers = Layers(spark, source, model)
-    return staging.attach_county(layers.topic_rates(model.insurance), layers.counties)
+    return staging.attach_county(layers.topic_rates(model.insurance.unfiltered), layers.counties)
 
 
 def attach_centroid(spark: SparkSession, source: str, *, model: Model = DEFAULT_MODEL) -> DataFrame:
     """Give the centroid of the insurance rows that are on the map."""
     layers = Layers(spark, source, model)
-    insurance = layers.topic_rows(model.insurance)
+    insurance = layers.topic_rows(model.insurance.unfiltered)
     return expand_copies(staging.attach_centroid(insurance, layers.geography, model.years))
 
 
@@ -162,7 +163,8 @@ def filter_reliable(spark: SparkSession, source: str, *, model: Model = DEFAULT_
 
 def join_topics(spark: SparkSession, source: str, *, model: Model = DEFAULT_MODEL) -> DataFrame:
     """Match the three staged topics by block group and year, reliable or not."""
-    return expand_copies(fact.join_topics(*Layers(spark, source, model).staged))
+    joined = fact.join_topics(*Layers(spark, source, model).staged)
+    return staging.with_tier(expand_copies(joined), model.tiers)
 
 
 def composite_score(spark: SparkSession, source: str, *, model: Model = DEFAULT_MODEL) -> DataFrame:
