@@ -18,6 +18,7 @@ ALL_TIERS = "All tiers"
 
 RATE_PLACES = 2
 SCORE_PLACES = 1
+WEIGHT_PLACES = 6
 DEFAULT_SEED = 42
 
 
@@ -184,10 +185,14 @@ class ScoreComponent:
     scale: int
     weight: float
 
+    def __post_init__(self) -> None:
+        if 10**WEIGHT_PLACES % Fraction(str(self.weight)).denominator:
+            raise ValueError(f"A weight can have {WEIGHT_PLACES} decimals, but is {self.weight}")
+
     @property
     def points_per_percent(self) -> Fraction:
-        """The exact coefficient of the rate, taking the weight to six decimal places."""
-        return 100 * Fraction(f"{self.weight:.6f}") / self.scale
+        """The exact coefficient of the rate."""
+        return 100 * Fraction(str(self.weight)) / self.scale
 
 
 @dataclass(frozen=True)

@@ -33,9 +33,28 @@ def quotient(numerator: Sql, denominator: Sql, places: int) -> Sql:
     return f"if(({denominator}) = 0, NULL, ({doubled} - {truncated}) / {scale}D)"
 
 
+def wide_quotient(numerator: Sql, denominator: Sql, places: int) -> Sql:
+    """As `quotient`, and slower, but with room for a result beyond 64 bits.
+
+    Cutting off after one more place is exact, and leaves the rounding as it would have been.
+    """
+    scale = 10 ** (places + 1)
+    scaled = f"{widened(numerator)} * {scale}"
+    cut_off = f"({scaled} - {scaled} % ({denominator})) / ({denominator}) / {scale}"
+    return f"if(({denominator}) = 0, NULL, double(round({cut_off}, {places})))"
+
+
 def rate_pct(numerator: Sql, denominator: Sql, places: int = RATE_PLACES) -> Sql:
     """One count as an uncapped percentage of another. Null for a null count or a divisor of 0."""
-    return quotient(f"100L * ({numerator})", denominator, places)
+    limit = largest_numerator(places) // 100
+    ordinary = quotient(f"100L * ({numerator})", denominator, places)
+    extreme = wide_quotient(f"100 * {widened(numerator)}", denominator, places)
+    return f"if(({numerator}) > {limit}L OR ({numerator}) < -{limit}L, {extreme}, {ordinary})"
+
+
+def largest_numerator(places: int) -> int:
+    """How large a 64-bit numerator of `quotient` may be."""
+    return 2**62 // 10**places - 1
 
 
 def difference(left: Sql, right: Sql, places: int) -> Sql:

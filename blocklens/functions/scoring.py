@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from math import lcm
 
 from blocklens.config import HIGH_RISK, LOW_RISK, RATE_PLACES, SCORE_PLACES, Scoring, Tiers
-from blocklens.functions.exact import quotient, to_units
+from blocklens.functions.exact import largest_numerator, quotient, to_units, wide_quotient, widened
 from blocklens.functions.sql import Sql, first_match, literal
 
 IS_HIGH_RISK = f"risk_label = {literal(HIGH_RISK)}"
@@ -30,28 +30,51 @@ def component_points(scoring: Scoring) -> tuple[dict[str, Sql], int]:
 
     A null rate earns no points.
     """
-    common = lcm(*(c.points_per_percent.denominator for c in scoring.components))
-    numerators = {
-        c.name: f"{c.points_per_percent * common}L * coalesce({to_units(c.rate, RATE_PLACES)}, 0L)"
-        for c in scoring.components
-    }
-    return numerators, common * 10**RATE_PLACES
+    factors, denominator = _whole_factors(scoring)
+    points = {c.name: f"{factors[c.rate]}L * {_wide_units(c.rate)}" for c in scoring.components}
+    return points, denominator
 
 
 def composite_score(scoring: Scoring) -> Sql:
     """The weighted sum of the row's already rounded rates. It is not capped at 100."""
-    numerators, denominator = component_points(scoring)
-    return quotient(" + ".join(numerators.values()), f"{denominator}L", SCORE_PLACES)
+    factors, denominator = _whole_factors(scoring)
+    as_sql = {rate: f"{factor}L" for rate, factor in factors.items()}
+    return _weighted_score(as_sql, sum(map(abs, factors.values())), denominator)
 
 
 def score_with_weight_columns(scoring: Scoring, weights_pct: Sequence[Sql]) -> Sql:
     """The score under weights that vary by row, given as one whole percentage per component."""
     common = lcm(*(c.scale for c in scoring.components))
-    terms = (
-        f"{common // c.scale}L * {weight} * coalesce({to_units(c.rate, RATE_PLACES)}, 0L)"
+    factors = {
+        c.rate: f"{common // c.scale}L * {weight}"
         for c, weight in zip(scoring.components, weights_pct, strict=True)
+    }
+    return _weighted_score(factors, 100 * common * len(factors), common * 10**RATE_PLACES)
+
+
+def _whole_factors(scoring: Scoring) -> tuple[dict[str, int], int]:
+    """What a hundredth of a percent of each rate adds to the score, over a shared denominator."""
+    common = lcm(*(c.points_per_percent.denominator for c in scoring.components))
+    factors = {c.rate: int(c.points_per_percent * common) for c in scoring.components}
+    return factors, common * 10**RATE_PLACES
+
+
+def _weighted_score(factors: Mapping[str, Sql], largest_total: int, denominator: int) -> Sql:
+    """In 64 bits where the rates are small enough for factors adding up to `largest_total`."""
+    ordinary = " + ".join(
+        f"{factor} * coalesce({to_units(rate, RATE_PLACES)}, 0L)" for rate, factor in factors.items()
+    )
+    extreme = " + ".join(f"{factor} * {_wide_units(rate)}" for rate, factor in factors.items())
+    limit = largest_numerator(SCORE_PLACES) // max(largest_total, 1) // 10**RATE_PLACES
+    is_extreme = " OR ".join(f"abs({rate}) >= {limit}D" for rate in factors)
+    return (
+        f"if({is_extreme}, {wide_quotient(extreme, f'{denominator}L', SCORE_PLACES)},"
+        f" {quotient(ordinary, f'{denominator}L', SCORE_PLACES)})"
     )
-    return quotient(" + ".join(terms), f"{common * 10**RATE_PLACES}L", SCORE_PLACES)
+
+
+def _wide_units(rate: Sql) -> Sql:
+    return widened(f"rint(coalesce({rate}, 0D) * {10**RATE_PLACES})")
 
 
 def risk_label(score: Sql, threshold: float) -> Sql:

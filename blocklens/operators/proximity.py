@@ -10,10 +10,11 @@ tests settles it. The result is exact, and however dense a place is, a cube is a
 from __future__ import annotations
 
 import math
-from itertools import product
+from itertools import count, product
 
 from pyspark.sql import DataFrame
 
+from blocklens.errors import JobError
 from blocklens.functions.geography import EARTH_RADIUS_KM, on_sphere
 from blocklens.functions.sql import Sql, named
 from blocklens.operators.components import connected_components
@@ -62,26 +63,38 @@ def _connected_cubes(placed: DataFrame) -> DataFrame:
     in_doubt = _still_apart(in_doubt, components)
 
     closer_links = []
-    for depth in range(1, _MAX_DEPTH + 1):
+    for depth in count(1):
         in_doubt = materialize(in_doubt)
         if in_doubt.isEmpty():
             break
+        if depth > _MAX_DEPTH:
+            raise JobError("Some distances cannot be told from the limit; change it slightly")
         cubes = in_doubt.selectExpr("explode(array(a, b)) AS cube").distinct()
         boxes = _boxes(join_lookup(placed, cubes, ["cube"], spread_by=_AXES), depth)
         found, in_doubt = _test(_inner_pairs(in_doubt, boxes))
         closer_links.append(found)
     if not closer_links or union_all(closer_links).isEmpty():
         return components
-    return connected_components(union_all([links, *closer_links]))
+    return _merged(components, union_all(closer_links))
 
 
 def _still_apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
-    """The pairs of cubes that are not already connected by way of others."""
-    labelled = pairs
+    """The pairs of cubes that are not yet connected, with `component_a` and `component_b`."""
     for side in ("a", "b"):
-        labels = components.toDF(side, f"component_{side}")
-        labelled = labelled.join(labels, side, "left")
-    return labelled.where("nvl(component_a, a) != nvl(component_b, b)").select(*pairs.columns)
+        label = named({f"component_{side}": f"nvl(component, {side})"})
+        labelled = pairs.join(components.toDF(side, "component"), side, "left")
+        pairs = labelled.select(*pairs.columns, *label)
+    return pairs.where("component_a != component_b")
+
+
+def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after further links, found in the small graph of the components they join."""
+    bridges = _still_apart(links, components).select("component_a", "component_b").toDF("a", "b")
+    joined = connected_components(materialize(bridges))
+    renames = joined.toDF("component", "merged")
+    renamed = join_lookup(components, renames, ["component"], spread_by=["node"], how="left")
+    newly_linked = joined.join(components, "node", "left_anti")
+    return materialize(newly_linked.union(renamed.selectExpr("node", "nvl(merged, component)")))
 
 
 def _boxes(placed: DataFrame, depth: int) -> DataFrame:

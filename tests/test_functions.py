@@ -123,6 +123,7 @@ def test_draws_are_uniform_and_independent_between_seeds_and_purposes(spark):
         lambda: Model(years=(2020, 2019)),
         lambda: Model(years=(2020,)).compared_years,
         lambda: Scoring().with_weights([1.0]),
+        lambda: Scoring().with_weights([1 / 3] * 3),
     ],
 )
 def test_unusable_settings_are_refused(build):
