@@ -99,13 +99,10 @@ def qa_checks(
     income: DataFrame,
     health: DataFrame,
     fact: DataFrame,
-    stored_summary: DataFrame | None = None,
+    summary: DataFrame,
     model: Model = DEFAULT_MODEL,
 ) -> DataFrame:
-    """One row per check, with its observed and expected count. Some checks only observe.
-
-    Without a stored summary, its counts per tier and year come from the same pass over the fact.
-    """
+    """One row per check, with its observed and expected count. Some checks only observe."""
     expected = {
         "income_rows": "NULL",
         "tier_year_groups": len(model.tiers.labels) * len(model.years),
@@ -120,16 +117,13 @@ def qa_checks(
         tier_year_groups="count(*)",
         null_median_income="sum(null_medians)",
     )
-    of_fact = named(fact_rows="sum(cbg_count)", fact_repeated_rows="sum(cbg_count - distinct_rows)")
-    of_summary = named(summary_cbg_total="sum(cbg_count)")
-    sizes = named(cbg_count=f"sum({COPIES})", distinct_rows="count(*)")
-    fact_groups = count_copies(fact).groupBy(*TIER_AND_YEAR).agg(*sizes)
-
-    observations = [income_figures(income).agg(*of_income), distinct_count(health, "state")]
-    if stored_summary is None:
-        observations.append(fact_groups.agg(*of_fact, *of_summary))
-    else:
-        observations += [fact_groups.agg(*of_fact), stored_summary.agg(*of_summary)]
+    of_fact = named(fact_rows=f"sum({COPIES})", fact_repeated_rows=f"sum({COPIES} - 1)")
+    observations = [
+        income_figures(income).agg(*of_income),
+        distinct_count(health, "state"),
+        count_copies(fact).agg(*of_fact),
+        summary.agg(*named(summary_cbg_total="sum(cbg_count)")),
+    ]
     observed = named({check: f"coalesce(max({check}), 0)" for check in expected})
     checks = fan_out(
         {"check_name": literal(check), "observed": check, "expected": f"bigint({value})"}

@@ -14,8 +14,17 @@ from blocklens.operators import staging
 from blocklens.operators.copies import expand_copies
 from blocklens.operators.fact import FACT_SCHEMA, scored_fact
 from blocklens.operators.summary import national_summary
-from blocklens.sources.census import COUNTIES, GEOGRAPHY, CensusTables, Narrow, StagedTables
+from blocklens.session import in_parallel
+from blocklens.sources.census import (
+    COUNTIES,
+    GEOGRAPHY,
+    CensusTables,
+    Narrow,
+    StagedTables,
+    table_name,
+)
 from blocklens.sources.filesystem import Location
+from blocklens.sources.scratch import materialize
 from blocklens.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -90,13 +99,18 @@ class Layers:
         self.open_tables(*self.model.fact_topics)
         return self.income, self.labor, self.health
 
+    def store_joins(self) -> None:
+        """Compute the labor and health frames now, for callers that read them more than once."""
+        joined = (self.labor, self.health)
+        self.labor, self.health = in_parallel(self.census.spark, materialize, joined).values()
+
     def build_fact(self) -> DataFrame:
         """The fact, planned from the staged frames whatever the source may have stored."""
         return scored_fact(*self.staged, self.model)
 
     @cached_property
     def fact(self) -> DataFrame:
-        """The fact that the source has stored for this model, or else a newly planned one."""
+        """The source's stored fact if all the model's years are current there, else a new plan."""
         if not self._has_stored_fact:
             return self.build_fact()
         stored = self.in_years(self._source.fact.read(FACT_SCHEMA))
@@ -118,7 +132,29 @@ class Layers:
     def store_fact(self, warehouse: Warehouse) -> DataFrame:
         """Build the fact, replace the warehouse's with it, and return the stored rows."""
         rows = expand_copies(self.build_fact())
-        return warehouse.fact.replace(rows, [YEAR], self.model.fact_settings())
+        inputs = {year: self.inputs_of(year, warehouse) for year in self.model.years}
+        stored = warehouse.fact.replace(rows, [YEAR], self.model.fact_settings())
+        for year, own in inputs.items():
+            warehouse.record_build(year, own | {"source": self.census.folder.uri})
+        return stored
+
+    def store_year(self, warehouse: Warehouse, **noted: object) -> DataFrame:
+        """Replace the model's only year in the warehouse's fact, and return all stored years."""
+        (year,) = self.model.years
+        rows, inputs = expand_copies(self.build_fact()), self.inputs_of(year, warehouse)
+        stored = warehouse.fact.replace_partition(rows, YEAR, year, self.model.fact_settings())
+        warehouse.record_build(year, inputs | {"source": self.census.folder.uri} | noted)
+        return stored
+
+    def input_names(self, year: int) -> list[str]:
+        """The tables that a year of the fact is built from."""
+        subjects = (table_name(topic.subject, year) for topic in self.model.fact_topics)
+        return [*subjects, COUNTIES, GEOGRAPHY]
+
+    def inputs_of(self, year: int, warehouse: Warehouse) -> dict[str, object]:
+        """The settings and staged copies, a change of which outdates a stored year."""
+        staged = warehouse.staged_versions(self.input_names(year))
+        return {"settings": self.model.fact_settings(), "staged": staged}
 
     def stored_fact(self, warehouse: Warehouse) -> DataFrame:
         """All years of the source's stored fact, or else a fact newly stored in `warehouse`."""
@@ -134,10 +170,14 @@ class Layers:
     def _has_stored_fact(self) -> bool:
         if not isinstance(self.census, StagedTables):
             return False
-        matches = self._source.fact.settings() == self.model.fact_settings()
-        if not matches:
-            log.warning("No finished fact with these settings; building it from the staged tables")
-        return matches
+        outdated = [
+            year
+            for year in self.model.years
+            if not self._source.was_built_from(year, self.inputs_of(year, self._source))
+        ]
+        if outdated:
+            log.warning("No current fact for %s; building it from the staged tables", outdated)
+        return not outdated
 
 
 def report(title: str, figures: DataFrame, hide: Collection[str] = ()) -> list[Row]:

@@ -10,7 +10,6 @@ from blocklens.config import DEFAULT_MODEL, KEY, YEAR, Model
 from blocklens.functions.scoring import IS_HIGH_RISK
 from blocklens.functions.sql import fan_out, literal, named
 from blocklens.operators.change import PROFILE_VALUES, merge_profile
-from blocklens.operators.copies import expand_copies
 from blocklens.operators.measures import ROW_COUNT, Total, count_where, summarize
 from blocklens.operators.staging import union_all
 from blocklens.plans import marts, staging
@@ -51,7 +50,12 @@ def full_refresh(
     copies = stage_changed_tables(census, warehouse)
 
     layers = Layers(spark, warehouse.root.path, model).open_tables(*model.fact_topics)
+    planned = dict(zip(_VIEWS, layers.staged))
+    layers.store_joins()
     views = in_parallel(spark, lambda name: _VIEWS[name](layers), _VIEWS)
+    # The checks and the fact share the stored joins, but the views that remain store no rows.
+    for name, rows in planned.items():
+        staging.define_view(rows, name)
 
     fact = marts.store_checked_fact(layers, warehouse)
     summary = marts.store_summary(fact.rows, warehouse)
@@ -85,9 +89,7 @@ def load_vintage(
     Only that year's subject tables are read, and only that year's stored rows are replaced.
     """
     year = year or model.last_year
-    rows = expand_copies(Layers(spark, source, model.for_years(year)).build_fact())
-    table = Warehouse.open(spark, target).fact
-    fact = table.replace_partition(rows, YEAR, year, model.fact_settings())
+    fact = Layers(spark, source, model.for_years(year)).store_year(Warehouse.open(spark, target))
     figures = {
         "row_count": ROW_COUNT,
         "high_risk_rows": count_where(IS_HIGH_RISK),

@@ -5,11 +5,12 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from blocklens.config import YEAR
 from blocklens.errors import UnsafeTargetError
 from blocklens.sources.filesystem import Location
 from blocklens.sources.scratch import shared_folder
@@ -18,6 +19,7 @@ from blocklens.sources.tables import Table
 log = logging.getLogger(__name__)
 
 _MARKER = "_WAREHOUSE"
+_BUILT_FROM = "_BUILT_FROM"
 
 
 @dataclass(frozen=True)
@@ -97,6 +99,22 @@ class Warehouse:
     def summary(self) -> Table:
         return self.mart("national_summary")
 
+    def staged_versions(self, names: Iterable[str]) -> dict[str, str | None]:
+        """What tells each staged copy from all before it, or None if there is no finished one."""
+        return {name: Table(self.staging / f"{name}.parquet").settings() for name in names}
+
+    def record_build(self, year: int, inputs: Mapping[str, object]) -> None:
+        """Note what a stored year of the fact was built from. The note goes when its rows go."""
+        (self.fact.location / f"{YEAR}={year}" / _BUILT_FROM).write_text(json.dumps(inputs))
+
+    def was_built_from(self, year: int, inputs: Mapping[str, object]) -> bool:
+        """Whether that year of the fact is finished, and its note agrees with `inputs`."""
+        note = (self.fact.location / f"{YEAR}={year}" / _BUILT_FROM).read_text()
+        try:
+            return inputs.items() <= json.loads(note or "").items() and self.fact.is_complete()
+        except json.JSONDecodeError:
+            return False
+
     def save_figures(self, name: str, figures: Mapping[str, object]) -> None:
         """Log a few named figures, and keep them as `reports/<name>.json`."""
         text = json.dumps(figures, indent=2)

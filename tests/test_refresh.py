@@ -1,5 +1,6 @@
 """Loading the warehouse: reruns, stops, single years and merges."""
 
+from contextlib import suppress
 from dataclasses import replace
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from blocklens.errors import (
     MixedSettingsError,
     UnsafeTargetError,
 )
+from blocklens.operators import summary
 from blocklens.operators.change import PROFILE_VALUES, merge_profile
 from blocklens.plans import ingest, marts, refresh, staging
 from blocklens.plans.layers import Layers
@@ -69,6 +71,43 @@ def test_stored_marts_are_not_used_or_extended_under_other_settings(spark, awkwa
         refresh.load_vintage(spark, awkward, target=refreshed, model=model)
 
 
+def test_a_fact_that_lacks_a_year_is_not_served(spark, awkward, tmp_path):
+    job = "high_risk_growth_breakdown"
+    refresh.load_vintage(spark, awkward, target=str(tmp_path))
+    with pytest.raises(IncompleteTableError):
+        JOBS[job](spark, str(tmp_path))
+    ingest.snapshot_tables(spark, awkward, target=str(tmp_path))
+    refresh.load_vintage(spark, awkward, target=str(tmp_path))
+    assert_same(JOBS[job](spark, str(tmp_path)), specified(job, awkward))
+
+
+@pytest.mark.parametrize("restage", [ingest.snapshot_tables, refresh.full_refresh])
+def test_marts_are_not_served_once_their_inputs_are_staged_anew(
+    spark, golden, awkward, tmp_path, monkeypatch, restage
+):
+    def stop(*_):
+        raise InterruptedError
+
+    refresh.full_refresh(spark, golden, target=str(tmp_path))
+    monkeypatch.setattr(Layers, "store_joins", stop)
+    with suppress(InterruptedError):
+        restage(spark, awkward, target=str(tmp_path))
+    assert_same(JOBS["qa_checks"](spark, str(tmp_path)), specified("qa_checks", awkward))
+
+
+def test_a_faulty_summary_fails_its_check(spark, golden, tmp_path, monkeypatch):
+    def loses_rows(fact):
+        return summarize(fact.where("acs_year = 2019"))
+
+    summarize = summary.national_summary
+    monkeypatch.setattr(summary, "national_summary", loses_rows)
+    refresh.full_refresh(spark, golden, target=str(tmp_path))
+    stored = JOBS["qa_checks"](spark, str(tmp_path))
+    monkeypatch.setattr("blocklens.plans.layers.national_summary", loses_rows)
+    for checks in (stored, JOBS["qa_checks"](spark, golden)):
+        assert ("summary_cbg_total", 6, 8, False) in tuples(checks)
+
+
 def test_copies_equal_their_sources_and_replace_earlier_ones(spark, golden, awkward, tmp_path):
     for source in (golden, awkward):
         ingest.snapshot_tables(spark, source, target=str(tmp_path))
