@@ -14,6 +14,13 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 12
 
+# Stream state holds a row per block group and year, which outgrows the executors' heaps.
+STATE_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # Exact rounding works on integers, and must fail on overflow instead of wrapping around.
@@ -24,11 +31,7 @@ SESSION_SETTINGS = {
     # Most jobs share the stages that build the fact, so their compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Stream state holds a row per block group and year, which outgrows the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_STORE_SETTINGS,
 }
 
 

@@ -16,6 +16,7 @@ from blocklens.sources.filesystem import Location
 _MARKER = "_SUCCESS"
 _BEING_REPLACED = "being replaced"
 _VERSION = "_VERSION"
+_BATCHES = "_BATCHES"
 
 
 @dataclass(frozen=True)
@@ -133,15 +134,26 @@ class VersionedTable:
 
 @dataclass(frozen=True)
 class BatchedTable:
-    """A table that grows by numbered batches. A batch that is appended again counts once."""
+    """A table that grows by batches numbered from 0. A batch that is appended again counts once.
+
+    One manifest, written after a batch's rows, holds the number of finished batches.
+    """
 
     location: Location
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        Table(self.location / f"batch={batch_id}").replace(rows)
-
-    def read(self, schema: StructType) -> DataFrame:
-        """The rows of all finished batches."""
-        batches = (self.location / name for name in self.location.child_names())
-        finished = [batch.path for batch in batches if Table(batch).is_complete()]
-        return self.location.spark.read.schema(schema).parquet(*finished)
+        manifest = self.location / _BATCHES
+        if batch_id >= int(manifest.read_text() or 0):
+            Table(self.location / f"batch={batch_id}").replace(rows)
+            manifest.write_text(str(batch_id + 1))
+
+    def read(self, schema: StructType, before: int | None = None) -> DataFrame:
+        """The rows of all finished batches, or of those `before` the one that is being written."""
+        if before is None:
+            finished = (self.location / _BATCHES).read_text()
+            if finished == "":
+                raise IncompleteTableError(f"A batch is being added to {self.location.path}")
+            before = int(finished or 0)
+        reader = self.location.spark.read.schema(StructType(list(schema)).add("batch", "long"))
+        folders = [self.location.path] if before else []
+        return reader.parquet(*folders).where(f"batch < {before}").drop("batch")

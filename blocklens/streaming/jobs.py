@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from blocklens.config import DEFAULT_MODEL, GRAIN, TIER_AND_YEAR, Model, Topic
+from blocklens.errors import MixedSettingsError
 from blocklens.operators import staging
 from blocklens.operators.copies import expand_copies, join_counted
 from blocklens.operators.fact import FACT_SCHEMA, filter_reliable, score_topics
@@ -15,14 +19,17 @@ from blocklens.operators.joins import narrow_for_join
 from blocklens.operators.measures import merged_sums, partial_sums, results, sum_columns
 from blocklens.operators.summary import SUMMARY_MEASURES, in_reading_order, national_summary
 from blocklens.plans.layers import Layers
+from blocklens.session import STATE_STORE_SETTINGS
 from blocklens.sources.filesystem import Location
 from blocklens.sources.scratch import materialize
 from blocklens.sources.tables import BatchedTable, VersionedTable
 from blocklens.sources.warehouse import Warehouse
-from blocklens.streaming.pairing import pair_once
+from blocklens.streaming.pairing import append_new_pairs, complete_pairs
 
 __all__ = ["stream_scored_fact", "stream_labor_housing", "stream_national_summary"]
 
+_session_settings = threading.Lock()
+
 
 def stream_scored_fact(
     spark: SparkSession,
@@ -43,7 +50,7 @@ def stream_scored_fact(
         table.append(expand_copies(score(income)), batch_id)
 
     writer = _arrivals(layers, model.income, files_per_batch).writeStream.foreachBatch(append)
-    _run(writer, warehouse.streams / "streamed_fact", every)
+    _run(writer, warehouse.streams / "streamed_fact", every, model.fact_settings())
     return table.read(FACT_SCHEMA)
 
 
@@ -60,13 +67,13 @@ def stream_labor_housing(
     warehouse = Warehouse.open(spark, target)
     layers = Layers(spark, source, model)
     topics = (model.labor, model.renters)
-    pairs = pair_once(*(_arrivals(layers, topic, files_per_batch) for topic in topics))
+    pairs = complete_pairs(*(_arrivals(layers, topic, files_per_batch) for topic in topics))
     rated = staging.with_rates(pairs, *(topic.rate for topic in topics))
     rows = rated.selectExpr(*staging.LABOR_HOUSING_COLUMNS)
 
     table = BatchedTable(warehouse.marts / "streamed_labor_housing")
-    writer = rows.writeStream.outputMode("update").foreachBatch(table.append)
-    _run(writer, warehouse.streams / "streamed_labor_housing", every)
+    writer = rows.writeStream.outputMode("update").foreachBatch(partial(append_new_pairs, table))
+    _run(writer, warehouse.streams / "streamed_labor_housing", every, repr(topics))
     return table.read(rows.schema)
 
 
@@ -100,7 +107,7 @@ def stream_national_summary(
         table.commit(sums.select("*", *results(SUMMARY_MEASURES)), version=batch_id)
 
     writer = _arrivals(layers, model.income, files_per_batch).writeStream.foreachBatch(upsert)
-    _run(writer, warehouse.streams / "streamed_summary", every)
+    _run(writer, warehouse.streams / "streamed_summary", every, model.fact_settings())
     if table.version() is None:
         return national_summary(spark.createDataFrame([], FACT_SCHEMA))
     return in_reading_order(table.read().drop(*sum_columns(SUMMARY_MEASURES)))
@@ -131,11 +138,36 @@ def _batch_scorer(layers: Layers, many_batches: bool) -> Callable[[DataFrame], D
     return score
 
 
-def _run(writer: DataStreamWriter, progress: Location, every: str | None) -> None:
-    """Resume a stream from its saved progress, and wait until it ends."""
+def _run(writer: DataStreamWriter, progress: Location, every: str | None, settings: str) -> None:
+    """Resume a stream from its saved progress, and wait until it ends.
+
+    Other `settings` than it began with are refused, since its table would mix the two.
+    """
+    saved = progress / "_SETTINGS"
+    began_with = saved.read_text()
+    if not began_with:
+        saved.write_text(settings)
+    elif began_with != settings:
+        raise MixedSettingsError(f"The stream at {progress.path} began with {began_with}")
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = writer.option("checkpointLocation", progress.path).trigger(**trigger).start()
+    with _state_on_disk(progress.spark):
+        query = writer.option("checkpointLocation", progress.path).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Choose RocksDB where the session has made no choice. A stream copies that as it starts."""
+    with _session_settings:
+        unset = [name for name in STATE_STORE_SETTINGS if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, STATE_STORE_SETTINGS[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -6,36 +6,29 @@ from pyspark.sql import DataFrame
 
 from blocklens.config import GRAIN
 from blocklens.functions.sql import named, quoted
+from blocklens.operators.joins import narrow_for_join
 from blocklens.operators.staging import union_all
+from blocklens.sources.scratch import discard, materialize
+from blocklens.sources.tables import BatchedTable
 
-# In a stream this is the time of the micro-batch, which Spark saves and reuses for a replay.
-# It tells batches apart as long as the clock is not set back between two of them.
-_BATCH_TIME = "current_timestamp()"
 
+def complete_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Each block group and year that both streams have had, whenever either delivers it.
 
-def pair_once(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Each block group and year of both streams, in the batch that first completes the pair.
-
-    The result must be written in `update` mode. It equals dropping duplicates from each stream and
-    joining the two, but as one aggregation it folds redeliveries before the shuffle and keeps a
-    single state row per key: both sides' values, and the batch in which each side first came.
+    The result must be written in `update` mode. Unlike a join of the streams, one aggregation folds
+    redeliveries before the shuffle and keeps a single state row per key.
     """
-    values = [column for column in left.columns + right.columns if column not in GRAIN]
-    arrivals = union_all(
-        [
-            left.select("*", *named(left_since=_BATCH_TIME)),
-            right.select("*", *named(right_since=_BATCH_TIME)),
-        ]
-    )
-    state = named(
-        {column: f"max({quoted(column)})" for column in values},
-        left_since="min(left_since)",
-        right_since="min(right_since)",
-    )
-    return (
-        arrivals.groupBy(*GRAIN)
-        .agg(*state)
-        .where("left_since IS NOT NULL AND right_since IS NOT NULL")
-        .where(f"greatest(left_since, right_since) = {_BATCH_TIME}")
-        .drop("left_since", "right_since")
-    )
+    sides = [left.selectExpr("*", "true AS has_left"), right.selectExpr("*", "true AS has_right")]
+    arrivals = union_all(sides)
+    state = {name: f"max({quoted(name)})" for name in arrivals.columns if name not in GRAIN}
+    pairs = arrivals.groupBy(*GRAIN).agg(*named(state))
+    return pairs.where("has_left AND has_right").drop("has_left", "has_right")
+
+
+def append_new_pairs(table: BatchedTable, pairs: DataFrame, batch_id: int) -> None:
+    """Append those of a batch's pairs that no earlier batch has stored."""
+    delivered = materialize(pairs)
+    earlier = table.read(pairs.schema, before=batch_id).select(*GRAIN)
+    known = narrow_for_join(earlier, delivered, GRAIN)
+    table.append(delivered.join(known, list(GRAIN), "left_anti"), batch_id)
+    discard(delivered)

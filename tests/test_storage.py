@@ -12,7 +12,7 @@ from blocklens.errors import ExportError, IncompleteTableError
 from blocklens.plans.exports import export_dev_sample, export_fact
 from blocklens.sources import exports
 from blocklens.sources.filesystem import Location
-from blocklens.sources.scratch import materialize, shared_folder
+from blocklens.sources.scratch import discard, materialize, shared_folder
 from blocklens.sources.tables import BatchedTable, Table, VersionedTable
 from tests.census_data import AWKWARD_NAMES
 from tests.support import assert_same, frame, specified, tuples
@@ -82,9 +82,9 @@ def test_a_versioned_table_keeps_its_content_through_a_failed_commit(spark, loca
 def test_a_batch_counts_once_and_only_when_finished(spark, location):
     table, schema = BatchedTable(location), spark.range(1).schema
     assert table.read(schema).count() == 0
-    for batch_id in (0, 1, 1, 2):
+    for batch_id in (0, 1, 1):
         table.append(spark.range(batch_id, batch_id + 1), batch_id)
-    Path(location.path, "batch=2", "_SUCCESS").unlink()
+    Table(location / "batch=2").replace(spark.range(2, 3))
     assert tuples(table.read(schema)) == [(0,), (1,)]
 
 
@@ -103,6 +103,15 @@ def test_intermediate_rows_go_to_the_shared_folder(spark):
     assert files and all(urlparse(file).path.startswith(folder) for file in files)
 
 
+def test_only_scratch_tables_can_be_discarded(spark, location):
+    scratch, stored = materialize(spark.range(3)), Table(location).replace(spark.range(3))
+    folder = Path(urlparse(scratch.inputFiles()[0]).path).parent
+    discard(scratch)
+    with pytest.raises(KeyError):
+        discard(stored)
+    assert not folder.exists() and stored.count() == 3
+
+
 def test_the_shared_folder_is_the_configured_one():
     session = stand_in_session("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
     assert shared_folder(session).path == "hdfs:///shared"

@@ -4,12 +4,16 @@ import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from blocklens.config import DEFAULT_MODEL
+from blocklens.errors import MixedSettingsError
+from blocklens.session import STATE_STORE_SETTINGS
 from blocklens.sources.tables import Table
 from blocklens.streaming import jobs
 from tests.census_data import awkward_census
@@ -81,10 +85,10 @@ def test_a_stop_while_a_batch_is_written_loses_nothing(spark, tmp_path, monkeypa
     deliveries = Deliveries(tmp_path / "in", STREAMED_SUBJECTS[name])
     for part in range(3):
         deliveries.deliver(part)
-    replace, writes = Table.replace, []
+    write, writes = Table.replace, []
 
     def stop_after_second_write(table, rows):
-        writes.append(replace(table, rows))
+        writes.append(write(table, rows))
         if len(writes) == 2:
             raise InterruptedError
 
@@ -107,6 +111,34 @@ def test_a_stream_can_start_before_anything_has_arrived(spark, tmp_path, empty,
     assert_same(job(spark, deliveries.source, target=target), specified(name, deliveries.source))
 
 
+def test_redeliveries_add_no_row_even_when_too_large_to_broadcast(spark, tmp_path, as_on_a_cluster):
+    deliveries, target = Deliveries(tmp_path / "in", ["b23", "b25"]), str(tmp_path / "out")
+    deliveries.deliver(0)
+    expected = specified("stream_labor_housing", deliveries.source)
+    assert_same(jobs.stream_labor_housing(spark, deliveries.source, target=target), expected)
+    for file in list(Path(deliveries.source).glob("*/part-0.parquet")):
+        file.with_name("again.parquet").write_bytes(file.read_bytes())
+    assert_same(jobs.stream_labor_housing(spark, deliveries.source, target=target), expected)
+
+
+@pytest.mark.parametrize("name", STREAMED_SUBJECTS)
+def test_a_restart_with_other_settings_is_refused(spark, golden, tmp_path, name):
+    job = getattr(jobs, name)
+    job(spark, golden, target=str(tmp_path))
+    changed = replace(DEFAULT_MODEL, labor=DEFAULT_MODEL.labor.unfiltered)
+    with pytest.raises(MixedSettingsError):
+        job(spark, golden, target=str(tmp_path), model=changed)
+
+
+def test_state_is_in_rocksdb_in_a_plain_session(spark, golden, tmp_path, configure):
+    configure(STATE_STORE_SETTINGS)
+    for name in STATE_STORE_SETTINGS:
+        spark.conf.unset(name)
+    jobs.stream_labor_housing(spark, golden, target=str(tmp_path))
+    assert "RocksDBStateStoreProvider" in next(tmp_path.glob("streams/*/offsets/0")).read_text()
+    assert not any(spark.conf.get(name, None) for name in STATE_STORE_SETTINGS)
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     deliveries = Deliveries(tmp_path / "in", ["b19"])
     deliveries.deliver(0)
