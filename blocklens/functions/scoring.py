@@ -79,4 +79,9 @@ def _wide_units(rate: Sql) -> Sql:
 
 def risk_label(score: Sql, threshold: float) -> Sql:
     """The label of an already rounded score. The threshold itself is high risk."""
-    return first_match({HIGH_RISK: f"{score} >= {threshold}"}, otherwise=LOW_RISK)
+    return label_of(f"{score} >= {threshold}")
+
+
+def label_of(is_high: Sql) -> Sql:
+    """The label for whether a row is high risk."""
+    return first_match({HIGH_RISK: is_high}, otherwise=LOW_RISK)

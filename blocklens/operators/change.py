@@ -6,10 +6,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from blocklens.config import KEY, RATE_PLACES, SCORE_PLACES, YEAR
+from blocklens.config import DEFAULT_MODEL, KEY, RATE_PLACES, SCORE_PLACES, YEAR, Tiers
 from blocklens.functions.exact import difference, rate_pct
 from blocklens.functions.geography import STATE_CODE
-from blocklens.functions.scoring import IS_HIGH_RISK
+from blocklens.functions.scoring import IS_HIGH_RISK, assign_tier, label_of
 from blocklens.functions.sql import Sql, named
 from blocklens.operators.measures import ROW_COUNT, mean, summarize
 
@@ -32,7 +32,10 @@ _CHANGES = {
 
 
 def side_by_side(fact: DataFrame, values: Mapping[str, Sql], before: int, after: int) -> DataFrame:
-    """One row per block group of either year, with `<name>_before` and `<name>_after` per value."""
+    """One row per block group of either year, with `<name>_before` and `<name>_after` per value.
+
+    Values should not be text, which Spark can aggregate only after a sort.
+    """
     columns = {
         f"{name}_{side}": f"max({value}) FILTER (WHERE {YEAR} = {year:d})"
         for name, value in values.items()
@@ -43,26 +46,32 @@ def side_by_side(fact: DataFrame, values: Mapping[str, Sql], before: int, after:
 
 def block_group_change(fact: DataFrame, before: int, after: int) -> DataFrame:
     """The change in income, rates and score of every block group that both years have."""
-    values = {"income": "median_hh_income", "label": "risk_label"}
+    values = {"income": "median_hh_income", "high": IS_HIGH_RISK}
     values |= {column: column for column, _ in _CHANGES.values()}
     changes = {"income_change": "income_after - income_before"}
     for name, (column, places) in _CHANGES.items():
         changes[name] = difference(f"{column}_after", f"{column}_before", places)
-    labels = {f"label_{before}": "label_before", f"label_{after}": "label_after"}
+    labels = {f"label_{before}": label_of("high_before"), f"label_{after}": label_of("high_after")}
     return (
         side_by_side(fact, values, before, after)
-        .where("label_before IS NOT NULL AND label_after IS NOT NULL")
+        .where("high_before IS NOT NULL AND high_after IS NOT NULL")
         .select(KEY, *named(changes | labels))
     )
 
 
-def tier_transitions(fact: DataFrame, before: int, after: int) -> DataFrame:
+def tier_transitions(
+    fact: DataFrame, before: int, after: int, tiers: Tiers = DEFAULT_MODEL.tiers
+) -> DataFrame:
     """Block groups per pair of earlier and later tier. A missing year counts as `Absent`."""
+
+    def tier_of(income: Sql) -> Sql:
+        return f"if({income} IS NULL, 'Absent', {assign_tier(income, tiers)})"
+
     old_tier, new_tier = f"tier_{before}", f"tier_{after}"
-    pairs = side_by_side(fact, {"tier": "income_tier", "score": "adversity_score"}, before, after)
+    values = {"income": "median_hh_income", "score": "adversity_score"}
     moves = summarize(
-        pairs,
-        named({old_tier: "nvl(tier_before, 'Absent')", new_tier: "nvl(tier_after, 'Absent')"}),
+        side_by_side(fact, values, before, after),
+        named({old_tier: tier_of("income_before"), new_tier: tier_of("income_after")}),
         {"cbg_count": ROW_COUNT, "avg_score_change": mean("score_after - score_before", places=2)},
     )
     started = named(started=f"sum(cbg_count) OVER (PARTITION BY {old_tier})")

@@ -30,8 +30,11 @@ def count_copies(rows: DataFrame, keys: Sequence[str] = GRAIN) -> DataFrame:
     """The counted form of `rows`, which may be counted already."""
     if COPIES in rows.columns:
         return rows
+    # An aggregate of text would need a sort. Copies agree in it, so it can be part of the key.
+    keys = [*keys, *(name for name, kind in rows.dtypes if kind == "string" and name not in keys)]
     values = {column: f"max({quoted(column)})" for column in rows.columns if column not in keys}
-    return rows.groupBy(*keys).agg(*named(values, copies="count(*)"))
+    counted = rows.groupBy(*map(quoted, keys)).agg(*named(values, copies="count(*)"))
+    return counted.select(*map(quoted, rows.columns), COPIES)
 
 
 def distinct_rows(rows: DataFrame, keys: Sequence[str] = GRAIN) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from blocklens.config import DEFAULT_MODEL, GRAIN, Scoring, Topic
 from blocklens.functions.cells import margin_cell, sum_cells
+from blocklens.functions.scoring import IS_HIGH_RISK, label_of
 from blocklens.functions.sql import Sql, named
 from blocklens.operators.change import side_by_side
 from blocklens.operators.copies import distinct_rows, extend_counted
@@ -73,7 +74,7 @@ def significant_changes(scores: DataFrame, before: int, after: int) -> DataFrame
 
     `scores` comes from `score_margins`.
     """
-    values = {"label": "risk_label", "score": "adversity_score", "margin": "score_margin"}
+    values = {"high": IS_HIGH_RISK, "score": "adversity_score", "margin": "score_margin"}
     pairs = side_by_side(scores, values, before, after)
     margin = "hypot(margin_before, margin_after)"
     counts = {
@@ -83,5 +84,5 @@ def significant_changes(scores: DataFrame, before: int, after: int) -> DataFrame
         "within_margin": count_where(f"abs(score_after - score_before) <= {margin}"),
         "margin_unknown": count_where(f"{margin} IS NULL"),
     }
-    labels = named({f"label_{before}": "label_before", f"label_{after}": "label_after"})
-    return summarize(pairs.dropna(subset=["label_before", "label_after"]), labels, counts)
+    labels = {f"label_{before}": label_of("high_before"), f"label_{after}": label_of("high_after")}
+    return summarize(pairs.dropna(subset=["high_before", "high_after"]), named(labels), counts)

@@ -24,7 +24,7 @@ def tier_transitions(
 ) -> DataFrame:
     """Count the moves of block groups between income tiers, with the change in their scores."""
     fact = Layers(spark, source, model).fact
-    return change.tier_transitions(fact, *model.compared_years)
+    return change.tier_transitions(fact, *model.compared_years, model.tiers)
 
 
 def high_risk_growth_breakdown(

@@ -21,7 +21,7 @@ from blocklens.plans import ingest, marts, refresh, staging
 from blocklens.plans.layers import Layers
 from blocklens.sources.census import published_names
 from tests.census_data import golden_census
-from tests.support import assert_same, frame, specified, tuples
+from tests.support import assert_same, executed_plan, frame, specified, tuples
 
 
 def data_files(folder):
@@ -55,6 +55,14 @@ def test_a_warehouse_serves_as_a_source(spark, awkward, refreshed, job):
     assert_same(JOBS[job](spark, refreshed), specified(job, awkward))
 
 
+@pytest.mark.parametrize(
+    "job", ["block_group_change", "tier_transitions", "urban_area_outcomes", "model_features"]
+)
+def test_text_is_never_aggregated_by_sorting(spark, awkward, refreshed, job):
+    for source in (awkward, refreshed):
+        assert "SortAggregate" not in executed_plan(JOBS[job](spark, source))
+
+
 def test_jobs_on_a_warehouse_read_its_marts(spark, refreshed):
     for job, mart in [("risk_split", "scored_fact"), ("tier_disparity", "national_summary")]:
         files = JOBS[job](spark, refreshed).inputFiles()
