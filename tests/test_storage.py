@@ -169,5 +169,8 @@ def test_the_sample_holds_whole_block_groups_and_depends_only_on_the_seed(spark,
     assert drawn == [row for row in fact if row[0] in keys]
     expected = 0.05 * len({row[0] for row in fact})
     assert abs(len(keys) - expected) < 4 * expected**0.5
+    for state in {row[2] for row in fact}:
+        own = {row[0] for row in fact if row[2] == state}
+        assert abs(len(own & keys) - 0.05 * len(own)) <= 5 * (0.05 * len(own)) ** 0.5 + 2
     assert tuples(export_dev_sample(spark, sample)) == drawn
     assert tuples(export_dev_sample(spark, sample, seed=1)) != drawn
