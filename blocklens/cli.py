@@ -18,6 +18,7 @@ from blocklens.config import DEFAULT_MODEL, Model
 from blocklens.errors import JobError
 from blocklens.ml import jobs as ml_jobs
 from blocklens.plans import (
+    catalog,
     change,
     exports,
     ingest,
@@ -38,6 +39,7 @@ Job = Callable[..., DataFrame]
 
 _JOB_MODULES = (
     refresh,
+    catalog,
     ingest,
     staging,
     marts,

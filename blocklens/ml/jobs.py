@@ -17,6 +17,8 @@ from blocklens.ml.forest import (
     predict_held_out,
 )
 from blocklens.ml.logistic import fit_logistic, predict_logistic
+from blocklens.operators.dashboard import block_group_view
+from blocklens.operators.places import geography_rollup
 from blocklens.plans.exports import export_fact
 from blocklens.plans.layers import Layers
 from blocklens.session import in_parallel
@@ -34,6 +36,7 @@ __all__ = [
     "feature_auc_baseline",
     "risk_logistic_fit",
     "outcome_clusters",
+    "publish_dashboard",
 ]
 
 _PREDICTION = ("high_risk_probability", "predicted_label")
@@ -85,7 +88,18 @@ def train_risk_classifier(
     exported = export_fact(
         spark, source, file_format="parquet", target=warehouse.root.path, model=model
     )
-    stratified = splits.with_strata(features.complete_examples(exported))
+    return _train_and_predict(exported, warehouse, settings, seed, test_fraction, folds)
+
+
+def _train_and_predict(
+    fact: DataFrame,
+    warehouse: Warehouse,
+    settings: ForestSettings,
+    seed: int,
+    test_fraction: float,
+    folds: int,
+) -> DataFrame:
+    stratified = splits.with_strata(features.complete_examples(fact))
     examples = splits.stratified_split(stratified, test_fraction, seed)
     training = splits.stratified_folds(examples.where(splits.IS_TRAINING), folds, seed)
 
@@ -96,7 +110,8 @@ def train_risk_classifier(
         "cross_validation": lambda: evaluation.fold_figures(predict_held_out(forests, training)),
         "test": lambda: evaluation.holdout_figures(predictions.where(splits.IS_TEST)),
     }
-    warehouse.save_figures("risk_forest", in_parallel(spark, lambda name: reports[name](), reports))
+    figures = in_parallel(fact.sparkSession, lambda name: reports[name](), reports)
+    warehouse.save_figures("risk_forest", figures)
     return predictions.select(*GRAIN, "risk_label", "data_split", *_PREDICTION)
 
 
@@ -193,5 +208,29 @@ def outcome_clusters(
     return clusters.outcome_clusters(Layers(spark, source, model).fact, k, seed, model.scoring)
 
 
+def publish_dashboard(
+    spark: SparkSession,
+    source: str,
+    *,
+    test_fraction: float = 0.2,
+    folds: int = 5,
+    seed: int = DEFAULT_SEED,
+    target: str | None = None,
+    settings: ForestSettings = ForestSettings(),
+    model: Model = DEFAULT_MODEL,
+) -> DataFrame:
+    """Store the dashboard's national and block-group tables from one fact, and return the second.
+
+    The classifier is trained, saved and reported as by `train_risk_classifier`.
+    """
+    warehouse = Warehouse.open(spark, target)
+    layers = Layers(spark, source, model)
+    fact = layers.in_years(layers.stored_fact(warehouse))
+    predictions = _train_and_predict(fact, warehouse, settings, seed, test_fraction, folds)
+    warehouse.mart("dashboard_national").replace(geography_rollup(fact))
+    block_groups = block_group_view(fact, predictions.drop("risk_label"), model)
+    return warehouse.mart("dashboard_block_groups").replace(block_groups)
+
+
 def _examples(spark: SparkSession, source: str, model: Model) -> DataFrame:
     return features.complete_examples(Layers(spark, source, model).fact)

@@ -7,10 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from blocklens.config import DEFAULT_MODEL, KEY, RATE_PLACES, SCORE_PLACES, YEAR, Tiers
-from blocklens.functions.exact import difference, rate_pct
-from blocklens.functions.geography import STATE_CODE
-from blocklens.functions.scoring import IS_HIGH_RISK, assign_tier, label_of
-from blocklens.functions.sql import Sql, named
+from blocklens.functions.exact import difference, rate_pct, to_units
+from blocklens.functions.geography import COUNTY_CODE, STATE_CODE
+from blocklens.functions.scoring import IS_HIGH_RISK, assign_tier, in_tier, label_of
+from blocklens.functions.sql import Sql, fan_out, literal, named
 from blocklens.operators.measures import ROW_COUNT, mean, summarize
 
 PROFILE_VALUES = (
@@ -100,6 +100,50 @@ def high_risk_growth_breakdown(fact: DataFrame, before: int, after: int) -> Data
     return states.unionByName(states.agg(*overall))
 
 
+def tier_shock_effects(
+    fact: DataFrame, before: int, after: int, tiers: Tiers = DEFAULT_MODEL.tiers
+) -> DataFrame:
+    """How much more each outcome changed in each earlier tier than in the richest.
+
+    The standard error of that difference in differences is clustered by county. Windows see one row
+    per county and tier.
+    """
+    values = {column: to_units(column, RATE_PLACES) for column, _ in _CHANGES.values()}
+    changes = fan_out(
+        {"outcome": literal(name), "change": f"{column}_after - {column}_before"}
+        for name, (column, _) in _CHANGES.items()
+    )
+    groups = named(income_tier=assign_tier("income_before", tiers), county_code=COUNTY_CODE)
+    in_own_tier, is_control = "OVER (PARTITION BY income_tier, outcome)", in_tier(tiers.richest)
+    control = named(
+        control_mean=f"max(if({is_control}, mean_change, NULL)) OVER (PARTITION BY outcome)",
+        control_squares=f"sum(if({is_control}, share * share, 0)) OVER (PARTITION BY outcome)",
+        control_share=f"sum(if({is_control}, share, 0)) OVER (PARTITION BY outcome, county_code)",
+    )
+    elsewhere = "greatest(max(control_squares) - sum(pow(control_share, 2)), 0)"
+    figures = named(
+        cbg_count="sum(n)",
+        county_count="count(*)",
+        mean_change="max(mean_change)",
+        effect=f"max(if({is_control}, NULL, mean_change - control_mean))",
+        variance=f"sum(pow(share - control_share, 2)) + {elsewhere}",
+    )
+    return (
+        side_by_side(fact, values | {"income": "median_hh_income"}, before, after)
+        .select(*groups, changes)
+        .where("change IS NOT NULL")
+        .groupBy("income_tier", "outcome", "county_code")
+        .agg(*named(n="count(*)", total=f"sum(change) / {10**RATE_PLACES}"))
+        .select("*", *named(mean_change=f"sum(total) {in_own_tier} / sum(n) {in_own_tier}"))
+        .select("*", *named(share=f"(total - n * mean_change) / sum(n) {in_own_tier}"))
+        .select("*", *control)
+        .groupBy("income_tier", "outcome")
+        .agg(*figures)
+        .select("*", *named(std_error="if(effect IS NULL, NULL, sqrt(variance))"))
+        .drop("variance")
+    )
+
+
 def merge_profile(profile: DataFrame | None, delivery: DataFrame) -> DataFrame:
     """The profile of every block group after a delivery of fact rows. `None` is an empty profile.
 

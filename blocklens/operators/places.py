@@ -21,8 +21,15 @@ from blocklens.config import (
     Model,
     Tiers,
 )
-from blocklens.functions.exact import ratio
-from blocklens.functions.geography import COUNTY_CODE, HAS_POSITION, STATE_CODE, TRACT_CODE
+from blocklens.functions.exact import ratio, to_units, widened
+from blocklens.functions.geography import (
+    COUNTY_CODE,
+    EARTH_RADIUS_KM,
+    HAS_POSITION,
+    STATE_CODE,
+    TRACT_CODE,
+    on_sphere,
+)
 from blocklens.functions.scoring import IS_HIGH_RISK, in_tier
 from blocklens.functions.sql import fan_out, literal, named
 from blocklens.operators.copies import distinct_rows, extend_counted
@@ -39,6 +46,7 @@ from blocklens.operators.measures import (
     pooled_rate,
     summarize,
 )
+from blocklens.operators.neighbors import nearest_neighbors
 from blocklens.operators.proximity import cluster_by_distance
 from blocklens.operators.staging import for_every_year
 from blocklens.operators.summary import OUTCOME_MEANS, SUMMARY_MEASURES, summary_measures
@@ -148,3 +156,37 @@ def high_risk_regions(fact: DataFrame, link_km: float = 10.0) -> DataFrame:
     regions = materialize(members.groupBy("cluster").agg(*totals))
     in_region = join_lookup(members.select(*GRAIN, "cluster"), regions, ["cluster"], [KEY])
     return in_region.drop("cluster")
+
+
+def spatial_autocorrelation(fact: DataFrame, neighbors: int = 8) -> DataFrame:
+    """Each score against the mean of its year's nearest, as local Moran's I (Anselin, 1995).
+
+    The straight line through the globe ranks neighbours just as the great circle does.
+    """
+    identity = f"struct({KEY}, {to_units('adversity_score', SCORE_PLACES)} AS units)"
+    point = named(on_sphere(EARTH_RADIUS_KM), layer=YEAR, id=identity)
+    points = materialize(
+        distinct_rows(fact).where(HAS_POSITION).select(*GRAIN, "adversity_score", *point)
+    )
+    units = widened("id.units")
+    years = points.groupBy(YEAR).agg(
+        *named(n="count(*)", total=f"sum({units})", squares=f"sum({units} * {units})")
+    )
+    around = named(
+        k="nullif(size(neighbors), 0)",
+        nearby="aggregate(neighbors, 0L, (so_far, other) -> so_far + other.id.units)",
+    )
+    # Whole multiples of the distances from the year's mean, so that their signs are exact.
+    own, theirs = f"({units} * n - total)", f"({widened('nearby')} * n - total * k)"
+    sides = ", ".join(f"if({excess} > 0, 'high', 'low')" for excess in (own, theirs))
+    figures = named(
+        neighbor_score=f"nearby / (k * {10**SCORE_PLACES}D)",
+        local_moran=f"try_divide(double({own}) * {theirs} / k, n * squares - total * total)",
+        pattern=f"if(k IS NULL, NULL, concat_ws('-', {sides}))",
+    )
+    return (
+        nearest_neighbors(points, neighbors, axes=("x", "y", "z"))
+        .join(years.hint("broadcast"), YEAR)
+        .select("*", *around)
+        .select(*GRAIN, "adversity_score", *figures)
+    )

@@ -11,8 +11,13 @@ from blocklens.functions.exact import change_pct, difference, rate_pct, ratio
 from blocklens.functions.formatting import dollars, multiple, percent, signed_percent
 from blocklens.functions.scoring import in_tier
 from blocklens.functions.sql import Sql, fan_out, literal, named
-from blocklens.operators.measures import summarize
-from blocklens.operators.summary import OUTCOME_MEANS, in_reading_order, summary_measures
+from blocklens.operators.measures import Total, summarize
+from blocklens.operators.summary import (
+    OUTCOME_MEANS,
+    SUMMARY_MEASURES,
+    in_reading_order,
+    summary_measures,
+)
 
 # The column prefix and the legend entry under which the charts know each summary measure.
 CHART_COLUMNS = {
@@ -34,6 +39,15 @@ HEADLINE_MEASURES = {
     "adversity": "avg_adversity_score",
 }
 COUNT_MEASURES = ("cbg_count", "high_risk_cbg_count")
+CHARTED_MEASURES = tuple(CHART_COLUMNS)
+TRACKED_MEASURES = (*COUNT_MEASURES, *OUTCOME_MEANS)
+COMPARED_MEASURES = (
+    "avg_median_income",
+    "total_unemployed",
+    "total_severely_burdened_hh",
+    "high_risk_pct",
+    "avg_adversity_score",
+)
 
 
 def summary_display(summary: DataFrame) -> DataFrame:
@@ -62,14 +76,17 @@ def baseline_table(summary: DataFrame, year: int) -> DataFrame:
     return of_year.select("income_tier", *formatted).orderBy("income_tier")
 
 
-def pivot_vintages(summary: DataFrame, years: Sequence[int]) -> DataFrame:
+def pivot_vintages(
+    summary: DataFrame, years: Sequence[int], measures: Sequence[str] = CHARTED_MEASURES
+) -> DataFrame:
     """One row per tier and one column per measure and year, after the first year's mean income."""
 
     def in_year(measure: str, year: int) -> Sql:
         return f"max({measure}) FILTER (WHERE {YEAR} = {year:d})"
 
     columns = {"avg_median_income": in_year("avg_median_income", years[0])}
-    for measure, prefix in CHART_COLUMNS.items():
+    for measure in _known(measures):
+        prefix = CHART_COLUMNS.get(measure, measure)
         columns |= {f"{prefix}_{year}": in_year(measure, year) for year in years}
     return summary.groupBy("income_tier").agg(*named(columns))
 
@@ -82,10 +99,11 @@ def outcomes_long(summary: DataFrame, year: int) -> DataFrame:
     return summary.where(f"{YEAR} = {year:d}").select("income_tier", outcomes)
 
 
-def vintage_change(summary: DataFrame) -> DataFrame:
+def vintage_change(summary: DataFrame, measures: Sequence[str] = TRACKED_MEASURES) -> DataFrame:
     """Each measure beside its value one year earlier, per tier; the counts also over all tiers."""
-    series = [("income_tier", measure) for measure in (*COUNT_MEASURES, *OUTCOME_MEANS)]
-    series += [(literal(ALL_TIERS), measure) for measure in COUNT_MEASURES]
+    totals = [name for name in _known(measures) if isinstance(SUMMARY_MEASURES[name], Total)]
+    series = [("income_tier", measure) for measure in _known(measures)]
+    series += [(literal(ALL_TIERS), measure) for measure in totals]
     points = fan_out(
         {"income_tier": tier, "measure": literal(measure), "value": f"double({measure})"}
         for tier, measure in series
@@ -107,21 +125,59 @@ def vintage_change(summary: DataFrame) -> DataFrame:
     )
 
 
-def tier_disparity(summary: DataFrame, tiers: Tiers = DEFAULT_MODEL.tiers) -> DataFrame:
+def tier_disparity(
+    summary: DataFrame, tiers: Tiers = DEFAULT_MODEL.tiers, measures: Sequence[str] = OUTCOME_MEANS
+) -> DataFrame:
     """Each outcome of the poorest tier, of the richest tier and their ratio, per year."""
-    outcomes = fan_out({"measure": literal(name), "value": name} for name in OUTCOME_MEANS)
     extremes = named(
         tier1_value=f"max(value) FILTER (WHERE {in_tier(tiers.poorest)})",
         tier4_value=f"max(value) FILTER (WHERE {in_tier(tiers.richest)})",
     )
     return (
-        summary.select("income_tier", YEAR, outcomes)
+        _in_long_form(summary, measures)
         .groupBy(YEAR, "measure")
         .agg(*extremes)
         .select("*", *named(ratio=ratio("tier1_value", "tier4_value")))
     )
 
 
+def compare_measures(
+    summary: DataFrame, measures: Sequence[str] = COMPARED_MEASURES, model: Model = DEFAULT_MODEL
+) -> DataFrame:
+    """Each measure and tier in the first and last year, with its change and ratio to the richest."""
+    years = model.compared_years
+    before, after = (f"value_{year}" for year in years)
+    values = {f"value_{year}": f"max(value) FILTER (WHERE {YEAR} = {year})" for year in years}
+    is_richest = in_tier(model.tiers.richest)
+    richest = {
+        f"richest_{year}": f"max(if({is_richest}, value_{year}, NULL)) OVER (PARTITION BY measure)"
+        for year in years
+    }
+    figures = {
+        "difference": difference(after, before, RATE_PLACES),
+        "change_pct": change_pct(after, before),
+        **{f"ratio_{year}": ratio(f"value_{year}", f"richest_{year}") for year in years},
+    }
+    return (
+        _in_long_form(summary, measures)
+        .groupBy("measure", "income_tier")
+        .agg(*named(values))
+        .select("*", *named(richest))
+        .select("measure", "income_tier", *values, *named(figures))
+    )
+
+
+def _in_long_form(summary: DataFrame, measures: Sequence[str]) -> DataFrame:
+    values = ({"measure": literal(name), "value": f"double({name})"} for name in _known(measures))
+    return summary.select("income_tier", YEAR, fan_out(values))
+
+
+def _known(measures: Sequence[str]) -> list[str]:
+    if not measures or not set(measures) <= set(SUMMARY_MEASURES):
+        raise ValueError(f"Cannot report {list(measures)}; choose from {list(SUMMARY_MEASURES)}")
+    return list(dict.fromkeys(measures))
+
+
 def coverage_summary(fact: DataFrame) -> DataFrame:
     """One row on what the fact covers: rows, states, years and the high-risk share."""
     coverage = named(

@@ -8,7 +8,12 @@ from blocklens.config import DEFAULT_MODEL, Model
 from blocklens.operators import change
 from blocklens.plans.layers import Layers
 
-__all__ = ["block_group_change", "tier_transitions", "high_risk_growth_breakdown"]
+__all__ = [
+    "block_group_change",
+    "tier_transitions",
+    "high_risk_growth_breakdown",
+    "tier_shock_effects",
+]
 
 
 def block_group_change(
@@ -33,3 +38,11 @@ def high_risk_growth_breakdown(
     """Split the growth in high risk into changes of label and changes of coverage."""
     fact = Layers(spark, source, model).fact
     return change.high_risk_growth_breakdown(fact, *model.compared_years)
+
+
+def tier_shock_effects(
+    spark: SparkSession, source: str, *, model: Model = DEFAULT_MODEL
+) -> DataFrame:
+    """Estimate how much more each tier's outcomes moved than the richest tier's, with errors."""
+    fact = Layers(spark, source, model).fact
+    return change.tier_shock_effects(fact, *model.compared_years, model.tiers)

@@ -21,6 +21,7 @@ __all__ = [
     "county_median_income",
     "county_income_segregation",
     "high_risk_regions",
+    "spatial_autocorrelation",
 ]
 
 
@@ -96,3 +97,10 @@ def high_risk_regions(
 ) -> DataFrame:
     """Join nearby high-risk block groups into connected regions."""
     return places.high_risk_regions(Layers(spark, source, model).fact, link_km)
+
+
+def spatial_autocorrelation(
+    spark: SparkSession, source: str, *, neighbors: int = 8, model: Model = DEFAULT_MODEL
+) -> DataFrame:
+    """Set each score against its nearest neighbours', to find hot spots and isolated pockets."""
+    return places.spatial_autocorrelation(Layers(spark, source, model).fact, neighbors)

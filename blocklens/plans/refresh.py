@@ -7,9 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from blocklens.config import DEFAULT_MODEL, KEY, YEAR, Model
+from blocklens.functions.exact import widened
 from blocklens.functions.scoring import IS_HIGH_RISK
-from blocklens.functions.sql import fan_out, literal, named
+from blocklens.functions.sql import fan_out, literal, named, quoted
 from blocklens.operators.change import PROFILE_VALUES, merge_profile
+from blocklens.operators.copies import row_weight
+from blocklens.operators.fact import FACT_SCHEMA
 from blocklens.operators.measures import ROW_COUNT, Total, count_where, summarize
 from blocklens.operators.staging import union_all
 from blocklens.plans import marts, staging
@@ -23,6 +26,7 @@ from blocklens.sources.warehouse import Warehouse
 
 __all__ = [
     "full_refresh",
+    "refresh_changed_years",
     "load_vintage",
     "append_vintage",
     "upsert_current_profile",
@@ -76,6 +80,70 @@ def full_refresh(
     return Table(warehouse.reports / "refresh_inventory").replace(one_row.select(inventory))
 
 
+def refresh_changed_years(
+    spark: SparkSession, source: str, *, target: str | None = None, model: Model = DEFAULT_MODEL
+) -> DataFrame:
+    """Rebuild the years of the fact whose source rows have changed, and tell what moved in each.
+
+    Tables are compared by content, so rewriting or reordering one changes nothing. A year whose
+    build was stopped is built again, and the summary is brought in line with the fact.
+    """
+    warehouse = Warehouse.open(spark, target)
+    layers = Layers(spark, source, model).open_tables(*model.fact_topics)
+    names = {name for year in model.years for name in layers.input_names(year)}
+    digests = in_parallel(spark, lambda name: _content_digest(layers.census.table(name)), names)
+
+    moves = {}
+    for year in model.years:
+        content = {name: digests[name] for name in layers.input_names(year)}
+        inputs = layers.inputs_of(year, warehouse) | {"content": content}
+        if not warehouse.was_built_from(year, inputs):
+            moves[year] = _rebuild(Layers(spark, source, model.for_years(year)), warehouse, content)
+    if not warehouse.summary.is_newer_than(warehouse.fact):
+        marts.store_summary(warehouse.fact.read(FACT_SCHEMA), warehouse)
+
+    groups = report("national_summary", warehouse.summary.read())
+    figures = []
+    for year in model.years:
+        own = [group for group in groups if group[YEAR] == year]
+        added, removed = moves.get(year, (0, 0))
+        figures.append(
+            {
+                YEAR: year,
+                "rebuilt": str(year in moves),
+                "row_count": f"{sum(group.cbg_count for group in own)}L",
+                "high_risk_rows": f"{sum(group.high_risk_cbg_count for group in own)}L",
+                "rows_added": f"{added}L",
+                "rows_removed": f"{removed}L",
+            }
+        )
+    return spark.range(1, numPartitions=1).select(fan_out(figures))
+
+
+def _content_digest(table: DataFrame) -> str:
+    """Changes with the table's rows, but not with their order or that of the columns."""
+    columns = sorted(quoted(name.lower()) for name in table.columns)
+    # The hash passes over a null, so it is told where the nulls are.
+    row_hash = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in columns)})"
+    count, total = table.selectExpr("count(*)", f"sum({widened(row_hash)})").first()
+    return f"{count} rows, {total}"
+
+
+def _rebuild(layers: Layers, warehouse: Warehouse, content: dict[str, str]) -> tuple[int, int]:
+    """Replace the stored rows of the layers' one year, and count the rows it gains and loses."""
+
+    def tally(fact: DataFrame, sign: int) -> DataFrame:
+        gain = named(gain=f"{sign} * {row_weight(fact)}")
+        return layers.in_years(fact).select(*FACT_SCHEMA.names, *gain)
+
+    tallies = []
+    if warehouse.fact.is_complete():
+        tallies.append(materialize(tally(warehouse.fact.read(FACT_SCHEMA), -1)))
+    tallies.append(tally(layers.store_year(warehouse, content=content), 1))
+    net = union_all(tallies).groupBy(*FACT_SCHEMA.names).agg(*named(gain="sum(gain)"))
+    return net.selectExpr(*(f"nvl(sum(greatest({sign}gain, 0)), 0)" for sign in "+-")).first()
+
+
 def load_vintage(
     spark: SparkSession,
     source: str,

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from blocklens.config import DEFAULT_MODEL, Model
 from blocklens.operators import reporting
+from blocklens.operators.summary import OUTCOME_MEANS
 from blocklens.plans.layers import Layers
 from blocklens.plans.marts import store_summary
 from blocklens.session import in_parallel
@@ -20,6 +23,7 @@ __all__ = [
     "outcomes_long",
     "vintage_change",
     "tier_disparity",
+    "compare_measures",
     "coverage_summary",
 ]
 
@@ -55,9 +59,15 @@ def baseline_table(
     return reporting.baseline_table(Layers(spark, source, model.for_years(year)).summary, year)
 
 
-def pivot_vintages(spark: SparkSession, source: str, *, model: Model = DEFAULT_MODEL) -> DataFrame:
+def pivot_vintages(
+    spark: SparkSession,
+    source: str,
+    *,
+    measures: Sequence[str] = reporting.CHARTED_MEASURES,
+    model: Model = DEFAULT_MODEL,
+) -> DataFrame:
     """Lay the summary out with a row per tier and a column per measure and year."""
-    return reporting.pivot_vintages(Layers(spark, source, model).summary, model.years)
+    return reporting.pivot_vintages(Layers(spark, source, model).summary, model.years, measures)
 
 
 def outcomes_long(
@@ -68,14 +78,38 @@ def outcomes_long(
     return reporting.outcomes_long(Layers(spark, source, model.for_years(year)).summary, year)
 
 
-def vintage_change(spark: SparkSession, source: str, *, model: Model = DEFAULT_MODEL) -> DataFrame:
+def vintage_change(
+    spark: SparkSession,
+    source: str,
+    *,
+    measures: Sequence[str] = reporting.TRACKED_MEASURES,
+    model: Model = DEFAULT_MODEL,
+) -> DataFrame:
     """Show how each summary measure moved from the year before, per tier and nationally."""
-    return reporting.vintage_change(Layers(spark, source, model).summary)
+    return reporting.vintage_change(Layers(spark, source, model).summary, measures)
 
 
-def tier_disparity(spark: SparkSession, source: str, *, model: Model = DEFAULT_MODEL) -> DataFrame:
+def tier_disparity(
+    spark: SparkSession,
+    source: str,
+    *,
+    measures: Sequence[str] = OUTCOME_MEANS,
+    model: Model = DEFAULT_MODEL,
+) -> DataFrame:
     """Compare the poorest with the richest tier on each outcome, per year."""
-    return reporting.tier_disparity(Layers(spark, source, model).summary, model.tiers)
+    return reporting.tier_disparity(Layers(spark, source, model).summary, model.tiers, measures)
+
+
+def compare_measures(
+    spark: SparkSession,
+    source: str,
+    *,
+    measures: Sequence[str] = reporting.COMPARED_MEASURES,
+    model: Model = DEFAULT_MODEL,
+) -> DataFrame:
+    """Compare any of the summary's measures between the years and against the richest tier."""
+    summary = Layers(spark, source, model.for_years(*model.compared_years)).summary
+    return reporting.compare_measures(summary, measures, model)
 
 
 def coverage_summary(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blocklens.config import DEFAULT_MODEL, DEFAULT_SEED, Model
-from blocklens.operators import distributions, income, inference, sampling_error
+from blocklens.operators import distributions, income, inequality, inference, sampling_error
 from blocklens.plans.layers import Layers
 
 __all__ = [
@@ -17,6 +17,8 @@ __all__ = [
     "bootstrap_tier_intervals",
     "score_margins",
     "significant_changes",
+    "outcome_concentration",
+    "small_area_rates",
 ]
 
 
@@ -82,3 +84,19 @@ def significant_changes(
     """Count how many changes of score between the first and last year exceed sampling error."""
     scores = score_margins(spark, source, model=model)
     return sampling_error.significant_changes(scores, *model.compared_years)
+
+
+def outcome_concentration(
+    spark: SparkSession, source: str, *, model: Model = DEFAULT_MODEL
+) -> DataFrame:
+    """Measure how strongly each outcome concentrates among people in poorer neighbourhoods."""
+    layers = Layers(spark, source, model)
+    return inequality.outcome_concentration(layers.fact, layers.topic_rows(model.insurance), model)
+
+
+def small_area_rates(
+    spark: SparkSession, source: str, *, model: Model = DEFAULT_MODEL
+) -> DataFrame:
+    """Steady the rates of small block groups by shrinking each toward its county's rate."""
+    layers = Layers(spark, source, model)
+    return inequality.small_area_rates(layers.labor, layers.health, model)

@@ -115,6 +115,32 @@ CASES = {
         ("Low Risk", "High Risk", 1, 1, 0, 0, 0),
         ("Low Risk", "Low Risk", 1, 0, 0, 0, 1),
     ],
+    "compare_measures": [
+        ("avg_adversity_score", TIER_1, 44.3, 53.5, 9.2, 20.8, 5.2, None),
+        ("avg_adversity_score", TIER_4, 8.5, 0, -8.5, -100, 1, None),
+    ],
+    "outcome_concentration": [
+        ("all", 2019, "rent", 5, 120, 500, -0.4),
+        ("all", 2019, "unemployment", 4, 45, 400, -0.25),
+        ("all", 2019, "uninsured", 5, 75, 500, -0.0667),
+    ],
+    "small_area_rates": [
+        (D, 2019, "rent", 0, 20, approx(0.95), approx(1)),
+        (E, 2019, "rent", 40, 20, approx(0.95), approx(39)),
+    ],
+    "tier_shock_effects": [
+        (TIER_1, "score_change", 2, 1, 13.75, 13.75, 0),
+        (TIER_4, "score_change", 1, 1, 0, None, None),
+    ],
+    "spatial_autocorrelation": [
+        (key, 2019, score, approx((133 - score) / 3), approx(moran / 416.6875), pattern)
+        for key, score, moran, pattern in [
+            (A, 50, -(16.75**2) / 3, "high-low"),
+            (B, 33, -(0.25**2) / 3, "low-high"),
+            (D, 0, -(33.25**2) / 3, "low-high"),
+            (E, 50, -(16.75**2) / 3, "high-low"),
+        ]
+    ],
 }
 # The rows that a case covers, where they are not those of 2019.
 COVERED = {
@@ -122,6 +148,10 @@ COVERED = {
     "high_risk_growth_breakdown": "true",
     "income_outcome_regression": "acs_year = 2019 AND outcome = 'unemployment_rate_pct'",
     "significant_changes": "true",
+    "compare_measures": "measure = 'avg_adversity_score'",
+    "outcome_concentration": "acs_year = 2019 AND area_code = 'all'",
+    "small_area_rates": "acs_year = 2019 AND outcome = 'rent' AND census_block_group > '02'",
+    "tier_shock_effects": "outcome = 'score_change'",
 }
 
 

@@ -17,7 +17,7 @@ from blocklens.errors import (
 )
 from blocklens.operators import summary
 from blocklens.operators.change import PROFILE_VALUES, merge_profile
-from blocklens.plans import ingest, marts, refresh, staging
+from blocklens.plans import catalog, ingest, marts, refresh, staging
 from blocklens.plans.layers import Layers
 from blocklens.sources.census import published_names
 from tests.census_data import golden_census
@@ -135,6 +135,39 @@ def test_tables_can_be_staged_from_a_catalog(spark, golden, tmp_path):
     assert_same(marts.scored_fact(spark, str(tmp_path)), specified("scored_fact", golden))
 
 
+def test_a_catalog_refresh_leaves_named_objects_that_outlast_the_source(spark, awkward, tmp_path):
+    spark.sql("CREATE DATABASE shared")
+    for name, published in published_names([2019, 2020], map_year=2020).items():
+        spark.catalog.createTable(f"shared.`{published}`", f"{awkward}/{name}.parquet")
+    for _ in range(2):
+        inventory = catalog.refresh_catalog(spark, "shared", target=str(tmp_path))
+    spark.sql("DROP DATABASE shared CASCADE")
+
+    assert inventory.count() == 17
+    for row in inventory.where("source_name IS NULL").collect():
+        expected = specified(row.object_name, awkward)
+        named = spark.table(f"{row.area}.{row.object_name}")
+        assert_same(named.select(expected.schema.names), expected)
+        assert row.object_type == {"staging": "view", "marts": "table"}[row.area]
+        assert (row.row_count, row.column_count) == expected.shape
+        assert row.null_cells == sum(column.null_count for column in expected.columns)
+
+
+def test_only_years_with_changed_rows_are_rebuilt(spark, tmp_path):
+    census, target = golden_census(), str(tmp_path / "warehouse")
+
+    def run():
+        source = census.write(tmp_path / "source")
+        moves = tuples(refresh.refresh_changed_years(spark, source, target=target))
+        assert_same(Layers(spark, target).stored_summary, specified("national_summary", source))
+        return moves
+
+    assert run() == [(2019, True, 6, 2, 6, 0), (2020, True, 2, 1, 2, 0)]
+    census.rows["cbg_b19_2019"].reverse()
+    census.rows["cbg_b23_2020"][0]["b23025e5"] = None
+    assert run() == [(2019, False, 6, 2, 0, 0), (2020, True, 2, 0, 1, 1)]
+
+
 def test_a_source_is_never_overwritten(spark, refreshed):
     with pytest.raises(UnsafeTargetError, match="area that this job replaces"):
         ingest.snapshot_tables(spark, f"{refreshed}/staging/", target=refreshed)
