@@ -67,7 +67,8 @@ def capture_histories(records: DataFrame) -> DataFrame:
     piece = StructType().add("key_range", "long").add("captures", ArrayType(captures.schema))
     placed = StructType(list(captures.schema)).add("key_range", "long").add("place", "long")
     pieces = captures.mapInArrow(cut_runs, piece)
-    merged = materialize(pieces.groupBy("key_range").applyInArrow(_merge_range, placed).drop("sort_key"))
+    in_ranges = pieces.groupBy("key_range").applyInArrow(_merge_range, placed)
+    merged = materialize(in_ranges.drop("sort_key"))
 
     earlier = "sum(count) OVER (ORDER BY key_range) - count AS earlier"
     ranges = materialize(merged.groupBy("key_range").count().selectExpr("key_range", earlier))
@@ -133,7 +134,7 @@ def merge_runs(runs: Sequence[Iterable[Item]]) -> Iterator[Item]:
 
 
 def _sort_key() -> Sql:
-    """Bytes that compare as the index is ordered. Numbers are hexadecimal, with the sign flipped."""
+    """Bytes that compare as the index is ordered. Numbers are in hex, with the sign flipped."""
     time, page, offset = (
         f"nvl(lpad(hex({number} ^ shiftleft(1L, 63)), 16, '0'), '')"
         for number in ("captured_at", "page_id", "offset")
@@ -144,7 +145,8 @@ def _sort_key() -> Sql:
 def _splitters(captures: DataFrame) -> list[bytes]:
     """Sort keys that cut the captures into ranges of about equal size, one key per range."""
     total = captures.count()
-    per_range = min(MAX_RANGE_CAPTURES, max(MIN_RANGE_CAPTURES, total // shuffle_partitions(captures)))
+    per_task = total // shuffle_partitions(captures)
+    per_range = min(MAX_RANGE_CAPTURES, max(MIN_RANGE_CAPTURES, per_task))
     sample = captures.select("sort_key").sample(min(1.0, _SAMPLE_PER_RANGE / per_range), seed=0)
     numbered = sample.orderBy("sort_key").withColumn("n", F.monotonically_increasing_id())
     return sorted(numbered.where(f"n % {_SAMPLE_PER_RANGE} = 0").toArrow()["sort_key"].to_pylist())

@@ -68,7 +68,7 @@ def bring_back(rows: DataFrame, original: DataFrame, *added: str) -> DataFrame:
 
 
 def portions(sizes: pa.Array, at_once: int) -> list[slice]:
-    """Consecutive rows whose sizes add up to about `at_once`, so that a task's memory stays small."""
+    """Consecutive rows whose sizes add up to about `at_once`, to keep a task's memory small."""
     _, firsts = np.unique(np.cumsum(sizes.fill_null(0).to_numpy()) // at_once, return_index=True)
     return [slice(first, end) for first, end in pairwise([*firsts.tolist(), len(sizes)])]
 

@@ -54,13 +54,14 @@ def _banded_distance(bound: int) -> Sql:
     matches = " | ".join(
         f"if(get(_rows, _j + {t - bound}) = _columns[_j], {2**t}L, 0L)" for t in range(width)
     )
+    carried = "((_equal & _was.rises) + _was.rises)"
     next_column = let(
         "named_struct("
         f"'rises', ((_level & _was.rises) | ~(shiftright(_level, 1) | _grows)) & {band},"
         " 'falls', shiftright(_level, 1) & _grows,"
         f" 'edits', _was.edits + 1 - int(getbit(_level, {bound} + _m - _n)))",
         _equal=matches,
-        _level=f"((((_equal & _was.rises) + _was.rises) ^ _was.rises) | _equal | _was.falls) & {band}",
+        _level=f"(({carried} ^ _was.rises) | _equal | _was.falls) & {band}",
         _grows="_was.falls | ~(_level | _was.rises)",
     )
     first_column = (

@@ -31,4 +31,5 @@ def lay_end_to_end(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     )
     local = named(local_start=f"sum(size) {within} - size", local_position=f"count(*) {within} - 1")
     places = named(start="size_before + local_start", position="rows_before + local_position")
-    return sliced.select("*", *local).join(F.broadcast(slices), SLICE).select(*rows.columns, *places)
+    placed = sliced.select("*", *local).join(F.broadcast(slices), SLICE)
+    return placed.select(*rows.columns, *places)

@@ -38,7 +38,7 @@ def dedup_lines(documents: DataFrame, max_edits: int = 2, min_length: int = 24)
     equal. The earlier line may itself be removed. Blank lines always stay.
 
     Adds `repeated_lines` and `similar_lines`, the numbers from 0 of the lines removed for either
-    reason, in place of any columns of those names. A null text stays null, and a text that loses all
+    reason, in place of any columns of those names. A null text stays null, and one that loses all
     its lines is empty. Rows with the same id and text are one document and get the same result;
     different texts under one id are ordered by a hash. No rows give no rows.
     """
@@ -68,7 +68,8 @@ def dedup_lines(documents: DataFrame, max_edits: int = 2, min_length: int = 24)
     )
 
     staying = "array_except(sequence(0, size(lines) - 1), repeated_lines || similar_lines)"
-    shortened = let(f"array_join(transform({staying}, n -> lines[n]), '\\n')", lines=lines_of("text"))
+    rejoined = f"array_join(transform({staying}, n -> lines[n]), '\\n')"
+    shortened = let(rejoined, lines=lines_of("text"))
     cleaned = join_lookup(rows, removals, list(ROW_KEY), ["text_key"], "left").withColumns(
         {
             "text": F.expr(f"if(repeated_lines IS NULL, text, {shortened})"),
@@ -129,7 +130,7 @@ def _substring_keys(width: Sql, max_edits: int, in_place: bool) -> Sql:
 
 
 def _similar_lines(rows: DataFrame, distinct: DataFrame, max_edits: int) -> DataFrame:
-    """The first `place` of every line that resembles one which appeared before, maybe repeatedly."""
+    """The first `place` of every line that resembles an earlier one. A place may be repeated."""
     index = distinct.selectExpr("explode(segments) AS key", "line_hash", "length")
     probes = distinct.selectExpr("explode(segments || other_probes) AS key", "line_hash", "length")
     crowded_keys = materialize(index.groupBy("key").count().where(f"count > {CROWD}"))
@@ -183,7 +184,9 @@ def _similar_in_crowds(lines: DataFrame, max_edits: int) -> DataFrame:
     never produces pairs.
     """
     classes = 2 * max_edits + 2
-    readings = ", ".join(f"xxhash64({n}, filter(codes, c -> c % {classes} = {n}))" for n in range(classes))
+    readings = ", ".join(
+        f"xxhash64({n}, filter(codes, c -> c % {classes} = {n}))" for n in range(classes)
+    )
     in_twos = ", ".join(
         f"xxhash64(readings[{m}], readings[{n}])" for m, n in combinations(range(classes), 2)
     )

@@ -91,7 +91,8 @@ def train_model(documents: DataFrame, training: Training = Training()) -> Langua
     network = WindowNetwork.untrained(training.shape, token_counts, training.seed)
     vocabulary = pa.array(common["word"][: len(known)].to_pylist(), pa.string())
     for epoch in range(training.epochs):
-        turn = f"{draw(training.seed + epoch, 'training', 'doc_id', 'text')} % {training.steps_per_epoch}"
+        lot = draw(training.seed + epoch, "training", "doc_id", "text")
+        turn = f"{lot} % {training.steps_per_epoch}"
         for step in range(training.steps_per_epoch):
             share = texts.where(f"{turn} = {step}").select("text")
             network = _train_step(share, network, vocabulary, training, epoch)
@@ -136,14 +137,15 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def _lowest_common_count(word_counts: DataFrame) -> int:
     """The lowest count that no more than `COMMON_WORDS` words reach."""
     reaching = "sum(count) OVER (ORDER BY n DESC) AS words"
-    too_low = word_counts.groupBy("n").count().selectExpr("n", reaching).where(f"words > {COMMON_WORDS}")
+    per_count = word_counts.groupBy("n").count().selectExpr("n", reaching)
+    too_low = per_count.where(f"words > {COMMON_WORDS}")
     return too_low.selectExpr("nvl(max(n), 0) + 1").first()[0]
 
 
 def _train_step(
     texts: DataFrame, network: WindowNetwork, vocabulary: pa.Array, training: Training, epoch: int
 ) -> WindowNetwork:
-    """The mean of the copies that the tasks train, each weighing as many as the tokens it learnt."""
+    """The mean of the copies that the tasks train, weighted by the tokens that each has learnt."""
     shape, start = network.shape, network.parameters
 
     def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,7 +162,7 @@ def _train_step(
                 copy.learn(windows.around(batch), tokens[batch], training.learning_rate)
             learnt += len(masked)
         if learnt:
-            pieces = [piece.tobytes() for piece in np.array_split(copy.parameters, _PARAMETER_PIECES)]
+            pieces = [part.tobytes() for part in np.array_split(copy.parameters, _PARAMETER_PIECES)]
             yield pa.record_batch(
                 {"piece": range(len(pieces)), "weight": [learnt] * len(pieces), "values": pieces}
             )
@@ -216,7 +218,8 @@ class _Windows:
 
     def __init__(self, tokens: np.ndarray, owners: np.ndarray, shape: Shape):
         self._places = np.arange(len(tokens)) + (owners + 1) * shape.reach
-        self._padded = np.full(self._places.max(initial=0) + shape.reach + 1, shape.tokens, np.int32)
+        length = self._places.max(initial=0) + shape.reach + 1
+        self._padded = np.full(length, shape.tokens, np.int32)
         self._padded[self._places] = tokens
         self._steps = np.r_[-shape.reach : 0, 1 : shape.reach + 1][:, None]
 

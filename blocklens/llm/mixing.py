@@ -74,9 +74,8 @@ def plan_mix(documents: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     Null is a source like any other. A null or blank text has no words, so nothing of it is taken.
     Repeated rows and null ids all count. Other columns are ignored, and no rows give no rows.
     """
-    sized = materialize(
-        documents.select("doc_id", "source", *named(_ROW_KEY, size=f"bigint(size({words_of('text')}))"))
-    )
+    words = f"bigint(size({words_of('text')}))"
+    sized = materialize(documents.select("doc_id", "source", *named(_ROW_KEY, size=words)))
     quotas = F.broadcast(_quota_table(sized, recipe))
     drawn = sized.join(quotas, F.expr("source <=> source_name")).select(
         *sized.columns, "source_no", *named(lot=draw(recipe.seed, "mix", *_ROW_KEY))
@@ -143,7 +142,7 @@ def sainte_lague(votes: Sequence[Fraction], limits: Sequence[int], seats: int) -
 
 
 def _quota_table(sized: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per source: its target, where its first block starts, and the words read by each shard's end."""
+    """Per source: its target, where its first block starts, and the words read after each shard."""
     most = MAX_QUOTAS // recipe.shards
     found = sized.groupBy("source").agg(F.sum("size")).limit(most + 1).collect()
     if len(found) > most:

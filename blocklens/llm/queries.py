@@ -26,7 +26,7 @@ from blocklens.sources.scratch import shared_folder
 
 
 def source_mix(spark: SparkSession, source: str) -> DataFrame:
-    """How many words of each document a mix of 150% takes, with sources weighing 5, 2, 1 in turn."""
+    """The words of each document that a mix of 150% takes, with sources weighing 5, 2 and 1."""
     plan = plan_mix(read_table(spark, source, "documents"))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "spans")
 
@@ -110,7 +110,9 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def bpe_round_trip(spark: SparkSession, source: str, tokenizer_file: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, source: str, tokenizer_file: str | None = None
+) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     tokenizer = load_tokenizer(tokenizer_file)
     encoded = bpe.encode(read_table(spark, source, "documents"), tokenizer)

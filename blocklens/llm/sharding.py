@@ -68,7 +68,7 @@ def assign_shards(documents: DataFrame, shards: int = 40) -> DataFrame:
 
 
 def minimax_cuts(boundaries: DataFrame, shards: int) -> list[int]:
-    """From 0 to the last `boundary` in `shards` steps, of which the longest is as short as can be."""
+    """From 0 to the last `boundary` in `shards` steps, with the longest as short as can be."""
     outline = _Outline(boundaries)
     while True:
         capacities = range(outline.total + 1)
@@ -121,7 +121,7 @@ class _Outline:
 
     def groups_above(self, size: int) -> dict[int, int]:
         """The sizes of the larger groups that span two stretches, by their ends."""
-        gaps = ((after.first, after.first - before.last) for before, after in pairwise(self._stretches))
+        gaps = ((late.first, late.first - early.last) for early, late in pairwise(self._stretches))
         return {end: gap for end, gap in gaps if gap > size}
 
     def zoom_in(self, points: Sequence[int]) -> None:

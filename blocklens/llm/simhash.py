@@ -50,7 +50,8 @@ def near_duplicate_groups(
     fingerprints = _fingerprints(F.col("text"), shingle_words).alias("fingerprint")
     keyed = documents.select("doc_id", "text", *named(ROW_KEY))
     rows = materialize(keyed.select("doc_id", fingerprints, *ROW_KEY))
-    points = materialize(rows.groupBy("fingerprint").agg(*named(first_id="min(doc_id)", n="count(*)")))
+    owners = named(first_id="min(doc_id)", n="count(*)")
+    points = materialize(rows.groupBy("fingerprint").agg(*owners))
 
     linked = connected_components(materialize(_spanning_links(points, max_distance)))
     shared = materialize(
@@ -59,7 +60,8 @@ def near_duplicate_groups(
         .select("fingerprint", "first_id", *named(group_key="nvl(component, fingerprint)"))
     )
     leaders = materialize(shared.groupBy("group_key").agg(*named(component_id="min(first_id)")))
-    labels = materialize(join_lookup(shared.drop("first_id"), leaders, ["group_key"], ["fingerprint"]))
+    members = shared.drop("first_id")
+    labels = materialize(join_lookup(members, leaders, ["group_key"], ["fingerprint"]))
     return join_lookup(rows, labels, ["fingerprint"], ["text_key"], "left").select(
         "doc_id",
         "fingerprint",
@@ -148,7 +150,7 @@ def _spanning_links(points: DataFrame, radius: int) -> DataFrame:
 
 
 def _join_sets(members: np.ndarray, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """For each of the sorted members, the index of the first member that the pairs connect it to."""
+    """For each of the sorted members, the index of the first one that the pairs connect it to."""
     parent = np.arange(len(members))
 
     def find(nodes: np.ndarray) -> np.ndarray:

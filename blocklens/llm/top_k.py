@@ -42,7 +42,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataFrame:
 
     Both inputs are as `quantize` returns them. A query does not find rows with its own id, and ties
     go to the smaller `vec_id`. A shorter vector counts as padded with zeros, and a score beyond 64
-    bits is held at that limit. A repeated candidate is found as often as it occurs, a repeated query
+    bits is held at that limit. A candidate is found as often as it occurs, a repeated query
     is asked once, and different queries with one id share a ranking. Other columns are ignored.
     """
     if k < 1:
@@ -55,6 +55,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataFrame:
 
     def tiled(rows: DataFrame, query_block: Sql, candidate_block: Sql):
         tile = named(query_block=query_block, candidate_block=candidate_block)
+        # Both sides may stem from one table, and `toDF` gives each its own columns.
         return rows.toDF(*rows.columns).select("*", *tile).groupBy("query_block", "candidate_block")
 
     def search(query_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:

@@ -32,7 +32,9 @@ class Split(NamedTuple):
         return points[distances < self.edge + self.radius], points[distances >= self.edge]
 
 
-def grow(points: np.ndarray, radius: int, leaf_points: int) -> Iterator[tuple[int, Split | np.ndarray]]:
+def grow(
+    points: np.ndarray, radius: int, leaf_points: int
+) -> Iterator[tuple[int, Split | np.ndarray]]:
     """Each node with its split, or its points if it is a leaf. Node `n` has `2n` and `2n + 1`."""
     generator = np.random.default_rng(0)
     pending = [(1, points)]

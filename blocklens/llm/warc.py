@@ -54,7 +54,7 @@ def write_archives(
     response and the others revisit it. Rows that tie for the largest id are all responses, and null
     is the smallest id. `captured_at` is an expression for the time; where it is null, 1970 begins.
 
-    A null `html` is an empty payload. An empty URL counts as null, and spaces and control characters
+    A null `html` is an empty payload. An empty URL counts as null. Spaces and control characters
     in one are percent-encoded. Other columns are ignored. No rows give one empty archive.
     """
     utc = f"convert_timezone('UTC', nvl(timestamp({captured_at}), timestamp_seconds(0)))"

@@ -108,7 +108,9 @@ class WindowNetwork:
         logits -= logits.max(axis=0)
         return logits
 
-    def _softmaxes(self, targets: np.ndarray) -> Iterator[tuple[int, np.ndarray | slice, np.ndarray]]:
+    def _softmaxes(
+        self, targets: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray | slice, np.ndarray]]:
         """Each softmax that the targets pass through, with its examples and their right answers."""
         classes, members = np.divmod(targets, self.shape.classes)
         yield self.shape.classes, slice(None), classes

@@ -27,7 +27,8 @@ ODD_TEXTS = [
 
 # Names that the operators use within themselves or for their results.
 CLASHING_NAMES = (
-    *"size start position slice digest shard slot count copies key line lines line_no words".split(),
+    *"size start position slice digest shard slot count copies key".split(),
+    *"line lines line_no words".split(),
     *"id_key text_key other_columns fingerprint component_id kept n_words n_tokens ids".split(),
     *"repeated_lines taken target salt salts block weights payload col".split(),
     "a.b `c`",

@@ -59,7 +59,8 @@ def test_the_banded_distance_is_the_edit_distance(spark, bound):
     for _ in range(1500):
         alphabet = generator.choice(["ab", "abcé🙂 "])
         text = "".join(generator.choices(alphabet, k=generator.choice([0, 1, 3, 9, 20, 70])))
-        pairs.append((text, mistyped(text, generator.randint(0, 2 * bound + 2), generator, alphabet)))
+        edits = generator.randint(0, 2 * bound + 2)
+        pairs.append((text, mistyped(text, edits, generator, alphabet)))
     found = frame(spark, "a string, b string", pairs).select(
         "a", "b", F.expr(bounded_edit_distance("a", "b", bound)).alias("edits")
     )

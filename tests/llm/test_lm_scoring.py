@@ -56,7 +56,8 @@ def model(spark, corpus):
 def test_held_out_text_is_predicted_far_better_than_its_shuffled_words(spark, model):
     text = patterned(seed=-1_000, words=2_000)
     shuffled = " ".join(random.Random(1).sample(text.split(), 2_000))
-    natural, scrambled = score_documents(documents(spark, [text, shuffled]), model).sort("doc_id").collect()
+    scores = score_documents(documents(spark, [text, shuffled]), model)
+    natural, scrambled = scores.sort("doc_id").collect()
     assert natural.perplexity < 3 and scrambled.perplexity > 20
 
 
@@ -90,7 +91,8 @@ def test_training_again_gives_the_same_network(spark, corpus, model):
 
 
 def test_odd_long_and_repeated_rows(spark):
-    rows = [*enumerate(ODD_TEXTS), (None, "Hello, WORLD."), (None, "hello , world ."), (50, prose(1, 48_000))]
+    rows = [*enumerate(ODD_TEXTS), (50, prose(1, 48_000))]
+    rows += [(None, "Hello, WORLD."), (None, "hello , world .")]
     table = with_clashing_columns(documents(spark, rows))
     scores = score_documents(table, train_model(table, TRAINING)).sort("doc_id").collect()
     assert len(scores) == len(rows)

@@ -40,7 +40,7 @@ def rows():
 
 def test_sources_get_their_targets_in_every_shard(spark, rows, as_on_a_cluster):
     plan = plan_mix(documents(spark, rows), Recipe(shards=4, min_blocks=100)).collect()
-    # Of 30,000 words, B (weight 5) and null (2) stop at twice their size; a (2) and é (1) share the rest.
+    # B and null stop at twice their size, and a and é share the rest of 30,000 words 2 to 1.
     targets = {"B": 2_000, "a": 16_000, "é": 8_000, "ü": 0, None: 4_000}
     assert {row.source: row.target for row in plan} == targets
     assert sorted(row.doc_id for row in plan) == [row[0] for row in rows]
@@ -52,7 +52,7 @@ def test_sources_get_their_targets_in_every_shard(spark, rows, as_on_a_cluster):
         assert row.taken == uses.total()
         for span in row.spans:
             quotas[row.source, span.shard] += span.words
-    assert quotas == {(s, n): target / 4 for s, target in targets.items() if target for n in range(4)}
+    assert quotas == {(s, n): words / 4 for s, words in targets.items() if words for n in range(4)}
 
 
 def test_the_seed_alone_decides_which_documents_are_taken(spark, rows):

@@ -42,7 +42,8 @@ def test_a_stage_copes_with_odd_rows_and_keeps_extra_columns(spark, name):
     assert result.count() > 0
     if name != "bpe_encoding":
         assert result.dtypes == table.dtypes
-        assert tuples(result.select("kept", "repeated_lines", "other_columns").distinct()) == [("extra",) * 3]
+        extras = result.select("kept", "repeated_lines", "other_columns")
+        assert tuples(extras.distinct()) == [("extra",) * 3]
         assert result.where("n_chars != length(text)").isEmpty()
 
 

@@ -28,7 +28,9 @@ def brute_force(texts, max_distance):
     return sorted((n, f"{prints[n]:016x}", min(groups[n])) for n in texts)
 
 
-@pytest.mark.parametrize("text", [*ODD_TEXTS, "a b c d", "a b c a b c a b c", prose(1, 70_000)], ids=lambda _: "")
+@pytest.mark.parametrize(
+    "text", [*ODD_TEXTS, "a b c d", "a b c a b c a b c", pytest.param(prose(1, 70_000), id="long")]
+)
 def test_fingerprints_follow_their_definition(text):
     assert fingerprint((text or "").encode(), 3) == plain_fingerprint(text)
 
@@ -43,7 +45,8 @@ def test_the_tree_finds_exactly_the_close_pairs(monkeypatch, radius):
         flips = generator.integers(2, size=len(points), dtype=np.uint64)
         points ^= flips << generator.integers(64, size=len(points), dtype=np.uint64)
     points = np.unique(points)
-    found = {frozenset(pair) for ends in vantage_tree.close_pairs(points, radius) for pair in zip(*ends)}
+    batches = vantage_tree.close_pairs(points, radius)
+    found = {frozenset(pair) for ends in batches for pair in zip(*ends)}
     close = np.argwhere(np.bitwise_count(points[:, None] ^ points) <= radius)
     assert found == {frozenset(points[pair]) for pair in close if pair[0] != pair[1]}
 

@@ -39,8 +39,10 @@ def test_other_kinds_of_tokenizer_are_refused(name):
         load_tokenizer(str(Path(os.environ["TOKENIZER_DIR"], name)))
 
 
-@pytest.mark.parametrize("limits", [{}, {"table_entries": 9, "cache_entries": 50, "sample_documents": 20}])
-def test_counts_are_the_tokenizers_whatever_the_tiers_hold(spark, tokenizer, rows, configure, limits):
+@pytest.mark.parametrize(
+    "limits", [{}, {"table_entries": 9, "cache_entries": 50, "sample_documents": 20}]
+)
+def test_counts_are_exact_whatever_the_tiers_hold(spark, tokenizer, rows, configure, limits):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "25"})
     counted = count_tokens(with_clashing_columns(documents(spark, rows)), tokenizer, **limits)
     found = tuples(counted.select("text", "n_tokens"))
@@ -52,7 +54,7 @@ def test_counting_shuffles_nothing(spark, small, small_texts, tokenizer):
     counted = queries.token_counts(spark, small)
     assert "Exchange" not in executed_plan(counted)
     lengths = {n: len(ids_of(tokenizer, text)) for n, text in small_texts.items()}
-    expected = [(n, len(text.encode()), lengths[n], lengths[n] > 512) for n, text in small_texts.items()]
+    expected = [(n, len(small_texts[n].encode()), size, size > 512) for n, size in lengths.items()]
     assert tuples(counted) == sorted(expected)
 
 

@@ -26,7 +26,8 @@ def test_blocks_merge_to_the_brute_force_ranking(spark, monkeypatch, density):
 
     def vector():
         length = generator.choice([0, 5, 12, 12, 12, 12])
-        return [generator.choice([-2, -1, 1, 2]) * (generator.random() < density) for _ in range(length)]
+        weights = generator.choices([-2, -1, 1, 2], k=length)
+        return [weight * (generator.random() < density) for weight in weights]
 
     rows = [(n, vector()) for n in range(-50, 150)]
     asked = rows[::7]
@@ -36,7 +37,8 @@ def test_blocks_merge_to_the_brute_force_ranking(spark, monkeypatch, density):
 
 
 def test_huge_scores_are_exact_or_held_at_the_limit(spark):
-    rows = [(0, [2**40, 2**40, 1]), (1, [2**40, -(2**40), 7]), (2, [2**40, 0, 0]), (3, [2**20, 0, 1])]
+    huge = 2**40
+    rows = [(0, [huge, huge, 1]), (1, [huge, -huge, 7]), (2, [huge, 0, 0]), (3, [2**20, 0, 1])]
     found = search.top_k(frame(spark, WEIGHTS, rows[:1]), frame(spark, WEIGHTS, rows))
     assert tuples(found) == [(0, 1, 2, 2**63 - 1), (0, 2, 3, 2**60 + 1), (0, 3, 1, 7)]
 
@@ -52,7 +54,7 @@ def test_unusable_vectors_take_no_part(spark):
 
 def test_no_queries_or_no_candidates_give_no_rows(spark):
     none, one = frame(spark, WEIGHTS, []), frame(spark, WEIGHTS, [(1, [1])])
-    assert [search.top_k(*sides).count() for sides in ((none, one), (one, none), (one, one))] == [0] * 3
+    assert all(search.top_k(*sides).isEmpty() for sides in ((none, one), (one, none), (one, one)))
 
 
 def test_the_query_agrees_with_its_sql(spark, sample):

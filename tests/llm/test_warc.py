@@ -43,11 +43,13 @@ def test_pages_come_back_from_standard_archives(spark, tmp_path, as_on_a_cluster
     payloads = {page_id: (html or "").encode() for page_id, _, html in ODD_PAGES}
     for record in records:
         payload, revisit = payloads[record.page_id], record.page_id in (1, None)
-        assert (record.payload_bytes, record.payload_digest) == (len(payload), sha1(payload).hexdigest())
+        assert record.payload_bytes == len(payload)
+        assert record.payload_digest == sha1(payload).hexdigest()
         expected = ("revisit", 7, None) if revisit else ("response", None, payload)
         assert (record.record_type, record.refers_to, record.payload) == expected
     urls = {record.page_id: record.url for record in records}
-    assert [urls[n] for n in (None, 2, 3)] == [None, None, "http://a.example/ä%20b%0D%0AWARC-Type:%20revisit"]
+    assert urls[None] is None and urls[2] is None
+    assert urls[3] == "http://a.example/ä%20b%0D%0AWARC-Type:%20revisit"
 
     def header(page_id):
         record = next(record for record in records if record.page_id == page_id)
@@ -96,7 +98,8 @@ def test_url_keys_ignore_what_does_not_change_the_page(spark):
 def test_histories_are_in_global_order_though_one_url_spans_many_ranges(
     spark, tmp_path, monkeypatch, configure, as_on_a_cluster
 ):
-    configure({"spark.sql.session.timeZone": "Asia/Tokyo", "spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
+    configure({"spark.sql.session.timeZone": "Asia/Tokyo"})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
     monkeypatch.setattr(capture_index, "MAX_RANGE_CAPTURES", 50)
     monkeypatch.setattr(capture_index, "RUN_CAPTURES", 30)
     generator = random.Random(1)
@@ -124,4 +127,5 @@ def test_the_query_agrees_with_its_sql(spark, tmp_path, rows):
     with duckdb.connect() as db:
         db.read_parquet(f"{tmp_path}/pages.parquet/*.parquet").create_view("pages")
         expected = db.sql(queries.ARCHIVE_RECORDS_SQL).to_arrow_table()
-    assert_same(queries.archive_round_trip(spark, str(tmp_path)).select(expected.schema.names), expected)
+    records = queries.archive_round_trip(spark, str(tmp_path))
+    assert_same(records.select(expected.schema.names), expected)
