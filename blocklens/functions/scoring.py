@@ -62,7 +62,7 @@ def _whole_factors(scoring: Scoring) -> tuple[dict[str, int], int]:
 def _weighted_score(factors: Mapping[str, Sql], largest_total: int, denominator: int) -> Sql:
     """In 64 bits where the rates are small enough for factors adding up to `largest_total`."""
     ordinary = " + ".join(
-        f"{factor} * coalesce({to_units(rate, RATE_PLACES)}, 0L)" for rate, factor in factors.items()
+        f"{factor} * nvl({to_units(rate, RATE_PLACES)}, 0L)" for rate, factor in factors.items()
     )
     extreme = " + ".join(f"{factor} * {_wide_units(rate)}" for rate, factor in factors.items())
     limit = largest_numerator(SCORE_PLACES) // max(largest_total, 1) // 10**RATE_PLACES

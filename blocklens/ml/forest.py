@@ -88,7 +88,8 @@ def _fit(balanced: DataFrame, settings: ForestSettings, seed: int) -> Forest:
     if total:
         # Bagging draws row by row within each partition, so the layout is fixed first.
         spread = balanced.repartition(-(-total // ROWS_PER_PARTITION), *GRAIN, "gap")
-        rows = spread.select(*FEATURES, *named(label=LABEL)).sortWithinPartitions(*FEATURES, "label")
+        labelled = spread.select(*FEATURES, *named(label=LABEL))
+        rows = labelled.sortWithinPartitions(*FEATURES, "label")
     else:
         log.warning("There are no training rows, so the forest will give every row even odds")
         even_odds = named(dict.fromkeys(FEATURES, "0D"), label="double(id)")

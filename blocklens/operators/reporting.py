@@ -144,7 +144,7 @@ def tier_disparity(
 def compare_measures(
     summary: DataFrame, measures: Sequence[str] = COMPARED_MEASURES, model: Model = DEFAULT_MODEL
 ) -> DataFrame:
-    """Each measure and tier in the first and last year, with its change and ratio to the richest."""
+    """Each measure and tier in both compared years, with its change and ratio to the richest."""
     years = model.compared_years
     before, after = (f"value_{year}" for year in years)
     values = {f"value_{year}": f"max(value) FILTER (WHERE {YEAR} = {year})" for year in years}

@@ -53,7 +53,8 @@ class Location:
     def rename(self, name: str) -> None:
         """Give this file or folder a name that nothing beside it has yet."""
         sibling = Location(self.spark, f"{self.path.rstrip('/').rpartition('/')[0]}/{name}")
-        if sibling.exists() or not self._file_system.rename(self._hadoop_path, sibling._hadoop_path):
+        paths = self._hadoop_path, sibling._hadoop_path
+        if sibling.exists() or not self._file_system.rename(*paths):
             raise OSError(f"Cannot rename {self.path} to {name}")
 
     def child_names(self) -> list[str]:

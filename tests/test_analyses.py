@@ -20,7 +20,7 @@ def test_neighbours_are_the_nearest_on_the_globe(spark, awkward, fact):
     found = JOBS["spatial_autocorrelation"](spark, awkward).toPandas().sort_values(GRAIN)
     placed = fact[fact.latitude.between(-90, 90) & fact.longitude.between(-180, 180)]
     for year, rows in placed.groupby("acs_year"):
-        lat, lon = (np.radians(rows[axis].to_numpy())[:, None] for axis in ("latitude", "longitude"))
+        lat, lon = (np.radians(rows[[axis]].to_numpy()) for axis in ("latitude", "longitude"))
         across = np.cos(lat) * np.cos(lat.T) * np.sin((lon - lon.T) / 2) ** 2
         haversines = np.sin((lat - lat.T) / 2) ** 2 + across + 9 * np.eye(len(rows))
         scores = rows.adversity_score.to_numpy()

@@ -25,4 +25,5 @@ def test_an_extreme_cell_neither_stops_nor_corrupts_the_fact(spark, configure, t
         (2e13, 22_000_000_000_033.5, "High Risk"),
     ]
     drivers = sensitivity.score_drivers(spark, source).where("adversity_score > 100")
-    assert tuples(drivers.select("unemployment_points", "main_driver")) == [(2.2e13, "unemployment")]
+    points = drivers.select("unemployment_points", "main_driver")
+    assert tuples(points) == [(2.2e13, "unemployment")]
