@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from blocklens.functions.sql import named
+from blocklens.functions.sql import Sql, named
 from blocklens.llm.documents import portions, shuffle_partitions
 from blocklens.llm.tokenizer import encode_words, pre_tokens
+from blocklens.sources.scratch import materialize
 
 MAX_BLOCK_BYTES = 12 * 2**20
 MIN_BLOCK_BYTES = 2**20
@@ -47,13 +48,7 @@ def encode(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     and repeated rows are all returned. Other columns are ignored, and no rows give no rows.
     """
     encoder = documents.sparkSession.sparkContext.broadcast(tokenizer)
-    total = documents.selectExpr("nvl(sum(nvl(octet_length(text), 0) + 32L), 1)").first()[0]
-    block_bytes = min(MAX_BLOCK_BYTES, max(MIN_BLOCK_BYTES, total // shuffle_partitions(documents)))
-    parts = -(-total // block_bytes)
-
-    @F.arrow_udf("binary")
-    def compress(word_lists: pa.Array) -> pa.Array:
-        return _compress(words.as_py() for words in word_lists)
+    rows, parts = words_in_blocks(documents)
 
     def request(block: pa.Table) -> pa.Table:
         return _request_words(block, parts)
@@ -61,11 +56,7 @@ def encode(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     def answer(requests: pa.Table) -> pa.Table:
         return _answer_requests(requests, encoder.value)
 
-    words = f"binary(array_join({pre_tokens('text')}, string(X'{_BETWEEN_WORDS.hex()}')))"
-    blocks = documents.select(
-        *named(block=f"pmod(xxhash64(doc_id, text), {parts})", doc_id="bigint(doc_id)"),
-        compress(F.expr(words)).alias("words"),
-    ).groupBy("block")
+    blocks = rows.groupBy("block")
     requests = blocks.applyInArrow(request, "part long, block long, words binary")
     answers = requests.groupBy("part").applyInArrow(answer, "block long, words binary, ids binary")
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(
@@ -73,6 +64,37 @@ def encode(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     )
 
 
+def words_in_blocks(documents: DataFrame) -> tuple[DataFrame, int]:
+    """Each row's `block`, `doc_id` and compressed `words`, and the number of blocks.
+
+    A row's content decides its block, so a task that runs again deals its rows alike. If the
+    repeats of one row would overfill a block, rows are dealt by position instead, and stored.
+    """
+    contents = documents.groupBy(F.xxhash64("doc_id", "text")).agg(
+        *named(size="max(nvl(octet_length(text), 0) + 32L)", copies="count(*)")
+    )
+    total, in_repeats = contents.selectExpr(
+        "nvl(sum(size * copies), 1)", "nvl(max(size * (copies - 1)), 0)"
+    ).first()
+    block_bytes = min(MAX_BLOCK_BYTES, max(MIN_BLOCK_BYTES, total // shuffle_partitions(documents)))
+    blocks = -(-total // block_bytes)
+
+    @F.arrow_udf("binary")
+    def compress(word_lists: pa.Array) -> pa.Array:
+        return _compress(words.as_py() for words in word_lists)
+
+    def dealt_by(lot: Sql) -> DataFrame:
+        words = f"binary(array_join({pre_tokens('text')}, string(X'{_BETWEEN_WORDS.hex()}')))"
+        return documents.select(
+            *named(block=f"pmod(xxhash64({lot}), {blocks})", doc_id="bigint(doc_id)"),
+            compress(F.expr(words)).alias("words"),
+        )
+
+    if in_repeats > block_bytes // 2:
+        return materialize(dealt_by("monotonically_increasing_id()")), blocks
+    return dealt_by("doc_id, text"), blocks
+
+
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Every row with `decoded`, the text of its `ids`, in place of any column of that name.
 

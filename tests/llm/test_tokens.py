@@ -66,6 +66,17 @@ def test_ids_are_the_tokenizers_and_decode_to_the_text(spark, tokenizer, rows, m
     assert sorted(tuples(bpe.decode(encoded, tokenizer)), key=repr) == sorted(expected, key=repr)
 
 
+@pytest.mark.parametrize("repeated", [(7, prose(7, 30)), (None, None)])
+def test_the_repeats_of_one_row_are_shared_among_blocks(spark, tokenizer, monkeypatch, repeated):
+    monkeypatch.setattr(bpe, "MAX_BLOCK_BYTES", 8_000)
+    rows = [*((n, prose(n, 30)) for n in range(200)), *[repeated] * 1000]
+    table = documents(spark, rows)
+    dealt, _ = bpe.words_in_blocks(table)
+    assert max(size for _, size in dealt.groupBy("block").count().collect()) < 200
+    expected = [(n, ids_of(tokenizer, text)) for n, text in rows]
+    assert sorted(tuples(bpe.encode(table, tokenizer)), key=repr) == sorted(expected, key=repr)
+
+
 def test_any_ids_decode_as_the_tokenizer_has_it(spark, tokenizer):
     generator = random.Random(1)
     lists = [generator.choices(range(300), k=6) for _ in range(500)]
