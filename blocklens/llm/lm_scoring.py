@@ -24,6 +24,7 @@ from blocklens.functions.draws import draw
 from blocklens.functions.sql import named
 from blocklens.llm.documents import portions
 from blocklens.llm.window_network import Shape, WindowNetwork
+from blocklens.operators.joins import salted_join
 from blocklens.sources.scratch import materialize
 
 # So many of the commonest words, of up to so many bytes, are broadcast. The rest are joined.
@@ -119,10 +120,11 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
         .mapInArrow(score, schema)
         .withColumn("row_no", F.monotonically_increasing_id())
     )
+    # A word that is too long to broadcast, or rare in the model's corpus, can still fill this one.
+    uses = scored.selectExpr("row_no", "explode(uncommon) AS word")
     # So far every uncommon word counts as seen once. Decimals make the sum independent of order.
     corrections = (
-        scored.selectExpr("row_no", "explode(uncommon) AS word")
-        .join(model.word_counts.where("n > 1").hint("shuffle_hash"), "word")
+        salted_join(uses, model.word_counts.where("n > 1"), ["word"], spread_by=["row_no"])
         .groupBy("row_no")
         .agg(*named(correction="double(sum(CAST(ln(n) AS DECIMAL(8, 6))))"))
     )

@@ -1,5 +1,6 @@
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -9,6 +10,7 @@ from blocklens.llm import lm_scoring, queries
 from blocklens.llm.lm_scoring import Training, score_documents, train_model
 from blocklens.llm.window_network import Shape, WindowNetwork
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.support import executed_plan
 
 SHAPE = Shape(reach=2, hidden=8, classes=5)
 TRAINING = Training(SHAPE, steps_per_epoch=2, mask_rate=0.5, batch_tokens=64)
@@ -85,6 +87,15 @@ def test_a_score_is_the_sum_over_all_tokens_given_both_sides(spark, corpus, mode
         assert row.log_likelihood == pytest.approx(plain_score(words), rel=1e-4)
 
 
+def test_a_rare_word_that_fills_the_scored_texts_is_salted(spark, model, as_on_a_cluster):
+    common = set(model.common_words["word"].to_pylist())
+    n, word = max((n, word) for word, n in model.word_counts.collect() if word not in common)
+    scores = score_documents(documents(spark, ["unseen " * 5, *[f"{word} " * 5] * 100]), model)
+    assert n > 1 and re.search(r"Join \[word#\d+, salt#", executed_plan(scores))
+    unseen, *seen = (row.log_likelihood for row in scores.sort("doc_id").collect())
+    assert seen == pytest.approx([unseen + 5 * math.log(n)] * 100, rel=1e-4)
+
+
 def test_training_again_gives_the_same_network(spark, corpus, model):
     again = train_model(documents(spark, corpus), TRAINING)
     assert np.array_equal(again.network.parameters, model.network.parameters)
