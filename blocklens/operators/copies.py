@@ -10,9 +10,9 @@ This rests on the source's guarantee that rows with the same key are equal in ev
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from blocklens.config import GRAIN
 from blocklens.functions.sql import Sql, named, quoted
@@ -69,6 +69,21 @@ def expand_copies(rows: DataFrame) -> DataFrame:
     return number_copies(rows).drop("copy_no") if COPIES in rows.columns else rows
 
 
+def expand_in_parts(rows: DataFrame) -> Iterator[DataFrame]:
+    """The plain form of a counted frame, for a writer that stores each part before the next.
+
+    The first part has each row's first chunk of copies, and needs no shuffle. Only if writing it
+    meets a row with more copies does a second part follow, which spreads the rest over the cluster.
+    """
+    seen = Observation()
+    first_chunk = f"explode(sequence(1L, least({COPIES}, {COPIES_PER_CHUNK}L))) AS copy_no"
+    watched = rows.observe(seen, *named(most=f"max({COPIES})"))
+    yield watched.selectExpr("*", first_chunk).drop(COPIES, "copy_no")
+    if (seen.get.get("most") or 0) > COPIES_PER_CHUNK:
+        rest = rows.withColumn(COPIES, rows[COPIES] - COPIES_PER_CHUNK)
+        yield expand_copies(rest.where(f"{COPIES} > 0"))
+
+
 def number_copies(rows: DataFrame) -> DataFrame:
     """Every row of a counted frame as often as it was counted, with `copy_no` from 1.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from blocklens.config import DEFAULT_MODEL, YEAR, Model, Topic
 from blocklens.operators import staging
-from blocklens.operators.copies import expand_copies
+from blocklens.operators.copies import expand_copies, expand_in_parts
 from blocklens.operators.fact import FACT_SCHEMA, scored_fact
 from blocklens.operators.summary import national_summary
 from blocklens.session import in_parallel
@@ -131,9 +131,9 @@ class Layers:
 
     def store_fact(self, warehouse: Warehouse) -> DataFrame:
         """Build the fact, replace the warehouse's with it, and return the stored rows."""
-        rows = expand_copies(self.build_fact())
+        parts = expand_in_parts(self.build_fact())
         inputs = {year: self.inputs_of(year, warehouse) for year in self.model.years}
-        stored = warehouse.fact.replace(rows, [YEAR], self.model.fact_settings())
+        stored = warehouse.fact.replace_in_parts(parts, [YEAR], self.model.fact_settings())
         for year, own in inputs.items():
             warehouse.record_build(year, own | {"source": self.census.folder.uri})
         return stored

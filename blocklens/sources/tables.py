@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -17,6 +17,7 @@ _MARKER = "_SUCCESS"
 _BEING_REPLACED = "being replaced"
 _VERSION = "_VERSION"
 _BATCHES = "_BATCHES"
+_WITHOUT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 @dataclass(frozen=True)
@@ -61,11 +62,19 @@ class Table:
         self, rows: DataFrame, partition_by: Sequence[str] = (), settings: str = ""
     ) -> DataFrame:
         """Store `rows` in place of any earlier content, and return them as stored."""
+        return self.replace_in_parts([rows], partition_by, settings)
+
+    def replace_in_parts(
+        self, parts: Iterable[DataFrame], partition_by: Sequence[str] = (), settings: str = ""
+    ) -> DataFrame:
+        """As `replace`, with one or more parts written in turn. The last one finishes the table."""
         if self.is_complete():
             # Spark clears the old files in no fixed order, so the marker could outlast some.
             self._marker.write_text(_BEING_REPLACED)
-        writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.location.path, mode="overwrite", partitionBy=list(partition_by))
+        for written, rows in enumerate(parts):
+            writer = rows.write.options(partitionOverwriteMode="static", **_WITHOUT_MARKER)
+            mode = "append" if written else "overwrite"
+            writer.parquet(self.location.path, mode=mode, partitionBy=list(partition_by))
         self._marker.write_text(settings)
         return self.read(rows.schema)
 

@@ -6,10 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from blocklens.cli import JOBS
-from blocklens.operators.copies import number_copies
+from blocklens.operators.copies import COPIES_PER_CHUNK, expand_in_parts, number_copies
 from blocklens.plans.layers import Layers
+from blocklens.sources.filesystem import Location
+from blocklens.sources.tables import Table
 from tests.census_data import awkward_census
-from tests.support import assert_same, executed_plan, frame, specified
+from tests.support import assert_same, executed_plan, frame, specified, tuples
+
+COUNTED = "census_block_group string, acs_year int, copies long"
 
 
 def test_the_fact_shuffles_each_table_once_and_broadcasts_only_the_counties(spark, sample):
@@ -46,13 +50,38 @@ def test_a_lookup_that_is_too_large_is_not_broadcast(spark, sample, as_on_a_clus
 
 
 def test_the_copies_of_one_row_are_expanded_by_many_tasks(spark, as_on_a_cluster):
-    schema = "census_block_group string, acs_year int, copies long"
-    copies = number_copies(frame(spark, schema, [("a", 2019, 1_000_001)]))
+    copies = number_copies(frame(spark, COUNTED, [("a", 2019, 1_000_001)]))
     sizes = [size for _, size in copies.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == copies.select("copy_no").distinct().count() == 1_000_001
     assert max(sizes) < 250_000
 
 
+def test_storing_the_fact_adds_no_shuffle(spark, sample):
+    first_part = next(expand_in_parts(Layers(spark, sample).fact))
+    assert executed_plan(first_part).count("Exchange hashpartitioning") == 5
+
+
+@pytest.mark.parametrize("beyond", [0, 1, 2 * COPIES_PER_CHUNK + 1])
+def test_copies_beyond_the_first_chunk_are_all_stored(spark, tmp_path, beyond):
+    counted = [("a", 2019, COPIES_PER_CHUNK + beyond), ("b", 2019, 1), ("b", 2020, 3)]
+    parts = expand_in_parts(frame(spark, COUNTED, counted))
+    stored = Table(Location(spark, str(tmp_path / "fact"))).replace_in_parts(parts, ["acs_year"])
+    assert tuples(stored.groupBy(*stored.columns).count()) == counted
+
+
+def test_a_table_stopped_between_its_parts_is_not_finished(spark, tmp_path):
+    def stopped_after_one():
+        yield spark.range(3)
+        raise InterruptedError
+
+    table = Table(Location(spark, str(tmp_path / "fact")))
+    table.replace(spark.range(5))
+    with pytest.raises(InterruptedError):
+        table.replace_in_parts(stopped_after_one())
+    assert not table.is_complete()
+    assert table.replace_in_parts([spark.range(3), spark.range(4)]).count() == 7
+
+
 @pytest.mark.parametrize("job", ["oversample_minority", "bootstrap_tier_intervals"])
 def test_random_results_are_recomputed_alike_after_an_executor_is_lost(spark, sample, job):
     result = JOBS[job](spark, sample)
