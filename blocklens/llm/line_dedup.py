@@ -24,6 +24,8 @@ from blocklens.sources.scratch import materialize
 
 # A segment that more distinct lines have is crowded. This changes the work, never the result.
 CROWD = 16
+# A task holds about so many lines of one crowd at a time. Nor does this change the result.
+TILE_LINES = 2048
 
 # Lines are taken to be equal if these 128 bits are.
 _DIGEST = {"line_hash": "xxhash64(line)", "second_hash": "xxhash64(1, line)"}
@@ -197,9 +199,49 @@ def _similar_in_crowds(lines: DataFrame, max_edits: int) -> DataFrame:
     )
     keyed = materialize(lines.select("place", "line", *named(length="length(line)", keys=keys)))
     entries = keyed.selectExpr("explode(keys) AS key", "place", "length", "line")
-    resembles = (
-        f"a.key = b.key AND if(b.place < a.place AND abs(a.length - b.length) <= {max_edits},"
+    return _search_tiles(*in_tiles(entries), max_edits)
+
+
+def in_tiles(entries: DataFrame) -> tuple[DataFrame, int]:
+    """The entries with the number of `tiles` of their `key` and their own `tile` among them.
+
+    Also gives the most tiles that any key has. A hash of `place` picks the tile, so a task that
+    runs again deals its entries alike.
+    """
+    sizes = entries.groupBy("key").agg(*named(tiles=f"ceil(count(*) / {TILE_LINES})"))
+    large = materialize(sizes.where("tiles > 1"))
+    tiled = (
+        join_lookup(entries, large, ["key"], ["place"], "left")
+        .withColumn("tiles", F.expr("nvl(tiles, 1)"))
+        .withColumn("tile", F.expr("pmod(xxhash64(place), tiles)"))
+    )
+    return tiled, large.selectExpr("nvl(max(tiles), 1)").first()[0]
+
+
+def _search_tiles(tiled: DataFrame, most_tiles: int, max_edits: int) -> DataFrame:
+    """The `place` of each entry that resembles an earlier one with the same key.
+
+    A line looks in its own tile first, and then in twice as many in each pass until it has a match
+    or has seen them all. So a crowd is shared among tasks, and a match still ends a line's search.
+    """
+    resembles = F.expr(
+        "a.key = b.key AND a.tile = b.tile"
+        f" AND if(b.place < a.place AND abs(a.length - b.length) <= {max_edits},"
         f" {bounded_edit_distance('a.line', 'b.line', max_edits)} <= {max_edits}, false)"
     )
-    earlier = entries.alias("b").hint("merge")
-    return entries.alias("a").join(earlier, F.expr(resembles), "left_semi").select("place")
+
+    def matched(asking: DataFrame) -> DataFrame:
+        earlier = tiled.alias("b").hint("merge")
+        return asking.alias("a").join(earlier, resembles, "left_semi").select("place")
+
+    found, seen = matched(tiled), 1
+    while seen < most_tiles:
+        found = materialize(found.distinct())
+        asking = (
+            tiled.where(f"tiles > {seen}")
+            .join(found, "place", "left_anti")
+            .withColumn("step", F.expr(f"explode(sequence({seen}L, least({2 * seen}, tiles) - 1))"))
+            .withColumn("tile", F.expr("(tile + step) % tiles"))
+        )
+        found, seen = found.union(matched(asking)), 2 * seen
+    return found

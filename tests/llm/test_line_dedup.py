@@ -89,6 +89,25 @@ def test_all_similar_lines_are_found_crowded_or_not(
     assert results(dedup_lines(documents(spark, texts), max_edits, min_length)) == expected
 
 
+def test_a_key_with_a_third_of_the_lines_is_cut_into_small_tiles(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "TILE_LINES", 100)
+    entries = spark.range(9000).selectExpr("if(id % 3 = 0, -1L, id) AS key", "id AS place")
+    tiled, most_tiles = line_dedup.in_tiles(entries)
+    sizes = [size for *_, size in tiled.groupBy("key", "tile").count().collect()]
+    assert most_tiles == 30 and sum(sizes) == 9000 and max(sizes) < 150
+
+
+def test_similar_lines_are_found_across_the_tiles_of_a_crowd(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "TILE_LINES", 8)
+    generator = random.Random(1)
+    # These letters are six code points apart, so all the lines read alike in five classes of six.
+    codes = ("".join(generator.choices("agmsy", k=6)) for _ in range(100))
+    texts = [f"Your parcel {code} is sent" for code in codes]
+    expected = list(brute_force(texts, 2, 24))
+    assert 20 < sum(len(similar) for *_, similar in expected) < 90
+    assert results(dedup_lines(documents(spark, texts))) == expected
+
+
 def test_odd_long_and_repeated_rows(spark):
     long_line = prose(1, 20_000, per_line=20_000)
     rows = [
