@@ -53,7 +53,7 @@ def encode(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     def request(block: pa.Table) -> pa.Table:
         return _request_words(block, parts)
 
-    def answer(requests: pa.Table) -> pa.Table:
+    def answer(requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _answer_requests(requests, encoder.value)
 
     blocks = rows.groupBy("block")
@@ -144,16 +144,23 @@ def _request_words(block: pa.Table, parts: int) -> pa.Table:
     )
 
 
-def _answer_requests(requests: pa.Table, tokenizer: Tokenizer) -> pa.Table:
-    """Encode one part of the word table, and give each request the ids of its words."""
-    words = _distinct_words(requests)
-    encoded = encode_words(tokenizer, [word.decode() for word in words])
-    ids = encoded.flatten().to_numpy().astype(_ID)
-    spans = pairwise(encoded.offsets.to_numpy())
-    ids_of = {word: ids[start:end].tobytes() for word, (start, end) in zip(words, spans)}
-    asked = _unpack(requests["words"], _BETWEEN_WORDS)
-    answers = _compress(_BETWEEN_IDS.join(map(ids_of.__getitem__, some)) for some in asked)
-    return pa.table({"block": requests["block"], "words": requests["words"], "ids": answers})
+def _answer_requests(
+    requests: Iterator[pa.RecordBatch], tokenizer: Tokenizer
+) -> Iterator[pa.RecordBatch]:
+    """Encode one part of the word table, and give each request the ids of its words.
+
+    Every block asks for the commonest words, so only the words are held, never all the requests.
+    """
+    ids_of: dict[bytes, bytes] = {}
+    for batch in requests:
+        new = [word for word in _distinct_words(batch) if word not in ids_of]
+        encoded = encode_words(tokenizer, [word.decode() for word in new])
+        ids = encoded.flatten().to_numpy().astype(_ID)
+        spans = pairwise(encoded.offsets.to_numpy())
+        ids_of.update((word, ids[start:end].tobytes()) for word, (start, end) in zip(new, spans))
+        asked = _unpack(batch["words"], _BETWEEN_WORDS)
+        answers = _compress(_BETWEEN_IDS.join(map(ids_of.__getitem__, some)) for some in asked)
+        yield pa.record_batch({"block": batch["block"], "words": batch["words"], "ids": answers})
 
 
 def _join_by_position(block: pa.Table, answers: pa.Table) -> pa.Table:
@@ -168,7 +175,7 @@ def _join_by_position(block: pa.Table, answers: pa.Table) -> pa.Table:
     return pa.table({"doc_id": block["doc_id"], "ids": _lists(np.frombuffer(ids, _ID), lengths)})
 
 
-def _distinct_words(rows: pa.Table) -> list[bytes]:
+def _distinct_words(rows: pa.Table | pa.RecordBatch) -> list[bytes]:
     return list(set(chain.from_iterable(_unpack(rows["words"], _BETWEEN_WORDS))))
 
 

@@ -66,6 +66,16 @@ def test_ids_are_the_tokenizers_and_decode_to_the_text(spark, tokenizer, rows, m
     assert sorted(tuples(bpe.decode(encoded, tokenizer)), key=repr) == sorted(expected, key=repr)
 
 
+def test_requests_for_the_same_words_can_come_in_many_batches(
+    spark, tokenizer, monkeypatch, configure
+):
+    monkeypatch.setattr(bpe, "MAX_BLOCK_BYTES", 2_000)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    texts = [prose(n % 3, 30) for n in range(90)]
+    encoded = bpe.encode(documents(spark, texts), tokenizer)
+    assert tuples(encoded) == [(n, ids_of(tokenizer, text)) for n, text in enumerate(texts)]
+
+
 @pytest.mark.parametrize("repeated", [(7, prose(7, 30)), (None, None)])
 def test_the_repeats_of_one_row_are_shared_among_blocks(spark, tokenizer, monkeypatch, repeated):
     monkeypatch.setattr(bpe, "MAX_BLOCK_BYTES", 8_000)
