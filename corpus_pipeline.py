@@ -17,7 +17,7 @@ from blocklens.llm.mixing import mix_documents
 from blocklens.llm.quality import apply_rules
 from blocklens.llm.simhash import drop_near_duplicates
 from blocklens.llm.tokenizer import load_tokenizer
-from blocklens.sources.scratch import materialize
+from blocklens.sources.scratch import discard, materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,8 +70,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each one's result as Parquet."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the folder's documents, storing each one's result as Parquet.
+
+    A stage's scratch table is freed once the next is complete, so at most two exist at a time.
+    """
+    docs = source = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        result = materialize(stage(spark, docs, sf_dir))
+        if docs is not source:
+            discard(docs)
+        docs = result
     return docs

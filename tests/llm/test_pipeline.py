@@ -1,6 +1,7 @@
 import pytest
 
 import corpus_pipeline
+from blocklens.sources.filesystem import Location
 from blocklens.sources.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import tuples
@@ -47,6 +48,19 @@ def test_a_stage_copes_with_odd_rows_and_keeps_extra_columns(spark, name):
         assert result.where("n_chars != length(text)").isEmpty()
 
 
+def test_only_the_source_and_the_last_result_stay_stored(spark, tmp_path, monkeypatch):
+    inputs = []
+
+    def note_input(spark, docs, sf_dir):
+        inputs.append(Location(spark, docs.inputFiles()[0]))
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("noted", note_input)] * 3)
+    documents(spark, ["one", "two"]).write.parquet(str(tmp_path / "documents.parquet"))
+    assert tuples(corpus_pipeline.run(spark, str(tmp_path)).select("text")) == [("one",), ("two",)]
+    assert [file.exists() for file in inputs] == [True, False, False]
+
+
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
