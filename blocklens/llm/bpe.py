@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -47,6 +47,25 @@ def encode(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     A null or empty text has no ids. A special token's string in a text becomes that token. Null ids
     and repeated rows are all returned. Other columns are ignored, and no rows give no rows.
     """
+    blocks = _blocks_with_answers(documents, tokenizer)
+    return blocks.applyInArrow(_join_by_position, "doc_id long, ids array<int>")
+
+
+def round_trip(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """What `decode` makes of `encode`'s rows, with one Python worker to a task instead of two."""
+    table = documents.sparkSession.sparkContext.broadcast(piece_table(tokenizer))
+
+    def there_and_back(block: pa.Table, answers: pa.Table) -> pa.Table:
+        encoded = _join_by_position(block, answers)
+        texts = list(_join_pieces(encoded["ids"].chunks, table.value))
+        return encoded.append_column("decoded", pa.chunked_array(texts, pa.string()))
+
+    blocks = _blocks_with_answers(documents, tokenizer)
+    return blocks.applyInArrow(there_and_back, "doc_id long, ids array<int>, decoded string")
+
+
+def _blocks_with_answers(documents: DataFrame, tokenizer: Tokenizer) -> PandasCogroupedOps:
+    """Each block of documents, together with the rows of the word table that it asked for."""
     encoder = documents.sparkSession.sparkContext.broadcast(tokenizer)
     rows, parts = words_in_blocks(documents)
 
@@ -59,9 +78,7 @@ def encode(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     blocks = rows.groupBy("block")
     requests = blocks.applyInArrow(request, "part long, block long, words binary")
     answers = requests.groupBy("part").applyInArrow(answer, "block long, words binary, ids binary")
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(
-        _join_by_position, "doc_id long, ids array<int>"
-    )
+    return blocks.cogroup(answers.groupBy("block"))
 
 
 def words_in_blocks(documents: DataFrame) -> tuple[DataFrame, int]:
@@ -106,13 +123,7 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     @F.arrow_udf("string")
     def join_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known, pieces = (column.combine_chunks() for column in table.value.columns)
-        for id_lists in batches:
-            lengths = id_lists.value_lengths().fill_null(0)
-            for rows in portions(lengths, _IDS_AT_ONCE):
-                matched = pieces.take(pc.index_in(id_lists[rows].flatten(), known)).fill_null(b"")
-                joined = pc.binary_join(_lists(matched, lengths[rows].to_numpy()), b"")
-                yield pa.array([text.decode(errors="replace") for text in joined.to_pylist()])
+        return _join_pieces(batches, table.value)
 
     return encoded.withColumn("decoded", join_pieces(F.col("ids").cast("array<int>")))
 
@@ -175,6 +186,17 @@ def _join_by_position(block: pa.Table, answers: pa.Table) -> pa.Table:
     return pa.table({"doc_id": block["doc_id"], "ids": _lists(np.frombuffer(ids, _ID), lengths)})
 
 
+def _join_pieces(batches: Iterable[pa.ListArray], table: pa.Table) -> Iterator[pa.Array]:
+    """The text of each list of ids, a portion at a time, from the table of pieces."""
+    known, pieces = (column.combine_chunks() for column in table.columns)
+    for id_lists in batches:
+        lengths = id_lists.value_lengths().fill_null(0)
+        for rows in portions(lengths, _IDS_AT_ONCE):
+            matched = pieces.take(pc.index_in(id_lists[rows].flatten(), known)).fill_null(b"")
+            joined = pc.binary_join(_lists(matched, lengths[rows].to_numpy()), b"")
+            yield pa.array([text.decode(errors="replace") for text in joined.to_pylist()])
+
+
 def _distinct_words(rows: pa.Table | pa.RecordBatch) -> list[bytes]:
     return list(set(chain.from_iterable(_unpack(rows["words"], _BETWEEN_WORDS))))
 

@@ -114,9 +114,8 @@ def bpe_round_trip(
     spark: SparkSession, source: str, tokenizer_file: str | None = None
 ) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
-    tokenizer = load_tokenizer(tokenizer_file)
-    encoded = bpe.encode(read_table(spark, source, "documents"), tokenizer)
-    return bpe.decode(encoded, tokenizer).select(
+    documents = read_table(spark, source, "documents")
+    return bpe.round_trip(documents, load_tokenizer(tokenizer_file)).select(
         "doc_id",
         *named(
             n_tokens="bigint(size(ids))",

@@ -61,9 +61,11 @@ def test_counting_shuffles_nothing(spark, small, small_texts, tokenizer):
 def test_ids_are_the_tokenizers_and_decode_to_the_text(spark, tokenizer, rows, monkeypatch):
     monkeypatch.setattr(bpe, "MAX_BLOCK_BYTES", 20_000)
     monkeypatch.setattr(bpe, "_IDS_AT_ONCE", 500)
-    encoded = bpe.encode(with_clashing_columns(documents(spark, rows)), tokenizer)
+    table = with_clashing_columns(documents(spark, rows))
+    encoded = bpe.encode(table, tokenizer)
     expected = [(n, ids_of(tokenizer, text), text or "") for n, text in rows]
     assert sorted(tuples(bpe.decode(encoded, tokenizer)), key=repr) == sorted(expected, key=repr)
+    assert sorted(tuples(bpe.round_trip(table, tokenizer)), key=repr) == sorted(expected, key=repr)
 
 
 def test_requests_for_the_same_words_can_come_in_many_batches(
@@ -110,3 +112,4 @@ def test_the_round_trip_shuffles_the_texts_once(spark, small, small_texts, token
 def test_no_rows_give_no_rows(spark, tokenizer):
     assert count_tokens(documents(spark, []), tokenizer).collect() == []
     assert bpe.decode(bpe.encode(documents(spark, []), tokenizer), tokenizer).collect() == []
+    assert bpe.round_trip(documents(spark, []), tokenizer).collect() == []
