@@ -17,12 +17,13 @@ from blocklens.ml.forest import (
     predict_held_out,
 )
 from blocklens.ml.logistic import fit_logistic, predict_logistic
-from blocklens.operators.dashboard import block_group_view
+from blocklens.operators.copies import count_copies
+from blocklens.operators.dashboard import SHOWN_COLUMNS, block_group_view
 from blocklens.operators.places import geography_rollup
 from blocklens.plans.exports import export_fact
 from blocklens.plans.layers import Layers
 from blocklens.session import in_parallel
-from blocklens.sources.scratch import materialize
+from blocklens.sources.scratch import discard, materialize
 from blocklens.sources.warehouse import Warehouse
 
 __all__ = [
@@ -226,10 +227,13 @@ def publish_dashboard(
     warehouse = Warehouse.open(spark, target)
     layers = Layers(spark, source, model)
     fact = layers.in_years(layers.stored_fact(warehouse))
-    predictions = _train_and_predict(fact, warehouse, settings, seed, test_fraction, folds)
+    counted = materialize(count_copies(fact.select(*SHOWN_COLUMNS, "hh_total", "hh_under_25k")))
+    predictions = _train_and_predict(counted, warehouse, settings, seed, test_fraction, folds)
     warehouse.mart("dashboard_national").replace(geography_rollup(fact))
-    block_groups = block_group_view(fact, predictions.drop("risk_label"), model)
-    return warehouse.mart("dashboard_block_groups").replace(block_groups)
+    block_groups = block_group_view(counted, predictions.drop("risk_label"), model)
+    published = warehouse.mart("dashboard_block_groups").replace(block_groups)
+    discard(counted)
+    return published
 
 
 def _examples(spark: SparkSession, source: str, model: Model) -> DataFrame:

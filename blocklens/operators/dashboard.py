@@ -4,26 +4,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from blocklens.config import GRAIN, KEY, YEAR, Model
+from blocklens.config import GRAIN, KEY, Model
 from blocklens.operators.change import block_group_change
-from blocklens.operators.copies import distinct_rows
 from blocklens.operators.distributions import block_group_standing
 from blocklens.operators.fact import OUTCOMES
 from blocklens.operators.sensitivity import score_breakdown
+from blocklens.operators.staging import for_every_year
 
 _PLACE_AND_INCOME = ("state", "county", "latitude", "longitude", "median_hh_income", "income_tier")
+SHOWN_COLUMNS = (*GRAIN, *_PLACE_AND_INCOME, *OUTCOMES, "risk_label")
 
 
 def block_group_view(fact: DataFrame, predictions: DataFrame, model: Model) -> DataFrame:
-    """Each block group and year with its standing, main driver, change and any prediction."""
+    """Each block group and year with its standing, main driver, change and any prediction.
+
+    `fact` is read several times, and is best stored in counted form. All the joined details grow
+    with it, so none is broadcast.
+    """
     changes = block_group_change(fact, *model.compared_years)
     details = (
         block_group_standing(fact).select(*GRAIN, "national_percentile"),
-        score_breakdown(fact, model.scoring).select(*GRAIN, "main_driver"),
-        changes.selectExpr(KEY, f"{model.last_year} AS {YEAR}", "score_change"),
+        # A constant year would drop out of the join key, and all rows be shuffled there and back.
+        for_every_year(changes.select(KEY, "score_change"), [model.last_year]),
         predictions,
     )
-    rows = distinct_rows(fact).select(*GRAIN, *_PLACE_AND_INCOME, *OUTCOMES, "risk_label")
+    carried = [name for name in SHOWN_COLUMNS if name not in (*GRAIN, "adversity_score")]
+    rows = score_breakdown(fact, model.scoring, keep=carried).select(*SHOWN_COLUMNS, "main_driver")
     for detail in details:
-        rows = rows.join(detail, list(GRAIN), "left")
-    return rows
+        rows = rows.join(detail.hint("merge"), list(GRAIN), "left")
+    figures = ("national_percentile", "main_driver", "score_change")
+    return rows.select(*SHOWN_COLUMNS, *figures, *predictions.drop(*GRAIN).columns)

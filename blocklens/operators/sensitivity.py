@@ -40,8 +40,13 @@ def rescore(fact: DataFrame, scoring: Scoring) -> DataFrame:
     )
 
 
-def score_breakdown(fact: DataFrame, scoring: Scoring = DEFAULT_MODEL.scoring) -> DataFrame:
-    """Each block group's unrounded points per component, and the component with the most."""
+def score_breakdown(
+    fact: DataFrame, scoring: Scoring = DEFAULT_MODEL.scoring, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Each block group's unrounded points per component, and the component with the most.
+
+    `keep` names further columns of the fact to carry along.
+    """
     points, denominator = component_points(scoring)
     most = f"array_max(array({', '.join(points.values())}))"
     leaders = {"none": " AND ".join(f"{value} = 0" for value in points.values())}
@@ -49,6 +54,7 @@ def score_breakdown(fact: DataFrame, scoring: Scoring = DEFAULT_MODEL.scoring) -
     return distinct_rows(fact).select(
         *GRAIN,
         "adversity_score",
+        *keep,
         *named({f"{name}_points": f"{value} / {denominator}D" for name, value in points.items()}),
         *named(
             main_driver=first_match(leaders),
