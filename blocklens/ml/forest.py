@@ -7,7 +7,7 @@ as their number calls for and sorted there, so the fit does not depend on how th
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -29,6 +29,12 @@ Forest = RandomForestClassificationModel
 
 NO_FOLD = 0
 ROWS_PER_PARTITION = 25_000
+# Every partition shuffles the statistics of every tree node, however few rows it has. So beyond
+# this many partitions they first grow in size, and only then in number.
+AMPLE_PARTITIONS = 48
+MAX_ROWS_PER_PARTITION = 250_000
+# A fit caches each row with its draw for every tree. Large fits take turns, to stay in memory.
+MAX_ROWS_FITTED_AT_ONCE = 4_000_000
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -60,11 +66,17 @@ def fit_forests(
         oversample_each_set(sets, seed).select(TRAINING_SET, *GRAIN, *FEATURES, "risk_label", "gap")
     )
 
-    def fit(fold: int) -> Forest:
+    def balanced(fold: int) -> DataFrame:
         real = examples.where(f"fold != {fold}")
-        return _fit(union_all([real, synthetic.where(f"{TRAINING_SET} = {fold}")]), settings, seed)
+        return union_all([real, synthetic.where(f"{TRAINING_SET} = {fold}")])
+
+    def fit(fold: int) -> Forest:
+        return _fit(balanced(fold), sizes[fold], settings, seed)
 
-    forests = in_parallel(examples.sparkSession, fit, held_out)
+    sizes = in_parallel(examples.sparkSession, lambda fold: balanced(fold).count(), held_out)
+    forests = {}
+    for folds in _turns(sizes):
+        forests |= in_parallel(examples.sparkSession, fit, folds)
     discard(synthetic)
     return forests
 
@@ -76,7 +88,20 @@ def fit_forest(
     return fit_forests(examples.withColumn("fold", F.lit(1)), [NO_FOLD], settings, seed)[NO_FOLD]
 
 
-def _fit(balanced: DataFrame, settings: ForestSettings, seed: int) -> Forest:
+def _turns(sizes: Mapping[int, int]) -> list[list[int]]:
+    """The folds in groups that are small enough to be fitted side by side."""
+    at_once = max(MAX_ROWS_FITTED_AT_ONCE // max([1, *sizes.values()]), 1)
+    folds = list(sizes)
+    return [folds[first : first + at_once] for first in range(0, len(folds), at_once)]
+
+
+def _partition_count(rows: int) -> int:
+    """Depends on the rows alone, so that every cluster fits the same forest."""
+    most, fewest = (-(-rows // size) for size in (ROWS_PER_PARTITION, MAX_ROWS_PER_PARTITION))
+    return max(min(most, AMPLE_PARTITIONS), fewest)
+
+
+def _fit(balanced: DataFrame, total: int, settings: ForestSettings, seed: int) -> Forest:
     classifier = RandomForestClassifier(
         numTrees=settings.trees,
         maxDepth=settings.depth,
@@ -84,10 +109,9 @@ def _fit(balanced: DataFrame, settings: ForestSettings, seed: int) -> Forest:
         minWeightFractionPerNode=settings.min_leaf_share,
         seed=seed,
     )
-    total = balanced.count()
     if total:
         # Bagging draws row by row within each partition, so the layout is fixed first.
-        spread = balanced.repartition(-(-total // ROWS_PER_PARTITION), *GRAIN, "gap")
+        spread = balanced.repartition(_partition_count(total), *GRAIN, "gap")
         labelled = spread.select(*FEATURES, *named(label=LABEL))
         rows = labelled.sortWithinPartitions(*FEATURES, "label")
     else:
