@@ -1,109 +1,160 @@
 """Exact nearest neighbours in two or three dimensions, in work about linear in the points.
 
-Points that are close along a Z-order curve are mostly close in space, so a short window on the
-curve gives each point a *reach* within which it is sure to have k neighbours. The point then looks
-only at the cells that its reach touches, on a grid whose cells are about as wide as that reach.
-Dense areas thus use fine grids and sparse areas coarse ones.
+Space is cut into *tiles* of about equally many points. Within its own tile each point finds a
+*reach* in which it is sure to have k neighbours. The few points whose reach crosses a border ask
+the tiles beyond it, which lend their nearest points. Each tile then searches its own and the lent
+points. Only points are shuffled, never pairs of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+import sys
+from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from blocklens.functions.sql import Sql, named
-from blocklens.operators.joins import join_lookup, salted_join
-from blocklens.operators.running_totals import SLICE, sorted_slices
+from blocklens.functions.sql import named
+from blocklens.operators.joins import join_lookup
+from blocklens.operators.kdtree import KdTree, places
+from blocklens.operators.staging import union_all
 from blocklens.sources.scratch import materialize
 
-_UNLIMITED_REACH = "1e150D"
+# The code that runs in tasks travels with the job, so executors do not need this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+POINTS_PER_TILE = 60_000
+# The borders come from a sample, which affects only the balance of the tiles.
+SAMPLE_PER_TILE = 64
+MAX_SAMPLE = 1_000_000
+# No border can part the points at one position, so more than this many are handled as a crowd.
+CROWD_SIZE = 64
 
 
 def nearest_neighbors(points: DataFrame, k: int, axes: Sequence[str] = ("x", "y")) -> DataFrame:
     """Add `neighbors`: the `k` nearest other points of the same layer, or all if there are fewer.
 
     `points` has the non-null columns `layer`, `id` and `axes`, and is read several times. Layers
-    are few, such as years or folds. Each neighbour is a struct of `distance`, `id` and the axes;
-    nearer ones come first, ties go by id.
+    are few, such as years or folds, and the axes are finite doubles. Each neighbour is a struct of
+    `distance`, `id` and the axes; nearer ones come first, ties go by id.
     """
-    # Points at the same position share their search, and no more than k + 1 of them can be needed.
-    site = ("layer", *axes)
-    sites = _first(points, k + 1, by=site, order="id").groupBy(*site)
-    curve = _z_order(axes)
-    ordered = sites.agg(*named(ids="collect_list(id)")).select("*", *named(curve))
-    sites = sorted_slices(ordered, ["layer", *curve, *axes])
-
-    probes = materialize(_probes(sites, k, axes, order=[*curve, *axes]))
-    cell = ["layer", "side", *(f"cell_{axis}" for axis in axes)]
-    nearby = (
-        join_lookup(_on_grids(sites, probes, axes), probes, cell, [f"other_{a}" for a in axes])
-        .select("*", *named(distance=_length(f"other_{axis} - {axis}" for axis in axes)))
-        .where("distance <= reach")
-        .selectExpr("*", "explode(ids) AS id")
+    site = ["layer", *axes]
+    sizes = points.groupBy(*site).agg(*named(crowd="count(*)"))
+    crowds = materialize(sizes.where(f"crowd > {max(CROWD_SIZE, k)}"))
+    if crowds.isEmpty():
+        return _search_tiles(points, k, axes)
+
+    # A crowd's first k + 1 points hold the neighbours of all its points, and all that others need.
+    marked = join_lookup(points, crowds, site, spread_by=["id"], how="left")
+    crowded = marked.where("crowd IS NOT NULL")
+    place = f"row_number() OVER (PARTITION BY {', '.join(site)} ORDER BY id)"
+    first = crowded.select("*", *named(place=place)).where(f"place <= {k + 1}")
+    first = materialize(first.drop("place"))
+    alone = _search_tiles(union_all([marked.where("crowd IS NULL"), first]), k, axes)
+
+    nearest = f"sort_array(collect_list(struct(0D AS distance, id, {', '.join(axes)})))"
+    shared = materialize(first.groupBy(*site).agg(*named(nearest=nearest)))
+    others = named(neighbors=f"slice(filter(nearest, other -> other.id != id), 1, {k})")
+    together = join_lookup(crowded, shared, site, spread_by=["id"]).select(*points.columns, *others)
+    return union_all([alone.where("crowd IS NULL").select(together.columns), together])
+
+
+def _search_tiles(points: DataFrame, k: int, axes: Sequence[str]) -> DataFrame:
+    borders = _tile_borders(points, axes)
+
+    @F.arrow_udf("long")
+    def tile_of(*position: pa.Array) -> pa.Array:
+        return pa.array(borders.leaf_of(np.column_stack(position)))
+
+    def ask(tile: pa.Table) -> pa.Table:
+        return _requests(tile, borders, k, axes)
+
+    def lend(tile: pa.Table) -> pa.Table:
+        return _lent_points(tile, k, axes)
+
+    def search(tile: pa.Table) -> pa.Table:
+        return _with_neighbors(tile, k, axes)
+
+    tile = ("layer", "tile")
+    tiled = points.withColumn("tile", tile_of(*axes))
+    positions, named_points = tiled.select(*tile, *axes), tiled.select(*tile, "id", *axes)
+    request = StructType(list(positions.schema)).add("home", "long").add("reach", "double")
+    requests = positions.groupBy(*tile).applyInArrow(ask, request)
+    asked = union_all([named_points, requests]).groupBy(*tile)
+    lent = asked.applyInArrow(lend, named_points.schema).withColumn("lent", F.lit(True))
+
+    neighbor = StructType().add("distance", "double")
+    for name in ("id", *axes):
+        neighbor.add(name, points.schema[name].dataType)
+    result = StructType(list(points.schema)).add("neighbors", ArrayType(neighbor))
+    return union_all([tiled, lent]).groupBy(*tile).applyInArrow(search, result)
+
+
+def _tile_borders(points: DataFrame, axes: Sequence[str]) -> KdTree:
+    """A tree whose leaves are the tiles. All layers share it."""
+    share = min(SAMPLE_PER_TILE / POINTS_PER_TILE, MAX_SAMPLE / max(points.count(), 1), 1.0)
+    sample = points.select(*axes).sample(share, seed=0).toArrow()
+    return KdTree(_positions(sample, axes), SAMPLE_PER_TILE)
+
+
+def _requests(tile: pa.Table, borders: KdTree, k: int, axes: Sequence[str]) -> pa.Table:
+    """One row for each point and each other tile within its `reach`, addressed to that tile."""
+    positions, home = _positions(tile, axes), tile["tile"][0].as_py()
+    reach = KdTree(positions).reach(positions, k + 1)
+    touched = borders.leaves_within(positions, reach)
+    point, other = touched[:, touched[1] != home]
+    rows = tile.take(point)
+    rows = rows.append_column("home", rows["tile"]).append_column("reach", pa.array(reach[point]))
+    return _addressed(rows, other)
+
+
+def _lent_points(tile: pa.Table, k: int, axes: Sequence[str]) -> pa.Table:
+    """The tile's points that are nearest to a request, once for each tile that asked."""
+    requests = tile.filter(tile["home"].is_valid())
+    own = tile.filter(tile["home"].is_null()).drop_columns(["home", "reach"])
+    if not (len(own) and len(requests)):
+        return own.schema.empty_table()
+    request, point, _ = KdTree(_positions(own, axes)).nearest(
+        _positions(requests, axes), k + 1, _id_ranks(own), requests["reach"].to_numpy()
     )
-    position = ", ".join(f"other_{axis} AS {axis}" for axis in axes)
-    nearest = (
-        _first(nearby, k + 1, by=site, order="distance, id")
-        .groupBy(*site)
-        .agg(*named(nearest=f"collect_list(struct(distance, id, {position}))"))
+    home, point = np.unique([requests["home"].to_numpy()[request], point], axis=1)
+    return _addressed(own.take(point), home)
+
+
+def _with_neighbors(tile: pa.Table, k: int, axes: Sequence[str]) -> pa.Table:
+    """The tile's own points, with their neighbours among its own and the lent ones."""
+    own = np.flatnonzero(tile["lent"].is_null().to_numpy())
+    positions, rank = _positions(tile, axes), _id_ranks(tile)
+    query, point, distance = KdTree(positions).nearest(positions[own], k + 1, rank)
+    others = np.flatnonzero(rank[point] != rank[own[query]])
+    kept = others[places(query[others]) < k]
+
+    found = tile.select(["id", *axes]).take(point[kept])
+    fields = [pa.array(distance[kept]), *(column.combine_chunks() for column in found.columns)]
+    neighbors = pa.ListArray.from_arrays(
+        pa.array(query[kept].searchsorted(np.arange(len(own) + 1)), pa.int32()),
+        pa.StructArray.from_arrays(fields, ["distance", *found.column_names]),
     )
-    others = f"slice(filter(sort_array(nearest), other -> other.id != id), 1, {k})"
-    matched = salted_join(points, nearest, site, spread_by=["id"])
-    return matched.select(*points.columns, *named(neighbors=others))
-
-
-def _length(differences: Iterable[Sql]) -> Sql:
-    return reduce(lambda so_far, difference: f"hypot({so_far}, {difference})", differences)
-
+    return tile.drop_columns(["tile", "lent"]).take(own).append_column("neighbors", neighbors)
 
-def _first(rows: DataFrame, count: int, by: tuple[str, ...], order: Sql) -> DataFrame:
-    """The first rows of each group. Spark trims every task's rows before it shuffles them."""
-    place = f"row_number() OVER (PARTITION BY {', '.join(by)} ORDER BY {order})"
-    return rows.select("*", *named(place=place)).where(f"place <= {count}")
 
+def _positions(rows: pa.Table, axes: Sequence[str]) -> np.ndarray:
+    return np.column_stack([rows[axis].to_numpy() for axis in axes])
 
-def _z_order(axes: Sequence[str]) -> dict[str, Sql]:
-    """The position on the curve, as the interleaved bits of the whole and the fractional parts."""
-    steps = 2 ** (60 // len(axes))
 
-    def interleaved(bits_of: str) -> Sql:
-        # Reading binary digits in base 4 or 8 puts one or two zero bits between every two of them.
-        spread = (f"bigint(conv(bin({bits_of.format(v=a)}), {2 ** len(axes)}, 10))" for a in axes)
-        return reduce(lambda so_far, bits: f"2 * ({so_far}) + {bits}", spread)
+def _addressed(rows: pa.Table, tiles: np.ndarray) -> pa.Table:
+    return rows.set_column(rows.column_names.index("tile"), "tile", pa.array(tiles, pa.int64()))
 
-    return {
-        "z_whole": interleaved(f"floor(least(greatest({{v}} + {steps // 2}, 0), {steps}))"),
-        "z_fraction": interleaved(f"floor(pmod({{v}}, 1) * {steps})"),
-    }
 
-
-def _probes(sites: DataFrame, k: int, axes: Sequence[str], order: list[str]) -> DataFrame:
-    """For each site its `reach`, and one row per grid cell within it: three per axis at most."""
-    window = (
-        f"PARTITION BY layer, {SLICE} ORDER BY {', '.join(order)} "
-        f"ROWS BETWEEN {2 * k} PRECEDING AND {2 * k} FOLLOWING"
-    )
-    on_curve = f"collect_list(struct({', '.join(axes)})) OVER ({window})"
-    distance = _length(f"other.{axis} - {axis}" for axis in axes)
-    distances = f"sort_array(transform(on_curve, other -> {distance}))"
-    reach = f"nvl(try_element_at({distances}, {k + 1}), {_UNLIMITED_REACH}) * (1 + 1e-9D)"
-    probes = (
-        sites.select("layer", *axes, *named(on_curve=on_curve))
-        .select("layer", *axes, *named(reach=reach))
-        .select("*", *named(side="pow(4, ceil(log(4, reach)))"))
-    )
-    for axis in axes:
-        cells = f"sequence(floor(({axis} - reach) / side), floor(({axis} + reach) / side))"
-        probes = probes.selectExpr("*", f"explode({cells}) AS cell_{axis}")
-    return probes
-
-
-def _on_grids(sites: DataFrame, probes: DataFrame, axes: Sequence[str]) -> DataFrame:
-    """Each site in its cell of every grid that its layer probes. Those are a few powers of four."""
-    grids = F.broadcast(probes.select("layer", "side").distinct())
-    cells = {f"cell_{axis}": f"floor({axis} / side)" for axis in axes}
-    others = {f"other_{axis}": axis for axis in axes}
-    return sites.join(grids, "layer").select("layer", "side", "ids", *named(cells | others))
+def _id_ranks(rows: pa.Table) -> np.ndarray:
+    """Numbers that compare as the ids do, which are plain values or structs of those."""
+    rank = np.zeros(len(rows), dtype=np.int64)
+    for field in rows.select(["id"]).flatten().columns:
+        within = pc.rank(field, null_placement="at_start", tiebreaker="dense").to_numpy()
+        _, rank = np.unique(rank * (len(rows) + 1) + within.astype(np.int64), return_inverse=True)
+    return rank.astype(np.min_scalar_type(len(rows)))
