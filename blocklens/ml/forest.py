@@ -7,7 +7,7 @@ as their number calls for and sorted there, so the fit does not depend on how th
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -62,13 +62,12 @@ def fit_forests(
     held_out = list(held_out)
     sets = examples.select("*", fan_out({TRAINING_SET: fold} for fold in held_out))
     sets = sets.where(f"fold != {TRAINING_SET}")
-    synthetic = materialize(
-        oversample_each_set(sets, seed).select(TRAINING_SET, *GRAIN, *FEATURES, "risk_label", "gap")
-    )
+    synthetic = _stored_for_fit(oversample_each_set(sets, seed), TRAINING_SET, [*GRAIN, "gap"])
+    real = _stored_for_fit(examples, "fold", GRAIN)
 
     def balanced(fold: int) -> DataFrame:
-        real = examples.where(f"fold != {fold}")
-        return union_all([real, synthetic.where(f"{TRAINING_SET} = {fold}")])
+        parts = real.where(f"fold != {fold}"), synthetic.where(f"{TRAINING_SET} = {fold}")
+        return union_all(parts)
 
     def fit(fold: int) -> Forest:
         return _fit(balanced(fold), sizes[fold], settings, seed)
@@ -77,7 +76,7 @@ def fit_forests(
     forests = {}
     for folds in _turns(sizes):
         forests |= in_parallel(examples.sparkSession, fit, folds)
-    discard(synthetic)
+    discard(real, synthetic)
     return forests
 
 
@@ -88,6 +87,12 @@ def fit_forest(
     return fit_forests(examples.withColumn("fold", F.lit(1)), [NO_FOLD], settings, seed)[NO_FOLD]
 
 
+def _stored_for_fit(rows: DataFrame, part: str, identity: Sequence[str]) -> DataFrame:
+    """Just what a fit needs of each row. Its `identity` only places it, so its hash will do."""
+    narrow = named(label=LABEL, placing=f"hash({', '.join(identity)})")
+    return materialize(rows.select(part, *FEATURES, *narrow))
+
+
 def _turns(sizes: Mapping[int, int]) -> list[list[int]]:
     """The folds in groups that are small enough to be fitted side by side."""
     at_once = max(MAX_ROWS_FITTED_AT_ONCE // max([1, *sizes.values()]), 1)
@@ -111,9 +116,10 @@ def _fit(balanced: DataFrame, total: int, settings: ForestSettings, seed: int) -
     )
     if total:
         # Bagging draws row by row within each partition, so the layout is fixed first.
-        spread = balanced.repartition(_partition_count(total), *GRAIN, "gap")
-        labelled = spread.select(*FEATURES, *named(label=LABEL))
-        rows = labelled.sortWithinPartitions(*FEATURES, "label")
+        count = _partition_count(total)
+        placed = balanced.select(*FEATURES, "label", *named(place=f"pmod(placing, {count})"))
+        spread = placed.repartitionById(count, "place").drop("place")
+        rows = spread.sortWithinPartitions(*FEATURES, "label")
     else:
         log.warning("There are no training rows, so the forest will give every row even odds")
         even_odds = named(dict.fromkeys(FEATURES, "0D"), label="double(id)")

@@ -3,8 +3,12 @@
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
+from blocklens.config import GRAIN
 from blocklens.ml import forest
+from blocklens.ml.oversampling import oversample_minority
+from blocklens.operators.staging import union_all
 from blocklens.session import in_parallel
+from tests.support import executed_plan, tuples
 
 
 @pytest.fixture
@@ -43,3 +47,14 @@ def test_large_fits_take_turns_with_larger_partitions_and_all_rows(examples, mon
     assert turns == [[forest.NO_FOLD, 1], [2]]
     layouts = [(rows.count(), rows.rdd.getNumPartitions()) for (rows,) in fits.values()]
     assert layouts == [(320, 4), (160, 3), (160, 3)]
+
+
+def test_training_rows_are_placed_by_their_keys_without_carrying_them(examples, monkeypatch):
+    monkeypatch.setattr(forest, "ROWS_PER_PARTITION", 64)
+    (rows,) = forest.fit_forest(examples, seed=1)
+    assert "census_block_group" not in executed_plan(rows)
+
+    by_key = union_all([examples, oversample_minority(examples, 1)]).repartition(5, *GRAIN, "gap")
+    expected = tuples(by_key.selectExpr("spark_partition_id()", "log_median_income"))
+    found = rows.selectExpr("spark_partition_id()", "features").collect()
+    assert sorted((partition, features[0]) for partition, features in found) == expected
