@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from blocklens.config import DEFAULT_MODEL, KEY, YEAR, Model
 from blocklens.functions.exact import widened
 from blocklens.functions.scoring import IS_HIGH_RISK
-from blocklens.functions.sql import fan_out, literal, named, quoted
+from blocklens.functions.sql import Sql, fan_out, literal, named, quoted
 from blocklens.operators.change import PROFILE_VALUES, merge_profile
-from blocklens.operators.copies import row_weight
 from blocklens.operators.fact import FACT_SCHEMA
 from blocklens.operators.measures import ROW_COUNT, Total, count_where, summarize
 from blocklens.operators.staging import union_all
@@ -20,7 +19,7 @@ from blocklens.plans.ingest import stage_changed_tables
 from blocklens.plans.layers import Built, Layers, report
 from blocklens.session import in_parallel
 from blocklens.sources.census import CensusTables
-from blocklens.sources.scratch import materialize
+from blocklens.sources.scratch import discard, materialize
 from blocklens.sources.tables import Table, VersionedTable
 from blocklens.sources.warehouse import Warehouse
 
@@ -81,12 +80,17 @@ def full_refresh(
 
 
 def refresh_changed_years(
-    spark: SparkSession, source: str, *, target: str | None = None, model: Model = DEFAULT_MODEL
+    spark: SparkSession,
+    source: str | Mapping[str, str],
+    *,
+    target: str | None = None,
+    model: Model = DEFAULT_MODEL,
 ) -> DataFrame:
     """Rebuild the years of the fact whose source rows have changed, and tell what moved in each.
 
     Tables are compared by content, so rewriting or reordering one changes nothing. A year whose
-    build was stopped is built again, and the summary is brought in line with the fact.
+    build was stopped is built again, and the summary is brought in line with the fact. `source` is
+    the tables' folder, or the path of each table by its name if they lie apart.
     """
     warehouse = Warehouse.open(spark, target)
     layers = Layers(spark, source, model).open_tables(*model.fact_topics)
@@ -120,28 +124,38 @@ def refresh_changed_years(
     return spark.range(1, numPartitions=1).select(fan_out(figures))
 
 
-def _content_digest(table: DataFrame) -> str:
-    """Changes with the table's rows, but not with their order or that of the columns."""
+def _row_hash(table: DataFrame) -> Sql:
+    """A hash of all of a row's values, whatever the order of the columns."""
     columns = sorted(quoted(name.lower()) for name in table.columns)
     # The hash passes over a null, so it is told where the nulls are.
-    row_hash = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in columns)})"
-    count, total = table.selectExpr("count(*)", f"sum({widened(row_hash)})").first()
+    return f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in columns)})"
+
+
+def _content_digest(table: DataFrame) -> str:
+    """Changes with the table's rows, but not with their order or that of the columns."""
+    count, total = table.selectExpr("count(*)", f"sum({widened(_row_hash(table))})").first()
     return f"{count} rows, {total}"
 
 
 def _rebuild(layers: Layers, warehouse: Warehouse, content: dict[str, str]) -> tuple[int, int]:
-    """Replace the stored rows of the layers' one year, and count the rows it gains and loses."""
-
-    def tally(fact: DataFrame, sign: int) -> DataFrame:
-        gain = named(gain=f"{sign} * {row_weight(fact)}")
-        return layers.in_years(fact).select(*FACT_SCHEMA.names, *gain)
-
-    tallies = []
-    if warehouse.fact.is_complete():
-        tallies.append(materialize(tally(warehouse.fact.read(FACT_SCHEMA), -1)))
-    tallies.append(tally(layers.store_year(warehouse, content=content), 1))
-    net = union_all(tallies).groupBy(*FACT_SCHEMA.names).agg(*named(gain="sum(gain)"))
-    return net.selectExpr(*(f"nvl(sum(greatest({sign}gain, 0)), 0)" for sign in "+-")).first()
+    """Replace the stored rows of the layers' one year, and count the rows it gains and loses.
+
+    A block group's rows are told apart by a 64-bit hash of all their values, as the sources are.
+    """
+
+    def tally(fact: DataFrame, gain: int) -> DataFrame:
+        return layers.in_years(fact).select(KEY, *named(content=_row_hash(fact), gain=f"{gain}L"))
+
+    stored = warehouse.fact.read(FACT_SCHEMA) if warehouse.fact.is_complete() else None
+    if stored is None or layers.in_years(stored).isEmpty():
+        return layers.in_years(layers.store_year(warehouse, content=content)).count(), 0
+
+    before = materialize(tally(stored, -1))
+    after = tally(layers.store_year(warehouse, content=content), 1)
+    net = union_all([before, after]).groupBy(KEY, "content").agg(*named(gain="sum(gain)"))
+    moves = net.selectExpr(*(f"nvl(sum(greatest({sign}gain, 0)), 0)" for sign in "+-")).first()
+    discard(before)
+    return moves
 
 
 def load_vintage(

@@ -168,6 +168,22 @@ def test_only_years_with_changed_rows_are_rebuilt(spark, tmp_path):
     assert run() == [(2019, False, 6, 2, 0, 0), (2020, True, 2, 0, 1, 1)]
 
 
+def test_a_corrected_table_may_lie_apart_from_the_others(spark, golden, tmp_path):
+    def run(source):
+        return tuples(refresh.refresh_changed_years(spark, source, target=target))
+
+    census, target = golden_census(), str(tmp_path / "warehouse")
+    census.rows["cbg_b23_2020"][0]["b23025e5"] = None
+    census.rows["cbg_b23_2020"] += [census.rows["cbg_b23_2020"][0]] * 2
+    corrected = census.write(tmp_path / "corrected")
+    paths = {path.stem: str(path) for path in Path(golden).glob("*.parquet")}
+
+    assert run(golden) == [(2019, True, 6, 2, 6, 0), (2020, True, 2, 1, 2, 0)]
+    paths["cbg_b23_2020"] = f"{corrected}/cbg_b23_2020.parquet"
+    assert run(paths) == [(2019, False, 6, 2, 0, 0), (2020, True, 4, 0, 3, 1)]
+    assert_same(Layers(spark, target).stored_summary, specified("national_summary", corrected))
+
+
 def test_a_source_is_never_overwritten(spark, refreshed):
     with pytest.raises(UnsafeTargetError, match="area that this job replaces"):
         ingest.snapshot_tables(spark, f"{refreshed}/staging/", target=refreshed)
